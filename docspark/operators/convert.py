@@ -68,7 +68,8 @@ def convert_by_mime(df: DataFrame, registry: ConverterRegistry,
 
     matched = F.coalesce(registry.matches("mime_type"), F.lit(False))
     masked = F.when(matched & (F.length("content") > 0), F.col("content"))
-    out = df.withColumn("_c", _convert(F.col("mime_type"), masked).asNondeterministic())
+    # Nondeterministic so the optimizer never duplicates the call when results are reused.
+    out = df.withColumn("_c", _convert.asNondeterministic()(F.col("mime_type"), masked))
     out = out.withColumn("content", F.col("_c.content"))
     if keep_errors:
         out = out.withColumn("error", F.col("_c.error"))
