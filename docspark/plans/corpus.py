@@ -17,7 +17,7 @@ from docspark.functions.paths import file_name, is_hidden_name, landing_folder,
 from docspark.functions.text import (bad_utf8_sequences, is_valid_utf8, lossy_utf8_decode,
                                      normalize_lines)
 from docspark.operators.dedup import dedup_by_content
-from docspark.operators.detect import name_type, signature_type
+from docspark.operators.detect import SignatureModel, detect_with_model, name_type, signature_type
 from docspark.tables import load
 
 # Root below which sender folders are named in the landing zone.
@@ -241,3 +241,12 @@ def approx_distinct_contents(files: DataFrame, root: str = LANDING_ROOT,
 def approx_distinct_contents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_contents(_landed(spark, tables_dir))
 
+
+
+def detect_file_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every distinct content with a supplied model (here the leading-byte model),
+    loaded once per task; rows the model rejects keep their error."""
+    distinct = dedup_by_content(_landed(spark, tables_dir).select(
+        "path", "modificationTime", "length", "content"))
+    typed = detect_with_model(distinct, SignatureModel)
+    return typed.select("content_hash", "mime_type", "extension", "detect_error")

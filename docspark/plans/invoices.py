@@ -25,7 +25,12 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_due_by_buyer(responses: DataFrame) -> DataFrame:
     """Invoices and exact amount due per buyer name and currency, each invoice counted once."""
-    inv = invoice_records(document_records(responses))
+    return amount_due_from_records(document_records(responses))
+
+
+def amount_due_from_records(records: DataFrame) -> DataFrame:
+    """The amount-due report from per-document records (one per ``content_hash``)."""
+    inv = invoice_records(records)
     return (inv.where(F.col("record.invoice.amountDue.value").isNotNull())
             .groupBy(F.col("record.buyer.name").alias("buyer_name"),
                      F.col("record.invoice.amountDue.currency").alias("currency"))

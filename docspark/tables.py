@@ -31,3 +31,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_source_path(tables_dir: str, name: str) -> str:
+    """Path a file stream can read for ``<name>.parquet``, whether it is a folder or a single
+    file (a stream source needs a folder or a glob, so a file is matched by a glob)."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
