@@ -250,3 +250,72 @@ def detect_file_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "modificationTime", "length", "content"))
     typed = detect_with_model(distinct, SignatureModel)
     return typed.select("content_hash", "mime_type", "extension", "detect_error")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the exact reports.
+CONTENT_HASHES_SQL = """
+SELECT path, modificationTime, sha256(content) AS content_hash FROM landed_files
+"""
+
+PATH_EXTENSIONS_SQL = """
+SELECT path, CASE WHEN name = '' THEN NULL ELSE regexp_extract(name, '[^.]*$') END AS extension
+FROM (SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS name FROM landed_files)
+"""
+
+DEDUP_BY_CONTENT_SQL = """
+SELECT sha256(content) AS content_hash, min(path) AS path,
+       arg_min(modificationTime, path) AS modificationTime, arg_min(length, path) AS length,
+       count(*)::BIGINT AS rows
+FROM landed_files GROUP BY 1
+"""
+
+DEDUP_SAVINGS_BY_FOLDER_SQL = """
+WITH f AS (
+  SELECT CASE WHEN starts_with(path, 'file:/data/landing/invoices/')
+              THEN split_part(substr(path, 29), '/', 1) END AS folder,
+         sha256(content) AS h, length
+  FROM landed_files),
+c AS (SELECT folder, h, count(*) AS n, sum(length) AS b, max(length) AS len
+      FROM f GROUP BY folder, h)
+SELECT folder, sum(n)::BIGINT AS files, sum(b)::BIGINT AS bytes,
+       count(*)::BIGINT AS distinct_contents, (sum(b) - sum(len))::BIGINT AS duplicate_bytes
+FROM c GROUP BY folder
+"""
+
+CORPUS_TYPE_PROFILE_SQL = """
+WITH n AS (SELECT regexp_extract(path, '[^/]*$') AS name, content, length FROM landed_files),
+f AS (SELECT lower(CASE WHEN name = '' THEN NULL ELSE regexp_extract(name, '[^.]*$') END)
+             AS extension, sha256(content) AS h, length FROM n),
+c AS (SELECT extension, h, count(*) AS n, sum(length) AS b,
+             sum(CASE WHEN length = 0 THEN 1 ELSE 0 END) AS e
+      FROM f GROUP BY extension, h)
+SELECT extension, sum(n)::BIGINT AS files, sum(b)::BIGINT AS bytes,
+       sum(e)::BIGINT AS empty_files, count(*)::BIGINT AS distinct_contents
+FROM c GROUP BY extension
+"""
+
+OUT_OF_RANGE_FILE_TIMES_SQL = """
+SELECT path, modificationTime, max(length) AS length,
+       floor((epoch_us(TIMESTAMPTZ '2024-01-01 00:00:00+00') - epoch_us(modificationTime))
+             / 86400000000)::INTEGER AS age_days
+FROM landed_files
+WHERE modificationTime < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+GROUP BY path, modificationTime
+"""
+
+SKIPPED_FILE_REPORT_SQL = """
+WITH p AS (SELECT path, regexp_extract(path, '[^/]*$') AS name, bool_or(length = 0) AS empty
+           FROM landed_files GROUP BY path)
+SELECT path, CASE WHEN starts_with(name, '.') OR starts_with(name, '_') THEN 'hidden'
+                  WHEN empty THEN 'empty' END AS reason
+FROM p WHERE starts_with(name, '.') OR starts_with(name, '_') OR empty
+"""
+
+PATH_REWRITE_CONFLICTS_SQL = """
+WITH v AS (SELECT path, sha256(content) AS h, min(modificationTime) AS t0,
+                  max(modificationTime) AS t1
+           FROM landed_files GROUP BY path, h)
+SELECT path, count(*)::BIGINT AS versions, min(t0) AS first_time, max(t1) AS last_time,
+       arg_max(h, t1) AS last_hash
+FROM v GROUP BY path HAVING count(*) >= 2
+"""

@@ -102,3 +102,41 @@ def join_parsed_provenance_job(spark: SparkSession, tables_dir: str) -> DataFram
     joined = join_parsed_provenance(_parsed(spark, tables_dir),
                                     load(spark, tables_dir, "ingested_files"))
     return joined.select("content_hash", "path", "length", "modificationTime", "parsed")
+
+
+# Line normalisation in DuckDB's regular expressions (same classes as the Spark version).
+_NORMALIZE = (
+    "array_to_string(list_filter(list_transform(regexp_split_to_array({t}, "
+    "'\\r\\n|[\\n\\x0B\\f\\r\\x1C-\\x1E\\x{{85}}\\x{{2028}}\\x{{2029}}]'), "
+    "lambda l: regexp_replace(l, '^[\\t\\x1F \\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{202F}}"
+    "\\x{{205F}}\\x{{3000}}]+|[\\t\\x1F \\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{202F}}"
+    "\\x{{205F}}\\x{{3000}}]+$', '', 'g')), lambda l: l <> ''), chr(10))"
+)
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CONCAT_PAGES_SQL = """
+SELECT content_hash,
+       array_to_string(list_filter(pages, lambda p: p IS NOT NULL AND p <> ''), chr(10)) AS text
+FROM page_texts
+"""
+
+EXTRACT_PAGE_TEXT_SQL = """
+SELECT content_hash,
+       CASE WHEN error IS NULL AND pages IS NOT NULL THEN {norm} END AS text,
+       CASE WHEN error IS NOT NULL THEN error WHEN pages IS NULL THEN 'no pages' END AS error
+FROM page_texts
+""".format(norm=_NORMALIZE.format(
+    t="array_to_string(list_filter(pages, lambda p: p IS NOT NULL AND p <> ''), chr(10))"))
+
+NORMALIZE_LINES_SQL = """
+SELECT content_hash, page_no, {norm} AS text
+FROM (SELECT content_hash, unnest(pages) AS page,
+             unnest(generate_series(1, len(pages)))::INTEGER AS page_no
+      FROM page_texts WHERE pages IS NOT NULL AND len(pages) > 0)
+WHERE page IS NOT NULL
+""".format(norm=_NORMALIZE.format(t="page"))
+
+JOIN_PARSED_PROVENANCE_SQL = """
+SELECT p.content_hash, i.path, i.length, i.modificationTime, p.parsed
+FROM parse_results p JOIN ingested_files i ON p.content_hash = i.content_hash
+"""

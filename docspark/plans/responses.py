@@ -97,3 +97,26 @@ def linked_document_groups(responses: DataFrame) -> DataFrame:
 
 def linked_document_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked_document_groups(_responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+STRUCT_PACK_FLATTEN_SQL = """
+SELECT content_hash, path, info.result AS result, info.error AS error FROM extraction_responses
+"""
+
+DOCUMENT_TEXT_STATS_SQL = """
+SELECT content_hash, len(string_split(text, chr(10)))::INTEGER AS lines,
+       len(regexp_extract_all(text, '[^\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'))::INTEGER AS words,
+       length(text)::INTEGER AS chars, strlen(text)::INTEGER AS bytes
+FROM (SELECT DISTINCT content_hash, text FROM extraction_responses WHERE text IS NOT NULL)
+"""
+
+TEXT_TERM_SEARCH_SQL = """
+WITH t AS (SELECT DISTINCT content_hash, lower(text) AS lt
+           FROM extraction_responses WHERE text IS NOT NULL),
+terms AS (SELECT unnest(['gasket', 'care pack', 'harborline', 'net 60']) AS term)
+SELECT term, content_hash,
+       max((length(lt) - length(replace(lt, term, ''))) // length(term))::INTEGER AS hits
+FROM t CROSS JOIN terms WHERE contains(lt, term)
+GROUP BY term, content_hash
+"""

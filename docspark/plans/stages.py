@@ -199,3 +199,31 @@ def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry, clock=None)
 def files_to_text_fused_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files_to_text_fused(load(spark, tables_dir, "landed_files"),
                                SuffixRegistry.from_dataframe(load(spark, tables_dir, "suffix_types")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+PROVENANCE_PROJECTION_SQL = """
+SELECT content_hash, modificationTime, length, path FROM ingested_files
+"""
+
+PROCESSING_TIMESTAMP_SQL = """
+SELECT content_hash, TIMESTAMPTZ '2026-06-30 12:00:00+00' AS event_timestamp FROM ingested_files
+"""
+
+MIME_PREFIX_MATCH_SQL = """
+SELECT f.content_hash, f.mime_type,
+       CASE WHEN f.mime_type IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM converter_routes r
+                         WHERE r.enabled AND starts_with(f.mime_type, r.prefix)) END AS matched,
+       (SELECT min(r.route_order) FROM converter_routes r
+        WHERE r.enabled AND starts_with(f.mime_type, r.prefix)) AS first_route
+FROM ingested_files f
+"""
+
+CONDITIONAL_CONTENT_SQL = """
+SELECT f.content_hash,
+       CASE WHEN EXISTS (SELECT 1 FROM converter_routes r
+                         WHERE r.enabled AND starts_with(f.mime_type, r.prefix))
+            THEN f.content END AS content
+FROM ingested_files f
+"""
