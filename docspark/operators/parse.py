@@ -103,11 +103,11 @@ def text_elements(text: Column | str) -> Column:
     """Rule-based parser for text: blocks separated by blank lines become elements in reading
     order; the first block is the ``title``, the rest ``text``. Lines are normalised first."""
     t = F.col(text) if isinstance(text, str) else text
-    blocks = F.filter(F.split(F.regexp_replace(t, r"\r\n|\r", "\n"), r"\n[ \t]*\n", -1),
-                      lambda b: F.length(normalize_lines(b)) > 0)
+    raw_blocks = F.split(F.regexp_replace(t, r"\r\n|\r", "\n"), r"\n[ \t]*\n", -1)
+    blocks = F.filter(F.transform(raw_blocks, normalize_lines), lambda b: b != "")
     elements = F.transform(blocks, lambda b, i: F.struct(
         F.when(i == 0, F.lit("title")).otherwise(F.lit("text")).alias("type"),
-        normalize_lines(b).alias("content")))
+        b.alias("content")))
     return F.to_json(F.struct(F.struct(elements.alias("elements")).alias("document")))
 
 
