@@ -73,12 +73,6 @@ class SuffixRegistry:
             kinds += [F.lit(e.suffix), F.lit(kind)]
         return F.create_map(*kinds) if kinds else F.create_map().cast("map<string,string>")
 
-    def _lookup_key(self, suffix: Column) -> Column:
-        """The registry key a suffix resolves to: exact case first, then lower-cased."""
-        kinds = self._row_kind()
-        return (F.when(F.try_element_at(kinds, suffix).isNotNull(), suffix)
-                .when(F.try_element_at(kinds, F.lower(suffix)).isNotNull(), F.lower(suffix)))
-
     def _key_in_registry(self, suffix: str) -> str | None:
         known = {e.suffix for e in self.entries}
         if suffix in known:

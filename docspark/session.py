@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,6 +73,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local(path: str) -> bool:
-    return "://" not in path.replace("file://", "") and os.path.isabs(local_path(path))
