@@ -8,6 +8,7 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docspark.functions.jsonvariant import is_json_object_text, parse_json_strict
 
@@ -167,7 +168,9 @@ def extract_with_client(df: DataFrame, client_factory: Callable[[], Callable[[li
     retried task calls the model again. A batch that fails is retried row by row and a row that
     still fails keeps its error, unless ``fail_on_error`` asks the job to stop.
     """
-    out_schema = df.schema.add("info", RESPONSE_STRUCT)
+    info_type = T.StructType([T.StructField("result", T.StringType()),
+                              T.StructField("error", T.StringType())])
+    out_schema = T.StructType(df.schema.fields + [T.StructField("info", info_type)])
     cols = df.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

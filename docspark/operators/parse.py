@@ -148,11 +148,12 @@ def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "m
     pdf = formfeed_pdf_pages(F.when(is_pdf, F.col(content_col)))
     pdf_text, pdf_err = page_text(pdf["pages"], pdf["error"])
     rich = parse_to_elements(F.when(~is_pdf, F.col(content_col)), m)
-    parsed = F.when(is_pdf, F.when(pdf_err.isNull(), document_envelope(pdf_text))) \
-        .otherwise(rich)
+    empty = F.col(content_col).isNull() | (F.length(F.col(content_col)) == 0)
+    parsed = (F.when(empty, F.lit(None).cast("string"))
+              .when(is_pdf, F.when(pdf_err.isNull(), document_envelope(pdf_text)))
+              .otherwise(rich))
     error = (F.when(is_pdf, pdf_err)
-             .when(F.col(content_col).isNull() | (F.length(F.col(content_col)) == 0),
-                   F.lit("empty content"))
+             .when(empty, F.lit("empty content"))
              .when(rich.isNull(), F.concat(F.lit("unsupported type: "),
                                            F.coalesce(m, F.lit("unknown")))))
     return df.withColumn("parsed", parsed).withColumn("error", error)
