@@ -95,6 +95,25 @@ def response_field_paths(responses: DataFrame, max_depth: int = 256) -> DataFram
         F.col("path").alias("field_path"), "occurrences", spark_type.alias("type"))
 
 
+def inferred_record_ddl(responses: DataFrame) -> str:
+    """A struct type able to hold every usable response, inferred in one distributed
+    aggregation (``schema_of_variant_agg``) and returned as DDL for ``response_to_columns``.
+
+    Variant object types become structs and null-only fields strings; the single schema string
+    is the only thing brought to the driver. Inferred decimals fit only the values seen, so they
+    are widened to ``decimal(38, s)``.
+    """
+    results = responses.select(F.col("info.result").cast("string").alias("result")) \
+        .where(is_json_object_text("result"))
+    row = results.agg(F.schema_of_variant_agg(parse_json_strict("result")).alias("s")).first()
+    if row is None or row["s"] is None:
+        return "struct<>"
+    import re
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", row["s"])
+    ddl = re.sub(r"\bVOID\b", "STRING", ddl)
+    return re.sub(r"\bDECIMAL\((\d+),\s*(\d+)\)", lambda m: f"DECIMAL(38,{m[2]})", ddl)
+
+
 def schema_drift(paths: DataFrame, declared: tuple) -> DataFrame:
     """Field paths the declared record does not know, with their occurrences."""
     return paths.where(~F.col("field_path").isin(list(declared))) \

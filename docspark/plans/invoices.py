@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docspark.functions.text import UNICODE_SPACE
-from docspark.operators.records import document_records, invoice_records, line_items
+from docspark.operators.records import (document_records, invoice_records, line_items,
+                                       response_to_columns)
 from docspark.tables import load
 
 MONEY = "decimal(28,2)"
@@ -328,3 +329,18 @@ def approx_amount_quantiles(responses: DataFrame, accuracy: int = 10_000) -> Dat
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_amount_quantiles(_responses(spark, tables_dir))
+
+
+def response_to_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every response as typed columns of the declared invoice record (the info_parse stage):
+    ``content_hash``, ``path``, then ``invoice``, ``seller``, ``buyer``, ``shipTo``,
+    ``lineItems`` and ``totals``; unusable responses keep their row with null fields."""
+    return response_to_columns(_responses(spark, tables_dir))
+
+
+def inferred_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses parsed with a schema inferred from the responses themselves, so fields the
+    declared record does not know (notes, confidence) become columns too."""
+    from docspark.operators.extract import inferred_record_ddl
+    responses = _responses(spark, tables_dir)
+    return response_to_columns(responses, ddl=inferred_record_ddl(responses))
