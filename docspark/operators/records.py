@@ -81,20 +81,43 @@ def document_records(responses: DataFrame) -> DataFrame:
                          response_to_record("result").alias("record"))
 
 
-def invoice_records(records: DataFrame) -> DataFrame:
+def prune_record(record: Column, paths: list[str]) -> Column:
+    """A struct holding only the given dotted field paths of ``record``, nested as before, so
+    ``record.buyer.name`` still reads the same value from the smaller struct."""
+    tree: dict = {}
+    for path in sorted(paths, key=lambda x: x.count(".")):
+        node = tree
+        parts = path.split(".")
+        for p in parts[:-1]:
+            child = node.setdefault(p, {})
+            if child is None:  # an ancestor is already kept whole
+                break
+            node = child
+        else:
+            node[parts[-1]] = None
+
+    def build(node: dict, base: Column) -> Column:
+        return F.struct(*[(base[k] if sub is None else build(sub, base[k])).alias(k)
+                          for k, sub in node.items()])
+    return build(tree, record)
+
+
+def invoice_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One record per invoice: among documents with equal seller name and invoice number (null
     names form one group), the one with the smallest ``content_hash``.
 
-    Only the keys and hashes are shuffled to pick winners; the records themselves are kept with
-    a semi join on ``content_hash``, on which they are already partitioned.
+    A single aggregation keeps the smallest ``(content_hash, record)`` pair per key. It combines
+    map-side, so an invoice sent many times is reduced within each task before the shuffle, and
+    the records are computed and shuffled once (a semi join back to them would read, parse and
+    shuffle the responses a second time). Content hashes are unique among records, so the
+    comparison never reaches the record itself. ``keep`` names the record fields a report
+    needs (dotted paths); only those travel through the shuffle.
     """
-    keyed = records.select("content_hash",
-                           F.col("record.seller.name").alias("_seller"),
-                           F.col("record.invoice.invoiceNumber").alias("_invoice"))
-    winners = (keyed.groupBy("_seller", "_invoice")
-               .agg(F.min("content_hash").alias("content_hash"))
-               .select("content_hash"))
-    return records.join(winners, "content_hash", "left_semi")
+    record = F.col("record") if keep is None else prune_record(F.col("record"), keep)
+    chosen = (records.groupBy(F.col("record.seller.name").alias("_seller"),
+                              F.col("record.invoice.invoiceNumber").alias("_invoice"))
+              .agg(F.min(F.struct(F.col("content_hash"), record.alias("record"))).alias("_w")))
+    return chosen.select("_w.content_hash", "_w.record")
 
 
 def line_items(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def amount_due_by_buyer(responses: DataFrame) -> DataFrame:
 
 def amount_due_from_records(records: DataFrame) -> DataFrame:
     """The amount-due report from per-document records (one per ``content_hash``)."""
-    inv = invoice_records(records)
+    inv = invoice_records(records, keep=["buyer.name", "invoice.amountDue"])
     return (inv.where(F.col("record.invoice.amountDue.value").isNotNull())
             .groupBy(F.col("record.buyer.name").alias("buyer_name"),
                      F.col("record.invoice.amountDue.currency").alias("currency"))
@@ -101,7 +101,8 @@ def duplicate_invoice_numbers_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def monthly_invoice_volume(responses: DataFrame) -> DataFrame:
     """Invoices and summed totals per invoice month ('YYYY-MM') and totals currency."""
-    inv = invoice_records(document_records(responses))
+    inv = invoice_records(document_records(responses),
+                          keep=["invoice.invoiceDate", "totals.currency", "totals.total"])
     return (inv.groupBy(F.date_format("record.invoice.invoiceDate", "yyyy-MM").alias("month"),
                         F.col("record.totals.currency").alias("currency"))
             .agg(F.count(F.lit(1)).alias("invoices"),
@@ -119,7 +120,8 @@ AGING_BUCKETS = (  # (column, lowest days past due, highest days past due)
 
 def receivables_aging(responses: DataFrame, as_of: dt.date | str = "2026-12-31") -> DataFrame:
     """Each buyer's amounts due per currency, bucketed by days past the due date on ``as_of``."""
-    inv = (invoice_records(document_records(responses))
+    inv = (invoice_records(document_records(responses),
+                           keep=["buyer.name", "invoice.dueDate", "invoice.amountDue"])
            .where(F.col("record.invoice.dueDate").isNotNull()
                   & F.col("record.invoice.amountDue.value").isNotNull())
            .withColumn("_days", F.datediff(F.lit(str(as_of)).cast("date"),
@@ -147,7 +149,8 @@ def top_sellers_by_spend(responses: DataFrame, n: int = 10, currency: str = "USD
 
     The ordering plus limit is a top-k: each task keeps its best ``n`` before one small merge.
     """
-    inv = invoice_records(document_records(responses))
+    inv = invoice_records(document_records(responses),
+                          keep=["seller.name", "invoice.amountDue"])
     spend = (inv.where((F.col("record.invoice.amountDue.currency") == currency)
                        & F.col("record.seller.name").isNotNull()
                        & F.col("record.invoice.amountDue.value").isNotNull())
@@ -227,7 +230,8 @@ def unit_price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serial_number_reuse(responses: DataFrame) -> DataFrame:
     """Serial numbers billed on two or more distinct invoices."""
-    inv = invoice_records(document_records(responses))
+    inv = invoice_records(document_records(responses),
+                          keep=["seller.name", "invoice.invoiceNumber", "lineItems"])
     serials = (inv.select(F.col("record.seller.name").alias("seller"),
                           F.col("record.invoice.invoiceNumber").alias("invoice_number"),
                           F.explode("record.lineItems").alias("item"))
@@ -316,7 +320,7 @@ def approx_amount_quantiles(responses: DataFrame, accuracy: int = 10_000) -> Dat
     ``percentile_approx`` keeps a bounded sketch per group (rank error about n / accuracy), so a
     currency holding most invoices never gathers its values in one task.
     """
-    inv = (invoice_records(document_records(responses))
+    inv = (invoice_records(document_records(responses), keep=["invoice.amountDue"])
            .where(F.col("record.invoice.amountDue.value").isNotNull()))
     value = F.col("record.invoice.amountDue.value")
     q = F.percentile_approx(value, [0.5, 0.9, 0.99], accuracy)
