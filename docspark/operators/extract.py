@@ -159,18 +159,59 @@ def _nest(flat: dict) -> Column:
     return build(tree)
 
 
+# A line-item row of the invoice table (line number, part, description, ordered, shipped, unit
+# price, amount), optionally followed by a line of comma-separated serial numbers.
+LINE_ITEM_PATTERN = (r"(?m)^[ \t]*(\d{3,})[ \t]+(\S+)[ \t]+(.+?)[ \t]+(-?\d+)[ \t]+(-?\d+)[ \t]+"
+                     r"(-?[\d,]+\.\d{2})[ \t]+(-?[\d,]+\.\d{2})[ \t]*"
+                     r"(?:\n[ \t]*S/N:[ \t]*([^\n]*))?")
+# Address blocks: the lines between a party's name and the next section.
+ADDRESS_PATTERNS = {
+    "seller": r"(?s)\A[ \t\n]*[^\n]+\n(.*?)\n[^\n]*(?i:invoice)[^\n]*\n",
+    "buyer": r"(?is)bill[ \t]+to[ \t]*:?[ \t]*\n[ \t\n]*[^\n]+\n(.*?)\n[ \t\n]*ship[ \t]+to",
+    "shipTo": (r"(?is)ship[ \t]+to[ \t]*:?[ \t]*\n[ \t\n]*[^\n]+\n(?:[ \t]*attn[^\n]*\n)?(.*?)"
+               r"\n[ \t\n]*line[ \t]+part"),
+}
+
+
+def _money(c: Column) -> Column:
+    return F.regexp_replace(c, ",", "").try_cast("decimal(18,2)")
+
+
+def _lines(block: Column) -> Column:
+    return F.filter(F.transform(F.split(block, "\n", -1), lambda x: F.trim(x)), lambda x: x != "")
+
+
+def _line_items(t: Column) -> Column:
+    rows = F.regexp_extract_all(t, F.lit(LINE_ITEM_PATTERN), 0)
+
+    def item(row):
+        g = [F.regexp_extract(row, LINE_ITEM_PATTERN, i) for i in range(1, 9)]
+        serials = F.filter(F.split(F.trim(g[7]), r"[ \t]*,[ \t]*", -1), lambda x: x != "")
+        return F.struct(g[0].alias("lineNumber"), g[1].alias("manufacturerPartNumber"),
+                        F.trim(g[2]).alias("description"),
+                        g[3].try_cast("bigint").alias("quantityOrdered"),
+                        g[4].try_cast("bigint").alias("quantityShipped"),
+                        _money(g[5]).alias("unitPrice"), _money(g[6]).alias("extendedPrice"),
+                        serials.alias("serialNumbers"))
+    return F.transform(rows, item)
+
+
 def rule_based_response(text: Column | str, patterns: dict | None = None) -> Column:
     """``struct<result, error>`` from regular expressions over the text (a deterministic
-    stand-in for a model: it finds labelled fields, not free-form ones). Amounts have their
-    thousands separators removed and become JSON numbers; an empty text is an error."""
+    stand-in for a model: it finds labelled fields and the line-item table, not free-form
+    ones). Amounts lose their thousands separators and become JSON numbers; an empty text is an
+    error."""
     t = F.col(text) if isinstance(text, str) else text
     patterns = INVOICE_PATTERNS if patterns is None else patterns
     flat = {}
     for path, pat in patterns.items():
         v = F.nullif(F.regexp_extract(t, pat, 1), F.lit(""))
-        if path in _NUMERIC:
-            v = F.regexp_replace(v, ",", "").try_cast("decimal(18,2)")
-        flat[path] = v
+        flat[path] = _money(v) if path in _NUMERIC else v
+    flat["totals.currency"] = flat.get("invoice.amountDue.currency")
+    for party, pat in ADDRESS_PATTERNS.items():
+        flat[f"{party}.address"] = F.when(F.regexp_like(t, F.lit(pat)),
+                                          _lines(F.regexp_extract(t, pat, 1)))
+    flat["lineItems"] = _line_items(t)
     result = F.to_json(_nest(flat))
     ok = t.isNotNull() & (F.length(F.trim(t)) > 0)
     return F.struct(F.when(ok, result).alias("result"),

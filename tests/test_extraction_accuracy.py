@@ -11,8 +11,10 @@ from docspark.tables import load
 
 FIELDS = ["invoice.invoiceNumber", "invoice.invoiceDate", "invoice.purchaseOrderNumber",
           "invoice.dueDate", "invoice.amountDue.value", "invoice.amountDue.currency",
-          "invoice.terms", "seller.name", "buyer.name", "totals.subtotal", "totals.tax",
-          "totals.total"]
+          "invoice.terms", "invoice.salesOrderNumber", "seller.name", "seller.address",
+          "buyer.name", "buyer.address", "shipTo.name", "shipTo.attention", "shipTo.address",
+          "lineItems", "totals.subtotal", "totals.tax", "totals.shipping", "totals.total",
+          "totals.currency"]
 
 
 def test_rule_based_fields_agree_with_model(spark, data_dir):
