@@ -61,18 +61,21 @@ def run_document_choice(responses: DataFrame, choices_path: str, totals_path: st
                         checkpoint: str, totals) -> StreamingQuery:
     """Keep per-document choices up to date and refresh the totals after every batch.
 
-    ``totals(records) -> DataFrame`` recomputes the report from the current choices; it runs
-    once per micro-batch over the documents, never over raw responses again.
+    Each micro-batch parses only the documents whose choice changed and appends them, with their
+    typed record, to the choices table. The refresh then picks each document's current choice
+    (the smallest result seen) from stored records -- no JSON is parsed again -- and
+    ``totals(records) -> DataFrame`` recomputes the report. A replayed batch appends the same
+    rows again, which the smallest-result choice absorbs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(choices_path)
-        choices = (spark.read.parquet(choices_path).groupBy("content_hash")
-                   .agg(F.min("result").alias("result")))
-        records = choices.select("content_hash", "result",
-                                 response_to_record("result").alias("record"))
-        totals(records).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        (batch.select("content_hash", "result", response_to_record("result").alias("record"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(choices_path))
+        current = (spark.read.parquet(choices_path).groupBy("content_hash")
+                   .agg(F.min(F.struct("result", "record")).alias("_c"))
+                   .select("content_hash", "_c.result", "_c.record"))
+        totals(current).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(totals_path)
 
     return (document_choice(responses).writeStream.outputMode("update")
