@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from docspark.functions.jsonvariant import is_json_object_text, parse_json_strict
 
@@ -64,23 +65,24 @@ def response_field_paths(responses: DataFrame, max_depth: int = 256) -> DataFram
     a Spark ``type`` able to hold its values.
 
     Rows with equal text are counted once with their multiplicity, and each level of nesting is
-    one distributed explode; levels are materialised as they are found, so the work grows with
+    one distributed explode; levels are persisted as they are found, so the work grows with
     the documents' size, not with the square of their depth.
     """
-    from docspark.session import shared_dir
     results = responses.select(F.col("info.result").cast("string").alias("result")) \
         .where(is_json_object_text("result"))
     texts = results.groupBy("result").agg(F.count(F.lit(1)).alias("n"))
     root = texts.select(F.sha2("result", 256).alias("rid"), "n", F.lit(None).cast("string")
                         .alias("path"), parse_json_strict("result").alias("value"))
-    shared_dir(texts.sparkSession)
-    level = _children(root).checkpoint()
+    # Each level is persisted and built from the one before, so lineage grows by one explode
+    # per level and a lost block is recomputed from its parent level only.
+    level = _children(root).persist(StorageLevel.MEMORY_AND_DISK)
     levels = []
     for _ in range(max_depth):
         if level.isEmpty():
+            level.unpersist()
             break
         levels.append(level)
-        level = _children(level).checkpoint()
+        level = _children(level).persist(StorageLevel.MEMORY_AND_DISK)
     else:
         raise ValueError(f"responses nest deeper than {max_depth} levels")
     nodes = levels[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,32 +10,36 @@ from docspark.session import shared_dir
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
     """Components of a bipartite graph given as ``(node, key)`` edges.
 
     Returns ``node, component`` where ``component`` is the smallest node id in the component;
     ``nodes`` adds isolated nodes. Each round sends every node's label to its keys and back
     (min per key, then min per node) -- two aggregations that combine map-side, so a key shared
     by a third of all nodes is reduced per task before its shuffle and no pairs within a group
-    are ever formed. Labels are checkpointed every round, and rounds run until none changes.
+    are ever formed. Labels are persisted every round and checkpointed to the shared folder
+    every ``checkpoint_every`` rounds, which bounds lineage; rounds run until none changes.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    edges = edges.select("node", "key").distinct().checkpoint()
+    edges = edges.select("node", "key").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     labels = edges.select("node").distinct()
     if nodes is not None:
         labels = labels.unionByName(nodes.select("node")).distinct()
-    labels = labels.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    labels = labels.select("node", F.col("node").alias("label")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    for round_no in range(1, max_rounds + 1):
         key_label = (edges.join(labels, "node")
                      .groupBy("key").agg(F.min("label").alias("klabel")))
         proposed = (edges.join(key_label, "key")
                     .groupBy("node").agg(F.min("klabel").alias("plabel")))
         new = (labels.join(proposed, "node", "left")
                .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                       (F.coalesce("plabel", "label") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.where("_changed").limit(1).count()
+                       (F.coalesce("plabel", "label") < F.col("label")).alias("_changed")))
+        new = (new.checkpoint() if round_no % checkpoint_every == 0
+               else new.persist(StorageLevel.MEMORY_AND_DISK))
+        changed = new.where("_changed").count()  # materialises every partition of the round
+        labels.unpersist()
         labels = new.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
