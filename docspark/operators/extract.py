@@ -60,31 +60,44 @@ def _children(nodes: DataFrame) -> DataFrame:
     return objs.unionByName(arrs)
 
 
+def _nesting_depth(type_string: str) -> int:
+    """Deepest nesting of OBJECT/ARRAY brackets in a variant type string."""
+    depth = best = 0
+    for ch in type_string:
+        if ch == "<":
+            depth += 1
+            best = max(best, depth)
+        elif ch == ">":
+            depth -= 1
+    return best
+
+
 def response_field_paths(responses: DataFrame, max_depth: int = 256) -> DataFrame:
     """Every field path of every usable response with ``occurrences`` (rows containing it) and
     a Spark ``type`` able to hold its values.
 
-    Rows with equal text are counted once with their multiplicity, and each level of nesting is
-    one distributed explode; levels are persisted as they are found, so the work grows with
-    the documents' size, not with the square of their depth.
+    Rows with equal text are counted once with their multiplicity. One aggregation finds how
+    deep the responses nest (the merged variant type); each level of nesting is then one
+    distributed explode of the level above, persisted so the levels share their parents, and
+    all levels are counted in a single job.
     """
     results = responses.select(F.col("info.result").cast("string").alias("result")) \
         .where(is_json_object_text("result"))
     texts = results.groupBy("result").agg(F.count(F.lit(1)).alias("n"))
     root = texts.select(F.sha2("result", 256).alias("rid"), "n", F.lit(None).cast("string")
-                        .alias("path"), parse_json_strict("result").alias("value"))
-    # Each level is persisted and built from the one before, so lineage grows by one explode
-    # per level and a lost block is recomputed from its parent level only.
-    level = _children(root).persist(StorageLevel.MEMORY_AND_DISK)
-    levels = []
-    for _ in range(max_depth):
-        if level.isEmpty():
-            level.unpersist()
-            break
-        levels.append(level)
-        level = _children(level).persist(StorageLevel.MEMORY_AND_DISK)
-    else:
+                        .alias("path"), parse_json_strict("result").alias("value")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    merged = root.agg(F.schema_of_variant_agg("value").alias("t")).first()["t"]
+    depth = _nesting_depth(merged or "")
+    if depth > max_depth:
         raise ValueError(f"responses nest deeper than {max_depth} levels")
+    levels, level = [], root
+    for _ in range(depth):
+        level = _children(level).persist(StorageLevel.MEMORY_AND_DISK)
+        levels.append(level)
+    if not levels:
+        return texts.sparkSession.createDataFrame([], "field_path string, occurrences bigint, "
+                                                      "type string")
     nodes = levels[0]
     for lv in levels[1:]:
         nodes = nodes.unionByName(lv)
