@@ -252,7 +252,7 @@ def detect_file_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select("content_hash", "mime_type", "extension", "detect_error")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the exact reports.
+# Check SQL (DuckDB, tables registered as views under their names) for the exact reports.
 CONTENT_HASHES_SQL = """
 SELECT path, modificationTime, sha256(content) AS content_hash FROM landed_files
 """

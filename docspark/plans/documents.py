@@ -113,7 +113,7 @@ _NORMALIZE = (
     "\\x{{205F}}\\x{{3000}}]+$', '', 'g')), lambda l: l <> ''), chr(10))"
 )
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 CONCAT_PAGES_SQL = """
 SELECT content_hash,
        array_to_string(list_filter(pages, lambda p: p IS NOT NULL AND p <> ''), chr(10)) AS text

@@ -99,7 +99,7 @@ def linked_document_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
     return linked_document_groups(_responses(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 STRUCT_PACK_FLATTEN_SQL = """
 SELECT content_hash, path, info.result AS result, info.error AS error FROM extraction_responses
 """

@@ -51,12 +51,12 @@ def provenance_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # Supplied clock used by the reproducible processing-time job.
-REFERENCE_CLOCK = "2026-06-30 12:00:00"
+FIXED_CLOCK = "2026-06-30 12:00:00"
 
 
 def processing_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = load(spark, tables_dir, "ingested_files")
-    return ingest.withColumn("event_timestamp", processing_timestamp(REFERENCE_CLOCK)) \
+    return ingest.withColumn("event_timestamp", processing_timestamp(FIXED_CLOCK)) \
         .select("content_hash", "event_timestamp")
 
 
@@ -201,7 +201,7 @@ def files_to_text_fused_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                SuffixRegistry.from_dataframe(load(spark, tables_dir, "suffix_types")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 PROVENANCE_PROJECTION_SQL = """
 SELECT content_hash, modificationTime, length, path FROM ingested_files
 """

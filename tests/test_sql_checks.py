@@ -1,4 +1,4 @@
-"""Exact reports compared with their reference SQL in DuckDB over the same tables."""
+"""Exact reports compared with their check SQL in DuckDB over the same tables."""
 
 import os
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_matches_check_sql(spark, data_dir, scale, job, sql):
     tables = os.path.join(data_dir, scale)
     df = job(spark, tables)
     con = duckdb_views(tables)
