@@ -107,3 +107,20 @@ def test_normalized_text_duplicates(spark, data_dir, scale):
     expected = {(k, len(v), tuple(sorted(v))) for k, v in groups.items() if len(v) >= 2}
     got = {(r[0], r[1], tuple(r[2])) for r in corpus.normalized_text_duplicates_job(spark, tables).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_bound(spark, data_dir, scale):
+    tables = os.path.join(data_dir, scale)
+    exact = {}
+    prefix = "file:/data/landing/invoices/"
+    for p, c in _rows(tables, "SELECT path, content FROM read_parquet('{t}/landed_files.parquet')"):
+        folder = p[len(prefix):].split("/", 1)[0] if p.startswith(prefix) else None
+        slot = exact.setdefault(folder, [0, set()])
+        slot[0] += 1
+        slot[1].add(hashlib.sha256(bytes(c)).digest())
+    got = {r[0]: (r[1], r[2]) for r in corpus.approx_distinct_contents_job(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for folder, (files, contents) in exact.items():
+        assert got[folder][0] == files
+        assert abs(got[folder][1] - len(contents)) <= 0.05 * len(contents)
