@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docspark.functions.hashing import content_hash
 from docspark.functions.mime import SuffixRegistry
-from docspark.functions.paths import file_name, is_hidden_name, landing_folder, path_extension
+from docspark.functions.paths import is_hidden_name, landing_folder, path_extension
 from docspark.functions.text import (bad_utf8_sequences, is_valid_utf8, lossy_utf8_decode,
                                      normalize_lines)
 from docspark.operators.dedup import dedup_by_content

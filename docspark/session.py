@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC wall clock so timestamps and calendar days
 # agree with the data, adaptive execution so shuffle partition counts and skewed joins are
-# re-planned at run time.
+# re-planned at run time, and small read batches because a row can hold a whole file: the
+# vectorised Parquet reader decodes 4,096 rows at a time by default, which for files of a few
+# megabytes each would mean gigabytes per batch.
 DEFAULT_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
