@@ -348,3 +348,22 @@ def inferred_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from docspark.operators.extract import inferred_record_ddl
     responses = _responses(spark, tables_dir)
     return response_to_columns(responses, ddl=inferred_record_ddl(responses))
+
+
+def seller_buyer_network(responses: DataFrame) -> DataFrame:
+    """Invoices, amount due and first/last invoice date per (seller, buyer, currency), each
+    invoice counted once: who buys from whom, and how concentrated the supply is."""
+    inv = invoice_records(document_records(responses),
+                          keep=["seller.name", "buyer.name", "invoice.invoiceDate",
+                                "invoice.amountDue"])
+    return (inv.groupBy(F.col("record.seller.name").alias("seller_name"),
+                        F.col("record.buyer.name").alias("buyer_name"),
+                        F.col("record.invoice.amountDue.currency").alias("currency"))
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum("record.invoice.amountDue.value").cast(MONEY).alias("amount_due"),
+                 F.min("record.invoice.invoiceDate").alias("first_invoice"),
+                 F.max("record.invoice.invoiceDate").alias("last_invoice")))
+
+
+def seller_buyer_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seller_buyer_network(_responses(spark, tables_dir))

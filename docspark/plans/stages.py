@@ -141,6 +141,26 @@ def route_parser_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("parsed").isNotNull().alias("parsed_ok"), "error")
 
 
+def parse_failures_by_type(ingest: DataFrame) -> DataFrame:
+    """Per MIME type and route: documents, parse failures and their most common error, to
+    track which kinds of file the parsers cannot read yet."""
+    routed = route_parser(ingest.select("content_hash", "mime_type", "content"))
+    route = (F.when(F.col("mime_type").startswith("application/pdf"), "page_text")
+             .when(F.col("parsed").isNotNull(), "elements").otherwise("unsupported"))
+    per_error = (routed.select("mime_type", route.alias("route"), "error")
+                 .groupBy("mime_type", "route", "error").agg(F.count(F.lit(1)).alias("n")))
+    return (per_error.groupBy("mime_type", "route")
+            .agg(F.sum("n").alias("documents"),
+                 F.sum(F.when(F.col("error").isNotNull(), F.col("n")).otherwise(0))
+                 .alias("failures"),
+                 F.max_by("error", F.when(F.col("error").isNotNull(), F.col("n")))
+                 .alias("top_error")))
+
+
+def parse_failures_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_failures_by_type(load(spark, tables_dir, "ingested_files"))
+
+
 def stage_text_extract(parsed: DataFrame, ingest: DataFrame) -> DataFrame:
     """Flatten parsed documents to text and attach lineage (inner join on hash; the ingest side
     is cut to lineage columns first, so file bytes never enter the join or its state)."""

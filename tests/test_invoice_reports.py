@@ -193,3 +193,18 @@ def test_amount_quantiles_within_rank_error(spark, case):
             # within 0.01 * n of q * n, or the nearest-rank value when no rank is that close
             assert n == 1 or any(abs(k - q * n) <= 0.01 * n or k == math.ceil(q * n - 1e-9)
                                  for k in ranks)
+
+
+def test_seller_buyer_network(spark, case):
+    tables, _, inv = case
+    net = {}
+    for r in inv.values():
+        key = (r["seller"], r["buyer"], r["currency"])
+        n, amount, first, last = net.get(key, (0, None, None, None))
+        value = r["value"]
+        amount = amount if value is None else (value if amount is None else amount + value)
+        d = r["invoiceDate"]
+        first = d if first is None or (d is not None and d < first) else first
+        last = d if last is None or (d is not None and d > last) else last
+        net[key] = (n + 1, amount, first, last)
+    assert _set(invoices.seller_buyer_network_job(spark, tables)) == {k + v for k, v in net.items()}
