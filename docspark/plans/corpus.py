@@ -59,6 +59,7 @@ def mime_from_filenames(files: DataFrame, suffixes: SuffixRegistry) -> DataFrame
 
 
 def mime_from_filename_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct landed path with the MIME type its file name suggests."""
     return mime_from_filenames(_landed(spark, tables_dir), _suffixes(spark, tables_dir))
 
 
@@ -89,6 +90,7 @@ def signature_types(files: DataFrame) -> DataFrame:
 
 
 def detect_type_by_signature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct landed content typed by its leading bytes."""
     return signature_types(_landed(spark, tables_dir))
 
 
@@ -101,6 +103,7 @@ def name_fallback_types(files: DataFrame, suffixes: SuffixRegistry) -> DataFrame
 
 
 def detect_type_fallback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty landed files typed from their names."""
     return name_fallback_types(_landed(spark, tables_dir), _suffixes(spark, tables_dir))
 
 

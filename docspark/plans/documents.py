@@ -38,10 +38,12 @@ def normalize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A one-element parsed-document envelope of each decoded PDF's normalised text."""
     return page_envelopes(_pages(spark, tables_dir))
 
 
 def extract_page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One normalised text per decoded PDF, with the decoder's error kept per row."""
     return extract_page_text(_pages(spark, tables_dir))
 
 

@@ -23,11 +23,13 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def struct_pack_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each response row with its ``info`` struct expanded into ``result`` and ``error``."""
     df = _responses(spark, tables_dir).select("content_hash", "path", "info")
     return flatten_struct(df, "info")
 
 
 def extraction_error_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extraction request classified as failed, invalid or ok."""
     return extraction_error_capture(_responses(spark, tables_dir))
 
 
@@ -36,10 +38,12 @@ def extraction_failure_report_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def infer_response_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field paths of usable responses, how many rows contain each, and a type for each."""
     return response_field_paths(_responses(spark, tables_dir))
 
 
 def schema_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response fields the declared invoice record does not know, with how often they occur."""
     return schema_drift(response_field_paths(_responses(spark, tables_dir)), DECLARED_PATHS)
 
 

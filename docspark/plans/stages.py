@@ -65,6 +65,7 @@ def _routes(spark, tables_dir) -> ConverterRegistry:
 
 
 def mime_prefix_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each ingested file's MIME type starts with an enabled converter prefix, and the first matching route."""
     reg = _routes(spark, tables_dir)
     return load(spark, tables_dir, "ingested_files").select(
         "content_hash", "mime_type", reg.matches("mime_type").alias("matched"),
@@ -72,6 +73,7 @@ def mime_prefix_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conditional_content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ingested file's bytes where a converter prefix matches its MIME type, null elsewhere."""
     reg = _routes(spark, tables_dir)
     return load(spark, tables_dir, "ingested_files").select(
         "content_hash", F.when(F.coalesce(reg.matches("mime_type"), F.lit(False)),
@@ -173,6 +175,7 @@ def stage_text_extract(parsed: DataFrame, ingest: DataFrame) -> DataFrame:
 
 
 def stage_text_extract_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text stage as a batch join of the parser output with the ingest table's lineage."""
     return stage_text_extract(load(spark, tables_dir, "parse_results"),
                               load(spark, tables_dir, "ingested_files"))
 
