@@ -18,24 +18,47 @@ def scoped_root(root: str, sub_path: str = "") -> str:
     return root.rstrip("/") + ("/" + sub if sub else "")
 
 
-def binary_file_scan(spark: SparkSession, root: str, sub_path: str = "") -> DataFrame:
+# Largest file the binary-file source can hold in one row (its default maximum length).
+MAX_FILE_BYTES = 2_147_483_647
+
+
+def binary_file_scan(spark: SparkSession, root: str, sub_path: str = "",
+                     max_length: int | None = MAX_FILE_BYTES) -> DataFrame:
     """Every file below ``root/sub_path`` at any depth as ``path, modificationTime, length,
     content``. The schema is declared, so listing never samples files; Spark's file source
-    skips names starting with '.' or '_' (see ``skipped_file_report``)."""
-    return (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .load(scoped_root(root, sub_path)))
+    skips names starting with '.' or '_' (see ``skipped_file_report``).
+
+    Files longer than ``max_length`` would fail the whole scan when their bytes are read; the
+    length filter is pushed into the file listing, so they are left out before any content is
+    read (``oversize_files`` lists them).
+    """
+    df = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+          .option("recursiveFileLookup", "true")
+          .load(scoped_root(root, sub_path)))
+    return df if max_length is None else df.where(F.col("length") <= max_length)
+
+
+def oversize_files(spark: SparkSession, root: str, sub_path: str = "",
+                   max_length: int = MAX_FILE_BYTES) -> DataFrame:
+    """Files too long to be read as one row: ``path, modificationTime, length``, no bytes."""
+    return (binary_file_scan(spark, root, sub_path, max_length=None)
+            .where(F.col("length") > max_length)
+            .select("path", "modificationTime", "length"))
 
 
 def binary_file_stream(spark: SparkSession, root: str, sub_path: str = "",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same scan as a stream: each new file once, however old its modification time."""
+                       max_files_per_trigger: int | None = None,
+                       max_length: int | None = MAX_FILE_BYTES) -> DataFrame:
+    """The same scan as a stream: each new file once, however old its modification time.
+    ``max_files_per_trigger`` bounds each micro-batch; ``max_length`` as in
+    ``binary_file_scan``."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(scoped_root(root, sub_path))
+    df = reader.load(scoped_root(root, sub_path))
+    return df if max_length is None else df.where(F.col("length") <= max_length)
 
 
 def relative_path(path_col: str, root: str) -> F.Column:

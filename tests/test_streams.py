@@ -46,3 +46,15 @@ def test_ingest_stream_dedups_across_restart(spark):
     types = {r.content_hash: r.mime_type for r in rows}
     assert types[hashlib.sha256(b"%PDF-1.7\nbeta").hexdigest()] == "application/pdf"
     assert types[hashlib.sha256(b"gamma").hexdigest()] == "text/plain"
+
+
+def test_scan_leaves_out_oversize_files(spark):
+    from docspark.sources.files import binary_file_scan, oversize_files
+    root = tempfile.mkdtemp(prefix="scan-")
+    _write(root, "a/small.txt", b"x" * 10, 1_700_000_000)
+    _write(root, "a/big.txt", b"y" * 100, 1_700_000_000)
+    kept = [r.length for r in binary_file_scan(spark, root, max_length=50).collect()]
+    big = [r.length for r in oversize_files(spark, root, max_length=50).collect()]
+    assert kept == [10] and big == [100]
+    plan = binary_file_scan(spark, root, max_length=50)._jdf.queryExecution().executedPlan().toString()
+    assert "length" in plan and "PushedFilters" in plan
