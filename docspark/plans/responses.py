@@ -56,8 +56,12 @@ def text_term_search(responses: DataFrame, terms=SEARCH_TERMS) -> DataFrame:
     texts = responses.where(F.col("text").isNotNull()).select(
         "content_hash", F.lower("text").alias("lt"))
     terms_col = F.array(*[F.lit(t) for t in terms])
-    hits = (texts.select("content_hash", "lt", F.explode(terms_col).alias("term"))
-            .select("term", "content_hash", term_hits(F.col("lt"), F.lower("term")).alias("hits"))
+    # Count every term against the text in one projection, then explode only (term, hits), so
+    # a long text is never copied once per term.
+    counted = texts.select("content_hash", F.transform(terms_col, lambda term: F.struct(
+        term.alias("term"), term_hits(F.col("lt"), F.lower(term)).alias("hits"))).alias("_h"))
+    hits = (counted.select("content_hash", F.explode("_h").alias("h"))
+            .select(F.col("h.term").alias("term"), "content_hash", F.col("h.hits").alias("hits"))
             .where(F.col("hits") > 0))
     return hits.groupBy("term", "content_hash").agg(F.max("hits").cast("int").alias("hits"))
 
