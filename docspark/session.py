@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 # vectorised Parquet reader decodes 4,096 rows at a time by default, which for files of a few
 # megabytes each would mean gigabytes per batch.
 DEFAULT_CONF = {
+    # Stream state (all-time dedup keys, join sides, running groups) grows with the corpus, so
+    # it lives in RocksDB on local disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
