@@ -121,10 +121,30 @@ def stage_file_parse(ingest: DataFrame, converted: DataFrame, prefer_converted:
     return parsed.select("content_hash", "parsed", *(["error"] if keep_errors else []))
 
 
+def parse_with_conversion(ingest: DataFrame, registry: ConverterRegistry, converters=None,
+                          keep_errors: bool = False) -> DataFrame:
+    """The parse stage when conversion runs in the same job: each row is converted and parsed
+    where it is, so original and converted bytes never need aligning by a join (which would
+    shuffle file bytes on both sides)."""
+    rows = ingest.select("content_hash", "mime_type", "content")
+    converted = convert_by_mime(rows.withColumn("original", F.col("content")), registry,
+                                converters).select(
+        "content_hash", "mime_type", F.col("original").alias("content"),
+        F.col("content").alias("converted"))
+    redetected = converted.select(
+        "content_hash",
+        F.when(F.col("converted").isNotNull(), signature_type("converted").mime_type)
+        .otherwise(F.col("mime_type")).alias("mime_type"),
+        F.coalesce("converted", "content").alias("content"))
+    parsed = route_parser(redetected)
+    return parsed.select("content_hash", "parsed", *(["error"] if keep_errors else []))
+
+
 def stage_file_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ingest = load(spark, tables_dir, "ingested_files")
-    converted = stage_file_convert(ingest, _routes(spark, tables_dir))
-    return stage_file_parse(ingest, converted, keep_errors=True)
+    """Each ingested document converted where a route applies and parsed into elements, with
+    its parse error."""
+    return parse_with_conversion(load(spark, tables_dir, "ingested_files"),
+                                 _routes(spark, tables_dir), keep_errors=True)
 
 
 def parse_to_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
