@@ -211,11 +211,17 @@ def stage_info_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-extract every distinct (document, text) of the response table with the rule-based
     extractor and report how its fields compare with the stored responses."""
     resp = load(spark, tables_dir, "extraction_responses")
-    texts = resp.where(F.col("text").isNotNull()).dropDuplicates(["content_hash", "text"]) \
-        .select("content_hash", "modificationTime", "length", "path", "text")
-    out = stage_info_extract(texts)
-    return out.select("content_hash", "path", F.col("info.result").alias("result"),
-                      F.col("info.error").alias("error"))
+    texts = resp.where(F.col("text").isNotNull()).select(
+        "content_hash", "modificationTime", "length", "path", "text")
+    # Extract where each row is read; only the text's hash and the small response are
+    # shuffled to keep one row per (document, text).
+    out = stage_info_extract(texts).select(
+        "content_hash", "path", F.sha2("text", 256).alias("_th"),
+        F.col("info.result").alias("result"), F.col("info.error").alias("error"))
+    return (out.groupBy("content_hash", "_th")
+            .agg(F.min("path").alias("path"), F.any_value("result").alias("result"),
+                 F.any_value("error").alias("error"))
+            .select("content_hash", "path", "result", "error"))
 
 
 def extract_key_information_job(spark: SparkSession, tables_dir: str) -> DataFrame:
