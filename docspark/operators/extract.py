@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark import StorageLevel
 
 from docspark.functions.jsonvariant import is_json_object_text, parse_json_strict
+from docspark.functions.timestamps import utc_day
 
 RESPONSE_STRUCT = "struct<result: string, error: string>"
 
@@ -33,7 +34,7 @@ def extraction_error_capture(responses: DataFrame) -> DataFrame:
 
 def extraction_failure_report(responses: DataFrame) -> DataFrame:
     """Requests per UTC day of file time, split by response status, and distinct documents."""
-    st = responses.select(F.to_date("modificationTime").alias("day"), "content_hash",
+    st = responses.select(utc_day("modificationTime").alias("day"), "content_hash",
                           response_status(F.col("info.result")).alias("status"))
     per_doc = (st.groupBy("day", "content_hash")
                .agg(F.count(F.lit(1)).alias("n"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docspark.functions.hashing import content_hash
 from docspark.functions.mime import SuffixRegistry
 from docspark.functions.paths import is_hidden_name, landing_folder, path_extension
+from docspark.functions.timestamps import utc_timestamp
 from docspark.functions.text import (bad_utf8_sequences, is_valid_utf8, lossy_utf8_decode,
                                      normalize_lines)
 from docspark.operators.dedup import dedup_by_content
@@ -144,7 +145,7 @@ def corpus_type_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_range_file_times(files: DataFrame, start: str = CORPUS_START) -> DataFrame:
     """Files dated before the corpus period, with their age in whole days at its start."""
-    start_ts = F.lit(start).cast("timestamp")
+    start_ts = utc_timestamp(start)
     old = files.where(F.col("modificationTime") < start_ts).select(
         "path", "modificationTime", "length")
     return (old.groupBy("path", "modificationTime").agg(F.max("length").alias("length"))

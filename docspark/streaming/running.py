@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docspark.functions.jsonvariant import parse_json_strict
+from docspark.functions.timestamps import utc_day
 from docspark.operators.records import response_to_record
 
 
 def daily_arrivals(files: DataFrame) -> DataFrame:
     """Files and bytes per UTC day of file time. No watermark: a file dated decades before the
     others still counts in its own day. State is one row per day."""
-    return (files.groupBy(F.to_date("modificationTime").alias("day"))
+    return (files.groupBy(utc_day("modificationTime").alias("day"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
