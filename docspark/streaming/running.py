@@ -76,8 +76,9 @@ def run_document_choice(responses: DataFrame, choices_path: str, totals_path: st
         current = (spark.read.parquet(choices_path).groupBy("content_hash")
                    .agg(F.min(F.struct("result", "record")).alias("_c"))
                    .select("content_hash", "_c.result", "_c.record"))
-        totals(current).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(totals_path)
+        # One partition per batch: readers open only the newest, so reading stays the size of
+        # one report however many batches have run.
+        totals(current).write.mode("append").parquet(f"{totals_path}/batch_id={batch_id}")
 
     return (document_choice(responses).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -85,7 +86,8 @@ def run_document_choice(responses: DataFrame, choices_path: str, totals_path: st
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The totals written by the most recent batch."""
+    """The totals written by the most recent batch (only that partition is read; a replayed
+    batch appended the same rows again, so exact duplicates are dropped)."""
     df = spark.read.parquet(totals_path)
-    last = df.agg(F.max("batch_id").alias("b"))
-    return df.join(last, df.batch_id == last.b).drop("batch_id", "b")
+    last = df.select(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == last).drop("batch_id").distinct()
