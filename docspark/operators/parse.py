@@ -64,6 +64,16 @@ def decode_pages_with(df: DataFrame, decoder_factory: Callable[[], Callable[[byt
                       content_col: str = "content") -> DataFrame:
     """Run a supplied page decoder (``bytes -> list[str]``), created once per task, adding
     ``pages`` and ``error``; a file the decoder rejects gets its error, never a failed job."""
+    out = df.withColumn("_p", page_decoder_udf(decoder_factory)(F.col(content_col)))
+    return out.withColumn("pages", F.col("_p.pages")).withColumn("error", F.col("_p.error")) \
+        .drop("_p")
+
+
+def page_decoder_udf(decoder_factory: Callable[[], Callable[[bytes], list]]):
+    """Column-level form of a supplied page decoder: ``content -> struct<pages, error>``.
+
+    The decoder is created once per task; a null input (a row masked out by routing) gives
+    null pages and no error, and a file the decoder rejects gives its error."""
 
     @F.pandas_udf(PAGES_STRUCT)
     def _decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -82,10 +92,38 @@ def decode_pages_with(df: DataFrame, decoder_factory: Callable[[], Callable[[byt
                     pages.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"pages": pages, "error": errors})
+    return _decode.asNondeterministic()
 
-    out = df.withColumn("_p", _decode(F.col(content_col)))
-    return out.withColumn("pages", F.col("_p.pages")).withColumn("error", F.col("_p.error")) \
-        .drop("_p")
+
+PARSED_STRUCT = "struct<parsed: string, error: string>"
+
+
+def element_parser_udf(parser_factory: Callable[[], Callable[[bytes, str], object]]):
+    """Column-level form of a supplied document parser: ``(content, mime_type) ->
+    struct<parsed, error>``. The parser, created once per task, returns the parsed document as
+    a dict (or JSON text); it is stored as JSON text."""
+    import json
+
+    @F.pandas_udf(PARSED_STRUCT)
+    def _parse(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        parse = parser_factory()
+        for contents, mimes in batches:
+            parsed, errors = [], []
+            for b, m in zip(contents, mimes):
+                if b is None:
+                    parsed.append(None)
+                    errors.append(None)
+                    continue
+                try:
+                    doc = parse(bytes(b), m)
+                    parsed.append(doc if isinstance(doc, str) or doc is None
+                                  else json.dumps(doc, ensure_ascii=False))
+                    errors.append(None)
+                except Exception as exc:  # per-row isolation
+                    parsed.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"parsed": parsed, "error": errors})
+    return _parse.asNondeterministic()
 
 
 def pypdf_decoder_factory():
@@ -135,27 +173,38 @@ def parse_to_elements(content: Column | str, mime_type: Column | str) -> Column:
             .when(m.startswith("image/svg"), text_elements(svg_text(c))))
 
 
-def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "mime_type"
-                 ) -> DataFrame:
-    """Route each row by its type: PDFs to the page-text decoder, text and SVG to the element
-    parser; anything else is kept with a null ``parsed`` and an ``error``.
+def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "mime_type",
+                 page_decoder_factory=None, parser_factory=None) -> DataFrame:
+    """Route each row by its type: PDFs to the page-text decoder, other types to the element
+    parser; a type neither handles is kept with a null ``parsed`` and an ``error``.
 
-    Adds ``parsed`` (JSON text) and ``error``. Routing is per row, and each route sees only
-    its own rows' bytes.
+    Adds ``parsed`` (JSON text) and ``error``. Routing is per row, and each route sees only its
+    own rows' bytes: the others reach it as null, so a supplied decoder or parser (each run as
+    an Arrow-batched UDF created once per task) never receives bytes it would not use. Without
+    them the defaults run as Spark expressions: the form-feed page decoder and the block parser
+    for text and SVG.
     """
-    m = F.col(mime_col)
-    is_pdf = m.startswith("application/pdf")
-    pdf = formfeed_pdf_pages(F.when(is_pdf, F.col(content_col)))
+    content, m = F.col(content_col), F.col(mime_col)
+    is_pdf = F.coalesce(m.startswith("application/pdf"), F.lit(False))
+    empty = content.isNull() | (F.length(content) == 0)
+    pdf_bytes = F.when(is_pdf & ~empty, content)
+    pdf = (formfeed_pdf_pages(pdf_bytes) if page_decoder_factory is None
+           else page_decoder_udf(page_decoder_factory)(pdf_bytes))
     pdf_text, pdf_err = page_text(pdf["pages"], pdf["error"])
-    rich = parse_to_elements(F.when(~is_pdf, F.col(content_col)), m)
-    empty = F.col(content_col).isNull() | (F.length(F.col(content_col)) == 0)
+    other_bytes = F.when(~is_pdf & ~empty, content)
+    if parser_factory is None:
+        rich = parse_to_elements(other_bytes, m)
+        rich_err = F.when(rich.isNull(), F.concat(F.lit("unsupported type: "),
+                                                  F.coalesce(m, F.lit("unknown"))))
+    else:
+        out = element_parser_udf(parser_factory)(other_bytes, F.coalesce(m, F.lit("")))
+        rich, rich_err = out["parsed"], out["error"]
     parsed = (F.when(empty, F.lit(None).cast("string"))
               .when(is_pdf, F.when(pdf_err.isNull(), document_envelope(pdf_text)))
               .otherwise(rich))
-    error = (F.when(is_pdf, pdf_err)
-             .when(empty, F.lit("empty content"))
-             .when(rich.isNull(), F.concat(F.lit("unsupported type: "),
-                                           F.coalesce(m, F.lit("unknown")))))
+    error = (F.when(empty, F.lit("empty content"))
+             .when(is_pdf, pdf_err)
+             .otherwise(rich_err))
     return df.withColumn("parsed", parsed).withColumn("error", error)
 
 

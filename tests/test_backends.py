@@ -128,3 +128,35 @@ def test_rule_based_extractor(spark):
     assert rec["invoice"]["amountDue"] == {"value": 1010.0, "currency": "USD"}
     assert rec["seller"]["name"] == "Acme Parts Ltd" and rec["buyer"]["name"] == "Buyer Co"
     assert rows[1].r.result is None and rows[1].r.error
+
+
+def test_route_parser_with_supplied_backends(spark):
+    import json as _json
+
+
+    def decoder_factory():
+        def decode(b):
+            if b.startswith(b"%PDF-bad"):
+                raise ValueError("EOF marker not found")
+            return b[len(b"%PDF-x\n"):].decode().split("\f")
+        return decode
+
+    def parser_factory():
+        def parse(b, mime):
+            if mime.startswith("image/"):
+                raise ValueError("no text layer")
+            return {"document": {"elements": [{"type": "text", "content": b.decode()}]}}
+        return parse
+
+    rows = [("application/pdf", bytearray(b"%PDF-x\n p1 \fp2")), ("application/pdf", bytearray(b"%PDF-bad")),
+            ("text/plain", bytearray(b"hello")), ("image/png", bytearray(b"\x89PNG")),
+            ("text/plain", bytearray(b""))]
+    df = spark.createDataFrame(rows, "mime_type string, content binary")
+    got = [(r.parsed, r.error) for r in route_parser(df, page_decoder_factory=decoder_factory,
+                                                      parser_factory=parser_factory).collect()]
+    assert _json.loads(got[0][0]) == {"document": {"elements": [{"content": "p1\np2", "type": "text"}]}}
+    assert got[1] == (None, "ValueError: EOF marker not found")
+    assert _json.loads(got[2][0])["document"]["elements"][0]["content"] == "hello"
+    assert got[3] == (None, "ValueError: no text layer")
+    assert got[4] == (None, "empty content")
+
