@@ -24,6 +24,9 @@ def create_stage_table(spark: SparkSession, name: str, schema: str, location: st
         props = f" TBLPROPERTIES ({items})"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
               f"LOCATION '{location}'{props}")
+    if properties:
+        # also tag a table that already existed
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({items})")
 
 
 def table_stream_sink(stream: DataFrame, name: str, location: str, checkpoint: str,
