@@ -58,3 +58,32 @@ def test_scan_leaves_out_oversize_files(spark):
     assert kept == [10] and big == [100]
     plan = binary_file_scan(spark, root, max_length=50)._jdf.queryExecution().executedPlan().toString()
     assert "length" in plan and "PushedFilters" in plan
+
+
+def test_text_stage_join_side_arriving_late(spark):
+    import datetime as _dt
+    from docspark.streaming.jobs import stage_text_extract_stream
+    from docspark.tables import FILE_INGEST_SCHEMA, PARSE_RESULTS_SCHEMA
+    base = tempfile.mkdtemp(prefix="late-join-")
+    ingest_dir, parsed_dir = os.path.join(base, "ingest"), os.path.join(base, "parsed")
+    t = _dt.datetime(2024, 1, 1)
+    ingest_rows = [(f"p/{h}", t, 3, bytearray(b"abc"), t, h, "text/plain", "txt") for h in ("h1", "h2")]
+    spark.createDataFrame(ingest_rows, FILE_INGEST_SCHEMA).write.mode("append").parquet(ingest_dir)
+    spark.createDataFrame([("h9", '{"document":{"elements":[]}}')], PARSE_RESULTS_SCHEMA) \
+        .write.mode("append").parquet(parsed_dir)
+
+    def run():
+        parsed = spark.readStream.schema(PARSE_RESULTS_SCHEMA).parquet(parsed_dir)
+        ingest = spark.readStream.schema(FILE_INGEST_SCHEMA).parquet(ingest_dir)
+        stage_text_extract_stream(spark, parsed, ingest, os.path.join(base, "text"),
+                                  os.path.join(base, "ckpt"))
+        return sorted((r.content_hash, r.text) for r in
+                      spark.read.parquet(os.path.join(base, "text")).collect())
+
+    assert run() == []
+    # the parser output for h1 and h2 arrives in a later run
+    spark.createDataFrame([("h1", '{"document":{"elements":[{"content":"x"}]}}'),
+                           ("h2", '{"document":{"elements":"bad"}}')], PARSE_RESULTS_SCHEMA) \
+        .write.mode("append").parquet(parsed_dir)
+    assert run() == [("h1", "x"), ("h2", None)]
+    assert run() == [("h1", "x"), ("h2", None)]
