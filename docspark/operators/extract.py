@@ -47,18 +47,13 @@ def extraction_failure_report(responses: DataFrame) -> DataFrame:
 
 
 def _children(nodes: DataFrame) -> DataFrame:
-    """Children of object and array nodes, with their paths ('.key' and '[]' steps)."""
-    as_map = F.try_variant_get("value", "$", "map<string,variant>")
-    as_arr = F.try_variant_get("value", "$", "array<variant>")
-    objs = (nodes.where(as_map.isNotNull())
-            .select("rid", "n", "path", F.explode(as_map).alias("key", "child"))
-            .select("rid", "n", F.concat_ws(".", "path", "key").alias("path"),
-                    F.col("child").alias("value")))
-    arrs = (nodes.where(as_arr.isNotNull())
-            .select("rid", "n", "path", F.explode(as_arr).alias("child"))
-            .select("rid", "n", F.concat("path", F.lit("[]")).alias("path"),
-                    F.col("child").alias("value")))
-    return objs.unionByName(arrs)
+    """Children of object and array nodes with their paths ('.key' and '[]' steps), by Spark's
+    ``variant_explode`` (scalars have none)."""
+    spark = nodes.sparkSession
+    exploded = nodes.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).alias("e"))
+    path = F.when(F.col("e.key").isNull(), F.concat(F.col("path"), F.lit("[]"))) \
+        .otherwise(F.concat_ws(".", F.col("path"), F.col("e.key")))
+    return exploded.select("rid", "n", path.alias("path"), F.col("e.value").alias("value"))
 
 
 def _nesting_depth(type_string: str) -> int:
