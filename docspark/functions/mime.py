@@ -1,8 +1,8 @@
 """MIME types from file names, and MIME-prefix predicates over a converter registry.
 
 Both registries are small configuration tables. They are read once on the driver, behind a
-row-count check, and compiled into literal expressions, so every lookup runs inside generated
-code with no join or shuffle.
+row-count check, and compiled into literal expressions, so every lookup is a Spark expression
+evaluated where the rows are, with no join or shuffle.
 """
 
 from __future__ import annotations
