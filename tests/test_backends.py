@@ -160,3 +160,18 @@ def test_route_parser_with_supplied_backends(spark):
     assert got[3] == (None, "ValueError: no text layer")
     assert got[4] == (None, "empty content")
 
+
+
+def test_pypdf_adapter(spark):
+    pytest.importorskip("pypdf")
+    from docspark.operators.parse import pypdf_decoder_factory
+    df = spark.createDataFrame([(bytearray(b"not a pdf"),)], "content binary")
+    row = decode_pages_with(df, pypdf_decoder_factory).first()
+    assert row.pages is None and row.error
+
+
+def test_resvg_adapter():
+    pytest.importorskip("resvg_py")
+    from docspark.operators.convert import svg_to_png
+    png = svg_to_png("image/svg+xml", b'<svg xmlns="http://www.w3.org/2000/svg" width="2" height="2"/>')
+    assert png.startswith(b"\x89PNG")
