@@ -118,10 +118,12 @@ AGING_BUCKETS = (  # (column, lowest days past due, highest days past due)
     ("over_90", 91, None))
 
 
-def receivables_aging(responses: DataFrame, as_of: dt.date | str = "2026-12-31") -> DataFrame:
-    """Each buyer's amounts due per currency, bucketed by days past the due date on ``as_of``."""
+def receivables_aging(responses: DataFrame, as_of: dt.date | str = "2026-12-31",
+                      party: str = "buyer") -> DataFrame:
+    """Each buyer's (or, with ``party="seller"``, each seller's) amounts due per currency,
+    bucketed by days past the due date on ``as_of``."""
     inv = (invoice_records(document_records(responses),
-                           keep=["buyer.name", "invoice.dueDate", "invoice.amountDue"])
+                           keep=[f"{party}.name", "invoice.dueDate", "invoice.amountDue"])
            .where(F.col("record.invoice.dueDate").isNotNull()
                   & F.col("record.invoice.amountDue.value").isNotNull())
            .withColumn("_days", F.datediff(F.lit(str(as_of)).cast("date"),
@@ -135,7 +137,7 @@ def receivables_aging(responses: DataFrame, as_of: dt.date | str = "2026-12-31")
         if hi is not None:
             cond = cond & (F.col("_days") <= hi)
         aggs.append(F.sum(F.when(cond, value).otherwise(F.lit(0))).cast(MONEY).alias(name))
-    return (inv.groupBy(F.col("record.buyer.name").alias("buyer_name"),
+    return (inv.groupBy(F.col(f"record.{party}.name").alias(f"{party}_name"),
                         F.col("record.invoice.amountDue.currency").alias("currency"))
             .agg(*aggs))
 
@@ -144,6 +146,12 @@ def receivables_aging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables_aging(_responses(spark, tables_dir))
 
 
+def aging_by_seller_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts due per seller and currency by days past due: the supplier-side view of
+    receivables aging."""
+    return receivables_aging(_responses(spark, tables_dir), party="seller")
+
+
 def top_sellers_by_spend(responses: DataFrame, n: int = 10, currency: str = "USD") -> DataFrame:
     """The ``n`` sellers with the largest invoiced amount in ``currency``; ties by name.
 

@@ -90,6 +90,13 @@ def test_aging_and_top_sellers(spark, case):
             spend[r["seller"]][0] += 1
             spend[r["seller"]][1] += r["value"]
     assert _set(invoices.receivables_aging_job(spark, tables)) == {k + tuple(v) for k, v in aging.items()}
+    by_seller = defaultdict(lambda: [zero] * 5)
+    for r in inv.values():
+        if r["dueDate"] is not None and r["value"] is not None:
+            days = (as_of - r["dueDate"]).days
+            idx = 0 if days <= 0 else 1 if days <= 30 else 2 if days <= 60 else 3 if days <= 90 else 4
+            by_seller[(r["seller"], r["currency"])][idx] += r["value"]
+    assert _set(invoices.aging_by_seller_job(spark, tables)) == {k + tuple(v) for k, v in by_seller.items()}
     ranked = sorted(spend.items(), key=lambda kv: (-kv[1][1], kv[0].encode("utf-8")))[:10]
     exp = [(i + 1, s, n, v) for i, (s, (n, v)) in enumerate(ranked)]
     got = sorted(tuple(r) for r in invoices.top_sellers_by_spend_job(spark, tables).collect())
