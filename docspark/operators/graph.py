@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from docspark.session import shared_dir
 
 
+def _shuffle_partitions(spark) -> int:
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return 200
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
     """Components of a bipartite graph given as ``(node, key)`` edges.
@@ -22,7 +29,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    edges = edges.select("node", "key").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _shuffle_partitions(spark)
+    # Edges are cached partitioned by node, like the labels, so the node-side join of every
+    # round reads them in place. They are not also cached by key: a key holding a third of all
+    # edges would pin that third to one cached partition, while the by-key join below shuffles
+    # and lets adaptive execution split such a skewed partition.
+    edges = (edges.select("node", "key").distinct().repartition(parts, "node")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     labels = edges.select("node").distinct()
     if nodes is not None:
         labels = labels.unionByName(nodes.select("node")).distinct()
