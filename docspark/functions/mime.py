@@ -49,7 +49,11 @@ class SuffixRegistry:
     an alias of a longer suffix (``tgz`` for ``tar.gz``)."""
 
     def __init__(self, entries: list[SuffixEntry]):
-        self.entries = list(entries)
+        # one entry per suffix (the first), since a repeated key cannot go into a map literal
+        seen: dict[str, SuffixEntry] = {}
+        for e in entries:
+            seen.setdefault(e.suffix, e)
+        self.entries = list(seen.values())
 
     @classmethod
     def from_dataframe(cls, df: DataFrame) -> "SuffixRegistry":
