@@ -61,15 +61,14 @@ def json_to_variant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variant_elements(parse_results: DataFrame) -> DataFrame:
     """Element count and element types in order, when ``document.elements`` is an array."""
     els = document_elements(parse_json_strict("parsed"))
-    return parse_results.select("content_hash", F.size(els).cast("int").alias("element_count"),
-                                F.transform(els, element_type).alias("element_types"))
+    # size() of a null array is -1 when ANSI mode is off, so the null case is explicit
+    return parse_results.select(
+        "content_hash", F.when(els.isNotNull(), F.size(els)).cast("int").alias("element_count"),
+        F.transform(els, element_type).alias("element_types"))
 
 
 def variant_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = variant_elements(_parsed(spark, tables_dir))
-    # size() of a null array is null under ANSI semantics; keep it explicit for other settings
-    return out.withColumn("element_count", F.when(F.col("element_types").isNotNull(),
-                                                  F.col("element_count")))
+    return variant_elements(_parsed(spark, tables_dir))
 
 
 def elements_text(parse_results: DataFrame) -> DataFrame:

@@ -150,4 +150,5 @@ def fields_summary(spark: SparkSession, info_parse_location: str) -> DataFrame:
                      F.col("buyer.name").alias("buyer_name"),
                      F.col("invoice.amountDue.currency").alias("currency"),
                      F.col("invoice.amountDue.value").alias("amount_due"),
-                     F.size("lineItems").alias("line_items"))
+                     F.when(F.col("lineItems").isNotNull(), F.size("lineItems"))
+                     .alias("line_items"))
