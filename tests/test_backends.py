@@ -175,3 +175,21 @@ def test_resvg_adapter():
     from docspark.operators.convert import svg_to_png
     png = svg_to_png("image/svg+xml", b'<svg xmlns="http://www.w3.org/2000/svg" width="2" height="2"/>')
     assert png.startswith(b"\x89PNG")
+
+
+def test_inferred_schema_parse(spark):
+    from docspark.operators.extract import inferred_record_ddl
+    from docspark.operators.records import response_to_columns
+    # made-up responses for the test, one with an extra field and one unusable
+    rows = [("h1", "p/1", {"result": '{"invoice": {"invoiceNumber": "A-1", "total": 10.5}, "notes": "x"}', "error": None}),
+            ("h2", "p/2", {"result": '{"invoice": {"invoiceNumber": "A-2", "total": 7}}', "error": None}),
+            ("h3", "p/3", {"result": "not json", "error": None})]
+    df = spark.createDataFrame(rows, "content_hash string, path string, "
+                                     "info struct<result: string, error: string>")
+    ddl = inferred_record_ddl(df)
+    out = response_to_columns(df, ddl=ddl)
+    assert out.columns == ["content_hash", "path", "invoice", "notes"]
+    got = {r.content_hash: (r.invoice.invoiceNumber if r.invoice else None, r.notes,
+                            None if r.invoice is None else float(r.invoice.total))
+           for r in out.collect()}
+    assert got == {"h1": ("A-1", "x", 10.5), "h2": ("A-2", None, 7.0), "h3": (None, None, None)}
