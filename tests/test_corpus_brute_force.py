@@ -124,3 +124,26 @@ def test_approx_distinct_within_bound(spark, data_dir, scale):
     for folder, (files, contents) in exact.items():
         assert got[folder][0] == files
         assert abs(got[folder][1] - len(contents)) <= 0.05 * len(contents)
+
+
+def test_mime_from_filename_random_names(spark, data_dir):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from docspark.functions.mime import SuffixEntry, SuffixRegistry
+    tables = os.path.join(data_dir, "sf0.01")
+    table = _suffix_table(tables)
+    registry = SuffixRegistry([SuffixEntry(k, *v) for k, v in table.items()])
+    pieces = st.sampled_from(sorted(table) + [k.upper() for k in table] + ["", "x", "tar", "Gz"])
+    names = st.builds(lambda dots, parts: "." * dots + ".".join(parts),
+                      st.integers(0, 2), st.lists(pieces, min_size=1, max_size=4))
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(names, min_size=1, max_size=40))
+    def check(batch):
+        paths = [f"dir/{n}" for n in batch]
+        df = spark.createDataFrame([(p,) for p in paths], "p string")
+        got = [r[0] for r in df.select(registry.mime_type("p")).collect()]
+        assert got == [py_mime(p, table) for p in paths]
+
+    check()
