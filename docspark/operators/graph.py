@@ -1,59 +1,65 @@
-"""Connected components of documents linked through shared keys."""
+"""Connected components of large graphs."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docspark.session import shared_dir
+from docspark.session import stored
 
 
-def _shuffle_partitions(spark) -> int:
-    try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        return 200
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
-    """Components of a bipartite graph given as ``(node, key)`` edges.
+def components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as edges in the first two columns.
 
-    Returns ``node, component`` where ``component`` is the smallest node id in the component;
-    ``nodes`` adds isolated nodes. Each round sends every node's label to its keys and back
-    (min per key, then min per node) -- two aggregations that combine map-side, so a key shared
-    by a third of all nodes is reduced per task before its shuffle and no pairs within a group
-    are ever formed. Labels are persisted every round and checkpointed to the shared folder
-    every ``checkpoint_every`` rounds, which bounds lineage; rounds run until none changes.
+    Returns ``node, component`` for every node of an edge, where ``component`` is the smallest node
+    of the component. Each round first links every node's larger neighbours to its smallest
+    neighbour, then every node and its smaller neighbours to the smallest of them, until the
+    edges are stars around the smallest nodes. The number of rounds grows with the logarithm of
+    the longest path. Minima combine before their shuffle and each join has one row per node on
+    one side, so adaptive execution can split a node with very many edges. Rounds are stored in
+    the shared folder and nothing is cached. Edges with a null end are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    parts = _shuffle_partitions(spark)
-    # Edges are cached partitioned by node, like the labels, so the node-side join of every
-    # round reads them in place. They are not also cached by key: a key holding a third of all
-    # edges would pin that third to one cached partition, while the by-key join below shuffles
-    # and lets adaptive execution split such a skewed partition.
-    edges = (edges.select("node", "key").distinct().repartition(parts, "node")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    labels = edges.select("node").distinct()
-    if nodes is not None:
-        labels = labels.unionByName(nodes.select("node")).distinct()
-    labels = labels.select("node", F.col("node").alias("label")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
-        key_label = (edges.join(labels, "node")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        proposed = (edges.join(key_label, "key")
-                    .groupBy("node").agg(F.min("klabel").alias("plabel")))
-        new = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                       (F.coalesce("plabel", "label") < F.col("label")).alias("_changed")))
-        new = (new.checkpoint() if round_no % checkpoint_every == 0
-               else new.persist(StorageLevel.MEMORY_AND_DISK))
-        changed = new.where("_changed").count()  # materialises every partition of the round
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    a, b = (F.col(c) for c in edges.columns[:2])
+    edges = stored(edges.where(a.isNotNull() & b.isNotNull())
+                   .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
+    nodes = edges.where("u = v").select("u").distinct()  # may have no other edge
+    edges = edges.where("u > v")
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.where("v > u").join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u")
+                 .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                           F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
+                         .alias("e")).select("e.u", "e.v").where("u > v").distinct())
+        edges = stored(small, "edges")
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    found = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = edges.select(F.col("v").alias("u")).unionByName(nodes).distinct()
+    return found.unionByName(centres.join(edges.select("u"), "u", "left_anti")
+                             .select(F.col("u").alias("node"), F.col("u").alias("component")))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Components of nodes that share keys, given as ``(node, key)`` rows.
+
+    Returns ``node, component`` as in ``components``; ``nodes`` adds isolated nodes. The nodes of a
+    key are linked to its smallest node, never to each other.
+    """
+    edges = edges.select("node", "key")
+    hubs = edges.groupBy("key").agg(F.min("node").alias("hub"))
+    found = components(edges.join(hubs, "key").select("node", "hub"))
+    if nodes is None:
+        return found
+    return (nodes.select("node").distinct().join(found, "node", "full_outer")
+            .select("node", F.coalesce("component", "node").alias("component")))
