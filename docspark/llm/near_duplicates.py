@@ -79,24 +79,67 @@ def _estimate(a: str, b: str) -> Column:
     return ((1 - differ / (BANDS * ROWS)) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
-    """The ``a, b`` pairs whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(map_texts(docs.join(ids, "doc_id", "left_semi"), [("set", pa.list_(pa.int64()))],
-                            lambda texts: [(shingles(t.lower().split()).view(np.int64),)
-                                           for t in texts]), "shingle-sets")
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The ``a, b`` pairs whose estimate allows it and whose full shingle sets are similar enough."""
+    likely = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a")
+              .join(sets.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b")
+              .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR).select("a", "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
+    return (stored(likely, "pairs")
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
             .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
             .where(100 * F.col("shared") >= similarity * (F.col("total") - F.col("shared")))
             .select("a", "b"))
 
 
-def _estimated(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    return (pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a")
-            .join(signatures.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR).select("a", "b"))
+def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """``node, component`` of all documents in ``sketches`` that are linked to another."""
+    buckets = sketches.select(F.explode("bands").alias("band"), "doc_id")
+    hubs = (buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1"))
+    members = stored(buckets.join(hubs, "band"), "buckets")
+    # Written first, so that a small list of ids is broadcast and the texts stay in place.
+    ids = stored(members.select("doc_id").distinct(), "candidates")
+    sets = map_texts(docs.join(ids, "doc_id", "left_semi"), [("set", pa.list_(pa.int64()))],
+                     lambda texts: [(shingles(t.lower().split()).view(np.int64),) for t in texts])
+    sets = stored(sets.join(sketches.select("doc_id", "bits"), "doc_id"), "shingle-sets")
+
+    # Each document with one hub, the smallest it meets: enough for most members of large groups.
+    first = stored(members.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b"))
+                   .agg(F.min("hub").alias("a")).select("a", "b"), "pairs")
+    links = stored(_confirmed(first, sets, similarity), "links")
+
+    def placed(links):
+        """Members of buckets with several groups, with their group and their hub's."""
+        groups = components(links)
+        group = F.coalesce("component", "doc_id")
+        rows = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", "hub", group.alias("group"))
+        mixed = (rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                          F.min_by("group", "doc_id").alias("hub_group"))
+                 .where("low < high").select("band", "hub_group"))
+        return groups, stored(rows.join(mixed, "band"), "placed")
+
+    # Then with every other hub that is not in its group yet.
+    groups, rows = placed(links)
+    more = (rows.where("group <> hub_group").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+            .distinct().join(first, ["a", "b"], "left_anti"))
+    links = stored(links.unionByName(_confirmed(more, sets, similarity)), "links")
+
+    # Last, members outside the largest group of their bucket with all members of other groups.
+    groups, rows = placed(links)
+    main = (rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
+            .groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("main")))
+    rest = rows.where("doc_id <> hub").join(main, "band")
+    outside = rest.where("group <> main").select(
+        "band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
+    others = rest.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"))
+    last = stored(outside.join(others, "band").where("group_a <> group_b")
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    if last.isEmpty():
+        return groups
+    return components(links.unionByName(_confirmed(last, sets, similarity)))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -109,49 +152,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     words have no shingles and are linked with nothing. Expects unique ids; other columns are not
     read.
 
-    Equal texts are merged first, so copies cost one row each. Distinct texts meet in band buckets.
-    There each is compared with the bucket's smallest document; the low bits of the minima
-    estimate the similarity, and full sets confirm it. Only where a bucket then still holds
-    several groups are the members outside its largest group compared with the other members,
-    so large groups of near copies never form all their pairs and no link is lost.
+    Equal texts are merged first, so copies cost one row each. Distinct texts meet in band buckets
+    and are compared with the smallest document of each bucket: the low bits of the minima
+    estimate the similarity, and full sets confirm it. Where a bucket then still holds several
+    groups, the members outside its largest group are compared with the members of other groups.
+    Large groups of near copies so never form all their pairs, and no link between groups is lost.
     """
     fields = [("text_key", pa.binary()), ("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64())),
               ("bits", pa.list_(pa.int64()))]
     sketches = stored(map_texts(docs, fields, lambda texts: [sketch(t) for t in texts]), "sketches")
     texts = stored(sketches.where("n_shingles > 0").groupBy("text_key")
                    .agg(F.min("doc_id").alias("first_id")), "texts")
-    distinct = sketches.join(texts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    signatures = distinct.select("doc_id", "bits")
-    buckets = distinct.select(F.explode("bands").alias("band"), "doc_id")
-    hubs = (buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1"))
-    members = stored(buckets.join(hubs, "band"), "buckets")
-
-    to_hub = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(_confirmed(stored(_estimated(to_hub.distinct(), signatures), "pairs"), docs,
-                              similarity), "links")
-    groups = components(links)
-
-    # Buckets of more than two documents that still belong to several groups.
-    placed = stored(members.where("n > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .select("band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("group")),
-                    "placed")
-    main = (placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
-            .groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
-                                 F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
-    mixed = placed.where("doc_id <> hub").join(main, "band").join(signatures, "doc_id")
-    outside = mixed.where("group <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("bits").alias("bits_a"))
-    others = mixed.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"),
-                          F.col("bits").alias("bits_b"))
-    rest = (outside.join(others, "band").where("group_a <> group_b")
-            .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = stored(rest, "pairs")
-    if not rest.isEmpty():
-        groups = components(groups.select("node", "component")
-                            .unionByName(_confirmed(rest, docs, similarity).toDF("node", "component")))
-
+    distinct = stored(sketches.join(texts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+                      .select("doc_id", "bands", "bits"), "distinct-texts")
+    groups = _linked(distinct, docs, similarity)
     of_text = (texts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("text_key", F.coalesce("component", "first_id").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "text_key").join(of_text, "text_key", "left")
