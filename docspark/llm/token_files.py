@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,21 @@ DICTIONARY_BYTES = 110 << 10
 # SAMPLE_BYTES of ids; every document is encoded and compressed whole.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 64 << 10
-# Encoded text pieces remembered by each task.
-CACHE_PIECES = 400_000
+# Encoded text pieces remembered by each Python worker, about 200 bytes each.
+CACHE_PIECES = 1_000_000
 
 # Byte-level tokenizers start a new piece at a space before a visible character.
 _PIECE = re.compile(r" (?=\S)")
 
 
+def _byte_alphabet() -> dict[int, str]:
+    """The visible character that byte-level tokenizers write for each byte: itself where it is
+    visible in Latin-1, else the next free one from 256 up."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Encodes texts piece by piece, so that a piece met again costs one lookup."""
 
@@ -41,24 +51,53 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.cache: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.alphabet = _byte_alphabet()
+        self.cache: dict[str, bytes] = {}  # ids of each piece, keyed without its leading space
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Adds pieces to the cache. Letters alone form one token sequence, which the model can
+        encode without the splitting rules."""
+        for piece in pieces:
+            if piece.isalpha():
+                word = (" " + piece).encode().decode("latin-1").translate(self.alphabet)
+                self.cache[piece] = _packed([t.id for t in self.model.tokenize(word)])
+        other = [p for p in pieces if not p.isalpha()]
+        for start in range(0, len(other), 10_000):
+            part = other[start:start + 10_000]
+            self.cache.update(zip(part, self._whole([" " + p for p in part])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids per text, with the end id."""
-        pieces = []
-        for text in texts:
-            first, *rest = _PIECE.split(text)
-            pieces.append([first, *(" " + p for p in rest)])
         if len(self.cache) > CACHE_PIECES:
             self.cache.clear()
-        new = list({p for ps in pieces for p in ps if p not in self.cache})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.cache[piece] = np.array(encoded.ids, "<u4").tobytes()
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join([self.cache[p] for p in ps]) + end for ps in pieces]
+        pieces, new = [], set()
+        for text in texts:
+            parts = text.split(" ")
+            unknown = set(parts[1:]).difference(self.cache)
+            if any(not p or p[0].isspace() for p in unknown):  # white space after a space
+                parts = _PIECE.split(text)
+                unknown = set(parts[1:]).difference(self.cache)
+            pieces.append(parts)
+            new |= unknown
+        self._learn(list(new))
+        end = _packed([END_ID])
+        return [first + b"".join(map(self.cache.__getitem__, parts[1:])) + end
+                for first, parts in zip(self._whole([p[0] for p in pieces]), pieces)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """The Python worker's encoder, kept from task to task."""
+    return Encoder(tokenizer_file)
 
 
 def _compression(dictionary: bytes) -> dict:
@@ -72,7 +111,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     sample = docs.join(F.broadcast(chosen), "doc_id")  # at most SAMPLE_DOCUMENTS ids
 
     def starts_of_ids():
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         return lambda texts: [(ids[:SAMPLE_BYTES],) for ids in encoder.encode(texts)]
 
     encoded = map_texts(sample, [("ids", pa.binary())], setup=starts_of_ids, as_bytes=False)
@@ -113,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
 
     def encode(batches):
         part = TaskContext.get().partitionId()
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         compressor = zstandard.ZstdCompressor(level=3, **_compression(shared.value))
         first, tokens, ids, counts, offsets, payload = 0, 0, [], [], [0], []
 
