@@ -17,9 +17,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
 # A pair at the similarity limit shares no band with probability (1 - 0.75 ** 4) ** 32 = 5e-6.
 BANDS, ROWS = 32, 4
-BITS = 2  # kept of each minimum
-# Estimates of pairs at the limit stay above this with five standard deviations to spare.
-ESTIMATE_FLOOR = 0.52
+BITS = 4  # kept of each minimum
+# Estimates of pairs at the limit fall below this with probability 1e-5.
+ESTIMATE_FLOOR = 0.58
 
 _RNG = np.random.default_rng(20)
 _MULTIPLIERS = (_RNG.integers(0, 2 ** 32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
@@ -96,18 +96,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """``node, component`` of all documents in ``sketches`` that are linked to another."""
     buckets = sketches.select(F.explode("bands").alias("band"), "doc_id")
-    hubs = (buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1"))
-    members = stored(buckets.join(hubs, "band"), "buckets")
+    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes, "band"), "shared-buckets")
+    # The hub of a bucket is its document with the most company over all buckets: in a family of
+    # copies the one closest to the original, to which most others are similar.
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    ranked = shared.join(company, "doc_id").select("band", "doc_id", F.struct(
+        "company", (-F.col("doc_id")).alias("order")).alias("rank"))
+    members = stored(ranked.join(ranked.groupBy("band").agg(F.max("rank").alias("hub")), "band")
+                     .select("band", "doc_id", (-F.col("hub.order")).alias("hub"),
+                             F.col("hub.company").alias("company")), "buckets")
     # Written first, so that a small list of ids is broadcast and the texts stay in place.
     ids = stored(members.select("doc_id").distinct(), "candidates")
     sets = map_texts(docs.join(ids, "doc_id", "left_semi"), [("set", pa.list_(pa.int64()))],
                      lambda texts: [(shingles(t.lower().split()).view(np.int64),) for t in texts])
     sets = stored(sets.join(sketches.select("doc_id", "bits"), "doc_id"), "shingle-sets")
 
-    # Each document with one hub, the smallest it meets: enough for most members of large groups.
+    # Each document with the first of its hubs: enough for most members of large groups.
     first = stored(members.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b"))
-                   .agg(F.min("hub").alias("a")).select("a", "b"), "pairs")
+                   .agg(F.max_by("hub", F.struct("company", -F.col("hub"))).alias("a"))
+                   .select("a", "b"), "pairs")
     links = stored(_confirmed(first, sets, similarity), "links")
 
     def placed(links):
@@ -117,7 +125,7 @@ def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
         rows = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "band", "doc_id", "hub", group.alias("group"))
         mixed = (rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                          F.min_by("group", "doc_id").alias("hub_group"))
+                                          F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("group"))).alias("hub_group"))
                  .where("low < high").select("band", "hub_group"))
         return groups, stored(rows.join(mixed, "band"), "placed")
 
@@ -131,11 +139,13 @@ def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     groups, rows = placed(links)
     main = (rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
             .groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("main")))
-    rest = rows.where("doc_id <> hub").join(main, "band")
+    rest = rows.where("doc_id <> hub").join(main, "band").join(sketches.select("doc_id", "bits"), "doc_id")
     outside = rest.where("group <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
-    others = rest.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"))
+        "band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("bits").alias("bits_a"))
+    others = rest.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"),
+                         F.col("bits").alias("bits_b"))
     last = stored(outside.join(others, "band").where("group_a <> group_b")
+                  .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR)
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     if last.isEmpty():
         return groups
@@ -153,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     read.
 
     Equal texts are merged first, so copies cost one row each. Distinct texts meet in band buckets
-    and are compared with the smallest document of each bucket: the low bits of the minima
+    and are compared with the most central document of each bucket: the low bits of the minima
     estimate the similarity, and full sets confirm it. Where a bucket then still holds several
     groups, the members outside its largest group are compared with the members of other groups.
     Large groups of near copies so never form all their pairs, and no link between groups is lost.
