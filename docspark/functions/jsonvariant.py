@@ -18,12 +18,14 @@ def parse_json_strict(text: Column | str) -> Column:
     """VARIANT of one complete JSON value, else null.
 
     ``try_parse_json`` already rejects malformed text and duplicate keys but ignores text after
-    a complete value. Wrapping the text in brackets turns trailing text into a parse error or a
-    second array element, so exactly one element means exactly one value.
+    a complete value. So the text is parsed as the first of two array elements, the second being
+    its own digest, which the text cannot contain: only if the digest comes right after one value
+    was the whole text that value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-                  F.try_variant_get(wrapped, "$[0]", "variant"))
+    digest = F.sha2(_col(text).cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest,
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_valid(text: Column | str) -> Column:

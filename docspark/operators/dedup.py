@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docspark.functions.hashing import content_hash
+from docspark.functions.hashing import file_hash
 
 
 def with_content_hash(files: DataFrame) -> DataFrame:
-    return files.withColumn("content_hash", content_hash("content"))
+    return files.withColumn("content_hash", file_hash())
 
 
 def dedup_by_content(files: DataFrame, keep_content: bool = True) -> DataFrame:
@@ -36,9 +36,3 @@ def dedup_by_content(files: DataFrame, keep_content: bool = True) -> DataFrame:
     if keep_content:
         cols.append("content")
     return out.select(*cols)
-
-
-def distinct_contents(files: DataFrame) -> DataFrame:
-    """``content_hash`` and ``content`` once per distinct byte string."""
-    hashed = files if "content_hash" in files.columns else with_content_hash(files)
-    return hashed.groupBy("content_hash").agg(F.any_value("content").alias("content"))

@@ -102,39 +102,38 @@ def detect_with_model(df: DataFrame, model_factory: Callable[[], object],
     ``model_factory()`` runs once per Python worker task (iterator pandas UDF) and returns an
     object with ``predict(list[bytes])``. A batch the model rejects is retried row by row, and a
     row that still fails gets null type and its error, so one bad file never fails the job.
-    Arrow batches are capped at ``batch_rows`` rows because whole files travel in them.
+    The model sees at most ``batch_rows`` files at a time.
     """
     schema = "mime_type string, extension string, detect_error string"
 
+    def answers(model, items: list) -> list[tuple]:
+        try:
+            found, errors = list(model.predict(items)), [None] * len(items)
+        except Exception:
+            found, errors = [], []
+            for item in items:
+                try:
+                    found.append(model.predict([item])[0])
+                    errors.append(None)
+                except Exception as exc:  # per-row isolation
+                    found.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+        rows = []
+        for answer, error in zip(found, errors):
+            mime, ext = (None, None) if answer is None else answer[:2]
+            if isinstance(ext, (list, tuple)):
+                ext = ext[0] if ext else None
+            rows.append((mime, ext, error))
+        return rows
+
     @F.pandas_udf(schema)
     def _detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for contents in batches:
-            items = list(contents)
-            try:
-                preds = list(model.predict(items))
-                errors = [None] * len(items)
-            except Exception:
-                preds, errors = [], []
-                for item in items:
-                    try:
-                        preds.append(model.predict([item])[0])
-                        errors.append(None)
-                    except Exception as exc:  # per-row isolation
-                        preds.append((None, None))
-                        errors.append(f"{type(exc).__name__}: {exc}")
-            clean = []
-            for p in preds:
-                mime, ext = (p[0], p[1]) if p is not None else (None, None)
-                if isinstance(ext, (list, tuple)):
-                    ext = ext[0] if ext else None
-                clean.append((mime, ext))
-            yield pd.DataFrame({"mime_type": [m for m, _ in clean],
-                                "extension": [e for _, e in clean],
-                                "detect_error": errors})
-
-    # The batch cap is read when the query runs, so it stays set on the session.
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+            rows = [row for start in range(0, len(contents), batch_rows)
+                    for row in answers(model, list(contents.iloc[start:start + batch_rows]))]
+            yield pd.DataFrame(rows, columns=["mime_type", "extension", "detect_error"])
+
     out = df.withColumn("_d", _detect(F.col(content_col)))
     return (out.withColumn("mime_type", F.col("_d.mime_type"))
             .withColumn("extension", F.col("_d.extension"))

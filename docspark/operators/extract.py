@@ -9,10 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import StorageLevel
 
 from docspark.functions.jsonvariant import is_json_object_text, parse_json_strict
 from docspark.functions.timestamps import utc_day
+from docspark.session import stored
 
 RESPONSE_STRUCT = "struct<result: string, error: string>"
 
@@ -56,47 +56,24 @@ def _children(nodes: DataFrame) -> DataFrame:
     return exploded.select("rid", "n", path.alias("path"), F.col("e.value").alias("value"))
 
 
-def _nesting_depth(type_string: str) -> int:
-    """Deepest nesting of OBJECT/ARRAY brackets in a variant type string."""
-    depth = best = 0
-    for ch in type_string:
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best
-
-
-def response_field_paths(responses: DataFrame, max_depth: int = 256) -> DataFrame:
+def response_field_paths(responses: DataFrame) -> DataFrame:
     """Every field path of every usable response with ``occurrences`` (rows containing it) and
     a Spark ``type`` able to hold its values.
 
-    Rows with equal text are counted once with their multiplicity. One aggregation finds how
-    deep the responses nest (the merged variant type); each level of nesting is then one
-    distributed explode of the level above, persisted so the levels share their parents, and
-    all levels are counted in a single job.
+    Rows with equal text are counted once with their multiplicity. Each level of nesting is one
+    distributed explode of the objects and arrays of the level above, stored in the shared folder,
+    until none is left; all levels are then counted in a single job.
     """
     results = responses.select(F.col("info.result").cast("string").alias("result")) \
         .where(is_json_object_text("result"))
     texts = results.groupBy("result").agg(F.count(F.lit(1)).alias("n"))
     root = texts.select(F.sha2("result", 256).alias("rid"), "n", F.lit(None).cast("string")
-                        .alias("path"), parse_json_strict("result").alias("value")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    merged = root.agg(F.schema_of_variant_agg("value").alias("t")).first()["t"]
-    depth = _nesting_depth(merged or "")
-    if depth > max_depth:
-        raise ValueError(f"responses nest deeper than {max_depth} levels")
-    levels, level = [], root
-    for _ in range(depth):
-        level = _children(level).persist(StorageLevel.MEMORY_AND_DISK)
-        levels.append(level)
-    if not levels:
-        return texts.sparkSession.createDataFrame([], "field_path string, occurrences bigint, "
-                                                      "type string")
-    nodes = levels[0]
-    for lv in levels[1:]:
-        nodes = nodes.unionByName(lv)
+                        .alias("path"), parse_json_strict("result").alias("value"))
+    nodes, parents = None, root
+    while nodes is None or not parents.isEmpty():
+        level = stored(_children(parents), "response-fields")
+        nodes = level if nodes is None else nodes.unionByName(level)
+        parents = level.where(F.schema_of_variant("value").rlike("^(OBJECT|ARRAY)<"))
     occurrences = (nodes.groupBy("path", "rid").agg(F.max("n").alias("n"))
                    .groupBy("path").agg(F.sum("n").alias("occurrences")))
     types = nodes.groupBy("path").agg(F.schema_of_variant_agg("value").alias("_t"))
@@ -172,7 +149,7 @@ def _nest(flat: dict) -> Column:
 
 # A line-item row of the invoice table (line number, part, description, ordered, shipped, unit
 # price, amount), optionally followed by a line of comma-separated serial numbers.
-LINE_ITEM_PATTERN = (r"(?m)^[ \t]*(\d{3,})[ \t]+(\S+)[ \t]+(.+?)[ \t]+(-?\d+)[ \t]+(-?\d+)[ \t]+"
+LINE_ITEM_PATTERN = (r"(?m)^[ \t]*(\d+)[ \t]+(\S+)[ \t]+(.+?)[ \t]+(-?\d+)[ \t]+(-?\d+)[ \t]+"
                      r"(-?[\d,]+\.\d{2})[ \t]+(-?[\d,]+\.\d{2})[ \t]*"
                      r"(?:\n[ \t]*S/N:[ \t]*([^\n]*))?")
 # Address blocks: the lines between a party's name and the next section.

@@ -3,14 +3,13 @@ routing by type, and the joins that align payloads and lineage by content hash."
 
 from __future__ import annotations
 
+import importlib.util
 from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docspark.functions.jsonvariant import (document_elements, elements_to_text,
-                                            parse_json_strict)
 from docspark.functions.text import (concat_pages, document_envelope, lossy_utf8_decode,
                                      normalize_lines)
 
@@ -44,22 +43,39 @@ def formfeed_pdf_pages(content: Column | str) -> Column:
     """Page decoder for simple PDFs whose body is text with pages split by form feeds.
 
     The header line and the binary-marker comment line are skipped; a body that is not valid
-    UTF-8 or carries a broken-structure marker gives an error instead of pages. Real PDFs need
-    a supplied decoder (``decode_pages_with``).
+    UTF-8 gives an error instead of pages. So does an ordinary PDF, whose body consists of
+    numbered objects: its text needs a real decoder (``decode_pages_with``).
     """
     c = F.col(content) if isinstance(content, str) else content
     chars = F.decode(c, "ISO-8859-1")
     header = F.regexp_extract(chars, r"^%PDF-[^\n]*\n(%[^\n]*\n)?", 0)
-    body = F.substring(c, F.length(header) + 1, 1 << 30)
+    body = F.substring(c, F.length(header) + 1, F.length(c))
     body_text = F.decode(body, "UTF-8")
-    bad = (~F.startswith(c, F.lit(bytearray(b"%PDF-"))) | F.contains(c, F.lit(bytearray(b"%%BROKEN")))
+    objects = has_pdf_objects(c)
+    bad = (~F.startswith(c, F.lit(bytearray(b"%PDF-"))) | objects
            | ~F.is_valid_utf8(body.cast("string")))
     pages = F.when(~bad, F.split(F.when(~bad, body_text), "\f", -1))
     error = F.when(c.isNull() | (F.length(c) == 0), F.lit("cannot read an empty file")) \
-        .when(bad, F.lit("unreadable PDF structure"))
+        .when(objects, F.lit("needs a PDF decoder")).when(bad, F.lit("unreadable PDF structure"))
     return F.struct(pages.alias("pages"), error.alias("error"))
 
 
+def has_pdf_objects(content: Column) -> Column:
+    """True for PDFs with numbered objects, as every ordinary PDF has."""
+    return F.regexp_like(F.decode(content, "ISO-8859-1"), F.lit(r"(?m)^\s*\d+ \d+ obj\b"))
+
+
+def default_pdf_pages(content: Column) -> Column:
+    """``struct<pages, error>`` of a PDF: by ``pypdf`` for ordinary PDFs where it is installed, else
+    by ``formfeed_pdf_pages``."""
+    simple = formfeed_pdf_pages(content)
+    if importlib.util.find_spec("pypdf") is None:
+        return simple
+    ordinary = has_pdf_objects(content)
+    decoded = page_decoder_udf(pypdf_decoder_factory)(F.when(ordinary, content))
+    return F.when(ordinary, decoded).otherwise(simple)
+
+
 def decode_pages_with(df: DataFrame, decoder_factory: Callable[[], Callable[[bytes], list]],
                       content_col: str = "content") -> DataFrame:
     """Run a supplied page decoder (``bytes -> list[str]``), created once per task, adding
@@ -152,8 +168,8 @@ def text_elements(text: Column | str) -> Column:
 def svg_text(content: Column | str) -> Column:
     """Text of an SVG's ``<text>`` elements, one per line, with XML entities unescaped."""
     c = F.col(content) if isinstance(content, str) else content
-    items = F.regexp_extract_all(lossy_utf8_decode(c), F.lit(r"<text[^>]*>(.*?)</text>"), 1)
-    unescaped = F.transform(items, _xml_unescape)
+    items = F.regexp_extract_all(lossy_utf8_decode(c), F.lit(r"(?s)<text(?:\s[^>]*)?>(.*?)</text>"), 1)
+    unescaped = F.transform(items, lambda t: _xml_unescape(F.regexp_replace(t, r"<[^>]*>", "")))
     return F.array_join(unescaped, "\n")
 
 
@@ -181,14 +197,13 @@ def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "m
     Adds ``parsed`` (JSON text) and ``error``. Routing is per row, and each route sees only its
     own rows' bytes: the others reach it as null, so a supplied decoder or parser (each run as
     an Arrow-batched UDF created once per task) never receives bytes it would not use. Without
-    them the defaults run as Spark expressions: the form-feed page decoder and the block parser
-    for text and SVG.
+    them the defaults apply: ``default_pdf_pages``, and the block parser for text and SVG.
     """
     content, m = F.col(content_col), F.col(mime_col)
     is_pdf = F.coalesce(m.startswith("application/pdf"), F.lit(False))
     empty = content.isNull() | (F.length(content) == 0)
     pdf_bytes = F.when(is_pdf & ~empty, content)
-    pdf = (formfeed_pdf_pages(pdf_bytes) if page_decoder_factory is None
+    pdf = (default_pdf_pages(pdf_bytes) if page_decoder_factory is None
            else page_decoder_udf(page_decoder_factory)(pdf_bytes))
     pdf_text, pdf_err = page_text(pdf["pages"], pdf["error"])
     other_bytes = F.when(~is_pdf & ~empty, content)
@@ -202,18 +217,12 @@ def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "m
     parsed = (F.when(empty, F.lit(None).cast("string"))
               .when(is_pdf, F.when(pdf_err.isNull(), document_envelope(pdf_text)))
               .otherwise(rich))
-    error = (F.when(empty, F.lit("empty content"))
+    error = (F.when(content.isNull(), F.lit("content not read")).when(empty, F.lit("empty content"))
              .when(is_pdf, pdf_err)
              .otherwise(rich_err))
     return df.withColumn("parsed", parsed).withColumn("error", error)
 
 
-def parsed_text(parsed: Column | str) -> Column:
-    """Newline-joined element text of a parsed document; null when the JSON is invalid or
-    ``document.elements`` is missing or not an array."""
-    return elements_to_text(document_elements(parse_json_strict(parsed)))
-
-
 def join_original_converted(ingest: DataFrame, converted: DataFrame) -> DataFrame:
     """Pair each document's original bytes with its conversion result (inner, on hash; rows
     whose converted content is null still match)."""

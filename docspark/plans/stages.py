@@ -18,7 +18,7 @@ from docspark.functions.mime import ConverterRegistry, SuffixRegistry
 from docspark.functions.structs import provenance_projection
 from docspark.functions.timestamps import processing_timestamp
 from docspark.operators.convert import convert_by_mime
-from docspark.operators.dedup import dedup_by_content
+from docspark.operators.dedup import dedup_by_content, with_content_hash
 from docspark.operators.detect import signature_type, with_type_fallback
 from docspark.operators.extract import extract_key_information
 from docspark.operators.parse import route_parser
@@ -175,7 +175,7 @@ def parse_failures_by_type(ingest: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("documents"),
                  F.sum(F.when(F.col("error").isNotNull(), F.col("n")).otherwise(0))
                  .alias("failures"),
-                 F.max_by("error", F.when(F.col("error").isNotNull(), F.col("n")))
+                 F.max_by("error", F.when(F.col("error").isNotNull(), F.struct("n", "error")))
                  .alias("top_error")))
 
 
@@ -211,8 +211,7 @@ def stage_info_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-extract every distinct (document, text) of the response table with the rule-based
     extractor and report how its fields compare with the stored responses."""
     resp = load(spark, tables_dir, "extraction_responses")
-    texts = resp.where(F.col("text").isNotNull()).select(
-        "content_hash", "modificationTime", "length", "path", "text")
+    texts = resp.select("content_hash", "modificationTime", "length", "path", "text")
     # Extract where each row is read; only the text's hash and the small response are
     # shuffled to keep one row per (document, text).
     out = stage_info_extract(texts).select(
@@ -235,14 +234,21 @@ def stage_info_parse(info: DataFrame, ddl: str = INVOICE_DDL, keep_errors: bool
     return response_to_columns(info, ddl, keep_errors=keep_errors)
 
 
-def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry, clock=None) -> DataFrame:
-    """Files to deduplicated text with lineage in one query: ingest, parse and flatten in the
-    same tasks after one deduplicating shuffle, with no stage tables and no joins."""
-    ingest = stage_file_ingest(files, suffixes, clock)
-    parsed = route_parser(ingest)
-    return parsed.select("content_hash", "modificationTime", "length", "path",
-                         elements_to_text(document_elements(parse_json_strict("parsed")))
-                         .alias("text"), "mime_type", "error")
+def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry) -> DataFrame:
+    """Files to deduplicated text with lineage in one query, with no stage tables and no joins.
+
+    Each file is typed, parsed and flattened where it is read; the deduplicating shuffle carries
+    hash, lineage and text, never file bytes.
+    """
+    parsed = route_parser(with_type_fallback(with_content_hash(files), suffixes)).select(
+        "content_hash", F.struct("path", "modificationTime", "length", "mime_type").alias("file"),
+        elements_to_text(document_elements(parse_json_strict("parsed"))).alias("text"), "error")
+    # Copies have equal text and errors; a type taken from the name follows the smallest path.
+    return (parsed.groupBy("content_hash")
+            .agg(F.min("file").alias("file"), F.min_by("text", "file").alias("text"),
+                 F.min_by("error", "file").alias("error"))
+            .select("content_hash", "file.modificationTime", "file.length", "file.path", "text",
+                    "file.mime_type", "error"))
 
 
 def files_to_text_fused_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,14 +28,23 @@ def binary_file_scan(spark: SparkSession, root: str, sub_path: str = "",
     content``. The schema is declared, so listing never samples files; Spark's file source
     skips names starting with '.' or '_' (see ``skipped_file_report``).
 
-    Files longer than ``max_length`` would fail the whole scan when their bytes are read; the
-    length filter is pushed into the file listing, so they are left out before any content is
-    read (``oversize_files`` lists them).
+    Reading a file longer than ``max_length`` would fail the whole scan. Such a file keeps its
+    row, with null ``content``; ``oversize_files`` lists them.
     """
     df = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
           .option("recursiveFileLookup", "true")
           .load(scoped_root(root, sub_path)))
-    return df if max_length is None else df.where(F.col("length") <= max_length)
+    return _without_long_contents(df, max_length)
+
+
+def _without_long_contents(files: DataFrame, max_length: int | None) -> DataFrame:
+    """Files longer than ``max_length`` with null ``content``. Each branch pushes its length filter
+    into the listing, and the second never reads bytes."""
+    if max_length is None:
+        return files
+    unread = files.where(F.col("length") > max_length).select(
+        "path", "modificationTime", "length", F.lit(None).cast("binary").alias("content"))
+    return files.where(F.col("length") <= max_length).unionByName(unread)
 
 
 def oversize_files(spark: SparkSession, root: str, sub_path: str = "",
@@ -57,8 +66,7 @@ def binary_file_stream(spark: SparkSession, root: str, sub_path: str = "",
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(scoped_root(root, sub_path))
-    return df if max_length is None else df.where(F.col("length") <= max_length)
+    return _without_long_contents(reader.load(scoped_root(root, sub_path)), max_length)
 
 
 def relative_path(path_col: str, root: str) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docspark.functions.hashing import content_hash
+from docspark.functions.hashing import file_hash
 from docspark.functions.mime import SuffixRegistry
 from docspark.functions.timestamps import processing_timestamp
 from docspark.operators.detect import with_type_fallback
@@ -22,7 +22,7 @@ def file_ingest_stream(spark: SparkSession, root: str, suffixes: SuffixRegistry,
     file bytes. Type detection runs after deduplication, once per new content.
     """
     files = binary_file_stream(spark, root, sub_path, max_files_per_trigger)
-    deduped = files.withColumn("content_hash", content_hash("content")) \
+    deduped = files.withColumn("content_hash", file_hash()) \
         .dropDuplicates(["content_hash"])
     typed = with_type_fallback(deduped, suffixes)
     return typed.withColumn("event_timestamp", processing_timestamp()).select(*INGEST_COLUMNS)

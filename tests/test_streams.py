@@ -48,14 +48,18 @@ def test_ingest_stream_dedups_across_restart(spark):
     assert types[hashlib.sha256(b"gamma").hexdigest()] == "text/plain"
 
 
-def test_scan_leaves_out_oversize_files(spark):
+def test_files_too_long_to_read_keep_their_rows(spark):
+    from docspark.operators.dedup import dedup_by_content
     from docspark.sources.files import binary_file_scan, oversize_files
     root = tempfile.mkdtemp(prefix="scan-")
     _write(root, "a/small.txt", b"x" * 10, 1_700_000_000)
-    _write(root, "a/big.txt", b"y" * 100, 1_700_000_000)
-    kept = [r.length for r in binary_file_scan(spark, root, max_length=50).collect()]
-    big = [r.length for r in oversize_files(spark, root, max_length=50).collect()]
-    assert kept == [10] and big == [100]
+    for name in ("big", "other"):
+        _write(root, f"a/{name}.txt", b"y" * 100, 1_700_000_000)
+    files = binary_file_scan(spark, root, max_length=50)
+    assert sorted((r.length, r.content is None) for r in files.collect()) == [
+        (10, False), (100, True), (100, True)]
+    assert oversize_files(spark, root, max_length=50).count() == 2
+    assert dedup_by_content(files).count() == 3
     plan = binary_file_scan(spark, root, max_length=50)._jdf.queryExecution().executedPlan().toString()
     assert "length" in plan and "PushedFilters" in plan
 
