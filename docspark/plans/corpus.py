@@ -8,13 +8,13 @@ costs no more network traffic than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docspark.functions.hashing import content_hash
 from docspark.functions.mime import SuffixRegistry
 from docspark.functions.paths import is_hidden_name, landing_folder, path_extension
-from docspark.functions.timestamps import utc_timestamp
+from docspark.functions.timestamps import utc_day, utc_timestamp
 from docspark.functions.text import (bad_utf8_sequences, is_valid_utf8, lossy_utf8_decode,
                                      normalize_lines)
 from docspark.operators.dedup import dedup_by_content
@@ -256,6 +256,41 @@ def detect_file_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select("content_hash", "mime_type", "extension", "detect_error")
 
 
+def late_arrival_report(arrivals: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+    """Files over a day older than the one that arrived before them in their sender folder.
+
+    ``look_back_s`` is how far a file lies behind the newest earlier file of its folder, and
+    ``folder_look_back_s`` the largest such distance in the folder. Files are compared within each
+    folder and day of arrival; one summary row per folder and day carries the last and newest file
+    time on to later days, so a busy folder is split by day.
+    """
+    by_day, time = ["folder", "day"], F.col("modificationTime")
+    order = F.struct("arrived_at", "arrival_id")
+    files = arrivals.select("arrival_id", "arrived_at", "path", "modificationTime",
+                            landing_folder("path", root).alias("folder"), utc_day("arrived_at").alias("day"))
+    days = files.groupBy(*by_day).agg(F.max(time).alias("newest"), F.max_by(time, order).alias("last"))
+    earlier = Window.partitionBy("folder").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(F.col("folder").alias("_folder"), F.col("day").alias("_day"),
+                          F.max("newest").over(earlier).alias("newest_before"),
+                          F.last("last").over(earlier).alias("last_before"))
+    in_day = Window.partitionBy(*by_day).orderBy("arrived_at", "arrival_id")
+    newest = F.greatest("newest_before", F.max(time).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    behind = F.unix_micros(newest) - F.unix_micros(time)
+    placed = (files.join(carried, F.col("folder").eqNullSafe(F.col("_folder")) & (F.col("day") == F.col("_day")))
+              .withColumn("previous_time", F.coalesce(F.lag(time).over(in_day), "last_before"))
+              .withColumn("behind", behind))
+    widest = placed.groupBy(F.col("folder").alias("_f")).agg(F.max("behind").alias("widest"))
+    late = F.unix_micros("previous_time") - F.unix_micros(time) > 86_400_000_000
+    return (placed.where(late).join(widest, F.col("folder").eqNullSafe(F.col("_f")))
+            .select("arrival_id", "folder", "path", "modificationTime", "previous_time",
+                    F.expr("behind div 1000000").alias("look_back_s"),
+                    F.expr("widest div 1000000").alias("folder_look_back_s")))
+
+
+def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_arrival_report(load(spark, tables_dir, "file_arrivals"))
+
+
 # Check SQL (DuckDB, tables registered as views under their names) for the exact reports.
 CONTENT_HASHES_SQL = """
 SELECT path, modificationTime, sha256(content) AS content_hash FROM landed_files
@@ -323,3 +358,17 @@ SELECT path, count(*)::BIGINT AS versions, min(t0) AS first_time, max(t1) AS las
        arg_max(h, t1) AS last_hash
 FROM v GROUP BY path HAVING count(*) >= 2
 """
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT *, CASE WHEN starts_with(path, 'file:/data/landing/invoices/')
+                           AND contains(substr(path, 29), '/')
+                     THEN split_part(substr(path, 29), '/', 1) END AS folder FROM file_arrivals),
+p AS (SELECT *, lag(modificationTime) OVER w AS previous_time,
+             epoch_us(max(modificationTime) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+             - epoch_us(modificationTime) AS behind
+      FROM f WINDOW w AS (PARTITION BY folder ORDER BY arrived_at, arrival_id)),
+q AS (SELECT *, max(behind) OVER (PARTITION BY folder) AS widest FROM p)
+SELECT arrival_id, folder, path, modificationTime, previous_time,
+       (behind // 1000000)::BIGINT AS look_back_s, (widest // 1000000)::BIGINT AS folder_look_back_s
+FROM q WHERE epoch_us(previous_time) - epoch_us(modificationTime) > 86400000000
+"""

@@ -16,6 +16,7 @@ CASES = [
     (corpus.out_of_range_file_times_job, corpus.OUT_OF_RANGE_FILE_TIMES_SQL),
     (corpus.skipped_file_report_job, corpus.SKIPPED_FILE_REPORT_SQL),
     (corpus.path_rewrite_conflicts_job, corpus.PATH_REWRITE_CONFLICTS_SQL),
+    (corpus.late_arrival_report_job, corpus.LATE_ARRIVALS_SQL),
     (stages.provenance_projection_job, stages.PROVENANCE_PROJECTION_SQL),
     (stages.processing_timestamp_job, stages.PROCESSING_TIMESTAMP_SQL),
     (stages.mime_prefix_match_job, stages.MIME_PREFIX_MATCH_SQL),
