@@ -20,6 +20,7 @@ BANDS, ROWS = 32, 4
 BITS = 4  # kept of each minimum
 # Estimates of pairs at the limit fall below this with probability 1e-5.
 ESTIMATE_FLOOR = 0.58
+MAP_BITS = 1024  # of the bitmap that marks a document's shingles
 
 _RNG = np.random.default_rng(20)
 _MULTIPLIERS = (_RNG.integers(0, 2 ** 32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
@@ -50,19 +51,21 @@ def _minima(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: bytes) -> tuple:
-    """Digest of the word sequence, number of shingles, band keys and packed low bits."""
+    """Digest of the word sequence, number of shingles, band keys, packed low bits and bitmap."""
     words = text.lower().split()
     found = shingles(words)
     if not len(found):
-        return None, 0, [], []
+        return None, 0, [], [], []
     minima = _minima(found)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in range(ROWS):
         keys = (keys ^ minima[row::ROWS]) * _MIX
         keys ^= keys >> np.uint64(31)
     planes = [np.packbits((minima >> np.uint32(b)) & np.uint32(1)) for b in range(BITS)]
+    marked = np.zeros(MAP_BITS, bool)
+    marked[found % np.uint64(MAP_BITS)] = True
     return (hashlib.blake2b(b" ".join(words), digest_size=16).digest(), len(found),
-            keys.view(np.int64), np.concatenate(planes).view(np.int64))
+            keys.view(np.int64), np.concatenate(planes).view(np.int64), np.packbits(marked).view(np.int64))
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -79,11 +82,29 @@ def _estimate(a: str, b: str) -> Column:
     return ((1 - differ / (BANDS * ROWS)) - chance) / (1 - chance)
 
 
+def _likely(similarity: int) -> Column:
+    """Whether documents a and b can be linked, by the columns of ``_side``.
+
+    The estimate must reach its floor. Each bit in which the bitmaps differ also stands for at
+    least one shingle that only one document has, and linked documents have few of those; this
+    bound is exact, and sharp for texts of up to a few hundred words.
+    """
+    differ = F.lit(0)
+    for w in range(MAP_BITS // 64):
+        differ = differ + F.bit_count(F.col("map_a")[w].bitwiseXOR(F.col("map_b")[w]))
+    return ((_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR)
+            & ((100 + similarity) * differ <= (100 - similarity) * (F.col("size_a") + F.col("size_b"))))
+
+
+def _side(name: str) -> list[Column]:
+    return [F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"),
+            F.col("map").alias(f"map_{name}"), F.col("n_shingles").alias(f"size_{name}")]
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The ``a, b`` pairs whose estimate allows it and whose full shingle sets are similar enough."""
-    likely = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a")
-              .join(sets.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b")
-              .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR).select("a", "b"))
+    """The ``a, b`` pairs whose sketches allow it and whose full shingle sets are similar enough."""
+    likely = (pairs.join(sets.select(*_side("a")), "a").join(sets.select(*_side("b")), "b")
+              .where(_likely(similarity)).select("a", "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (stored(likely, "pairs")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
@@ -110,7 +131,7 @@ def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     ids = stored(members.select("doc_id").distinct(), "candidates")
     sets = map_texts(docs.join(ids, "doc_id", "left_semi"), [("set", pa.list_(pa.int64()))],
                      lambda texts: [(shingles(t.lower().split()).view(np.int64),) for t in texts])
-    sets = stored(sets.join(sketches.select("doc_id", "bits"), "doc_id"), "shingle-sets")
+    sets = stored(sets.join(sketches.drop("bands"), "doc_id"), "shingle-sets")
 
     # Each document with the first of its hubs: enough for most members of large groups.
     first = stored(members.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b"))
@@ -139,13 +160,11 @@ def _linked(sketches: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     groups, rows = placed(links)
     main = (rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
             .groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("main")))
-    rest = rows.where("doc_id <> hub").join(main, "band").join(sketches.select("doc_id", "bits"), "doc_id")
-    outside = rest.where("group <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("bits").alias("bits_a"))
-    others = rest.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"),
-                         F.col("bits").alias("bits_b"))
+    rest = rows.where("doc_id <> hub").join(main, "band").join(sketches.drop("bands"), "doc_id")
+    outside = rest.where("group <> main").select("band", F.col("group").alias("group_a"), *_side("a"))
+    others = rest.select("band", F.col("group").alias("group_b"), *_side("b"))
     last = stored(outside.join(others, "band").where("group_a <> group_b")
-                  .where(_estimate("bits_a", "bits_b") >= ESTIMATE_FLOOR)
+                  .where(_likely(similarity))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     if last.isEmpty():
         return groups
@@ -164,17 +183,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
 
     Equal texts are merged first, so copies cost one row each. Distinct texts meet in band buckets
     and are compared with the most central document of each bucket: the low bits of the minima
-    estimate the similarity, and full sets confirm it. Where a bucket then still holds several
+    estimate the similarity, a bitmap of the shingles bounds it, and full sets confirm it. Where a bucket then still holds several
     groups, the members outside its largest group are compared with the members of other groups.
     Large groups of near copies so never form all their pairs, and no link between groups is lost.
     """
     fields = [("text_key", pa.binary()), ("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64())),
-              ("bits", pa.list_(pa.int64()))]
+              ("bits", pa.list_(pa.int64())), ("map", pa.list_(pa.int64()))]
     sketches = stored(map_texts(docs, fields, lambda texts: [sketch(t) for t in texts]), "sketches")
     texts = stored(sketches.where("n_shingles > 0").groupBy("text_key")
                    .agg(F.min("doc_id").alias("first_id")), "texts")
     distinct = stored(sketches.join(texts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                      .select("doc_id", "bands", "bits"), "distinct-texts")
+                      .drop("text_key"), "distinct-texts")
     groups = _linked(distinct, docs, similarity)
     of_text = (texts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("text_key", F.coalesce("component", "first_id").alias("component_id")))
