@@ -26,7 +26,7 @@ _CHUNK = 1 << 20
 
 def features(text: bytes) -> np.ndarray:
     """Square roots of the shares of hashed three-byte sequences, the share of words that repeat
-    the one before, the share of distinct words, and last the length in bytes."""
+    the one before, the share of distinct words, and last how much the length lets these say."""
     counts = np.zeros(BUCKETS)
     data = np.frombuffer(text, np.uint8)
     for start in range(0, len(data) - 2, _CHUNK):
@@ -36,7 +36,8 @@ def features(text: bytes) -> np.ndarray:
     words = text.lower().split()
     n = max(len(words), 1)
     return np.concatenate([np.sqrt(counts / max(len(data) - 2, 1)),
-                           [sum(map(eq, words, words[1:])) / n, len(set(words)) / n, len(data)]]
+                           [sum(map(eq, words, words[1:])) / n, len(set(words)) / n,
+                            len(data) / (len(data) + SHRINK_BYTES)]]
                           ).astype(np.float32)
 
 
@@ -56,8 +57,11 @@ class PositiveUnlabelledModel:
     def _standard(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
         """Features relative to the corpus, drawn towards its mean for short texts, whose shares
         say little."""
-        length = rows[:, -1:]
-        return (rows[:, :-1] - mean) / scale * (length / (length + SHRINK_BYTES))
+        result = rows[:, :-1].astype(np.float32)
+        result -= mean
+        result /= scale
+        result *= rows[:, -1:]
+        return result
 
     @classmethod
     def fit(cls, positive: np.ndarray, unlabelled: np.ndarray, prior: float
@@ -67,7 +71,8 @@ class PositiveUnlabelledModel:
         the step goes up that term instead of down."""
         # Plain floats keep the arithmetic in the features' single precision.
         prior = float(prior)
-        mean, scale = unlabelled[:, :-1].mean(0), unlabelled[:, :-1].std(0) + np.float32(1e-3)
+        mean = unlabelled[:, :-1].mean(0, dtype=np.float32)
+        scale = unlabelled[:, :-1].std(0, dtype=np.float32) + np.float32(1e-3)
         p, u = (cls._standard(rows, mean, scale) for rows in (positive, unlabelled))
         w = np.zeros(p.shape[1] + 1, np.float32)
         first, second = np.zeros_like(w), np.zeros_like(w)
@@ -114,10 +119,13 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Pos
               .unionByName(docs.where(~held_out()).select("doc_id").orderBy(*by_hash)
                            .limit(UNLABELLED).withColumn("good", F.lit(False))))
     sample = map_texts(docs.join(F.broadcast(chosen), "doc_id"), [("features", pa.binary())],
-                       lambda texts: [(features(t).tobytes(),) for t in texts], keep=("doc_id", "good"))
+                       lambda texts: [(features(t).astype(np.float16).tobytes(),) for t in texts], keep=("doc_id", "good"))
     rows = sample.orderBy("doc_id", "good").limit(POSITIVES + UNLABELLED).toArrow()
-    vectors = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, BUCKETS + 3)
+    vectors = np.empty((len(rows), BUCKETS + 3), np.float16)  # at most 25 MB
+    for i, value in enumerate(rows["features"]):
+        vectors[i] = np.frombuffer(value.as_buffer(), np.float16)
     good = np.array(rows["good"].to_pylist(), bool)
+    del rows
     if not good.any() or good.all():
         flat = np.zeros(BUCKETS + 2)
         return PositiveUnlabelledModel(flat, flat + 1, flat, float(np.log(prior / (1 - prior))))
