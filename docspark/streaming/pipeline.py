@@ -130,12 +130,15 @@ def _run_without_joins(spark, root, base, loc, suffixes, registry, converters, e
          .foreachBatch(_convert_parse_text(registry, converters, loc))
          .trigger(availableNow=True).start())
     run_to_completion(q)
+    # The first run may find no files, and then no batch has made the table.
+    spark.createDataFrame([], TEXT_EXTRACT_SCHEMA).write.mode("ignore").parquet(loc["text_extract"])
     # A replayed micro-batch appends its rows again; the next stages keep one row per document
     # with key-only deduplication state.
     texts = table_stream_read(spark, loc["text_extract"], TEXT_EXTRACT_SCHEMA) \
         .dropDuplicates(["content_hash"])
-    _append(stage_info_extract(texts, extractor), loc["info_extract"], ck("info_extract"))
-    info = table_stream_read(spark, loc["info_extract"], _schema_of(spark, loc["info_extract"]))
+    extracted = stage_info_extract(texts, extractor)
+    _append(extracted, loc["info_extract"], ck("info_extract"))
+    info = table_stream_read(spark, loc["info_extract"], extracted.schema)
     _append(stage_info_parse(info), loc["info_parse"], ck("info_parse"))
     return loc
 

@@ -4,9 +4,10 @@ import hashlib
 import os
 import tempfile
 
-from docspark.functions.mime import SuffixEntry, SuffixRegistry
+from docspark.functions.mime import ConverterRegistry, SuffixEntry, SuffixRegistry
 from docspark.sources.tables import run_to_completion, table_stream_sink
 from docspark.streaming.ingest import file_ingest_stream
+from docspark.streaming.pipeline import run_files_to_fields
 
 SUFFIXES = SuffixRegistry([SuffixEntry("txt", "text/plain", None, None),
                            SuffixEntry("pdf", "application/pdf", None, None)])
@@ -91,3 +92,14 @@ def test_text_stage_join_side_arriving_late(spark):
         .write.mode("append").parquet(parsed_dir)
     assert run() == [("h1", "x"), ("h2", None)]
     assert run() == [("h1", "x"), ("h2", None)]
+
+
+def test_all_stages_start_on_an_empty_folder(spark):
+    base = tempfile.mkdtemp(prefix="empty-start-")
+    root = os.path.join(base, "landing")
+    os.makedirs(root)
+    run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
+    _write(root, "a/1.txt", b"Invoice 17", 1_700_000_000)
+    tables = run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
+    for stage in ("text_extract", "info_parse"):
+        assert spark.read.parquet(tables[stage]).count() == 1
