@@ -213,7 +213,8 @@ def extract_with_client(df: DataFrame, client_factory: Callable[[], Callable[[li
 
     ``client_factory()`` runs once per task and returns ``call(list[(content_hash, text)]) ->
     list[str]``; the content hash travels with each request as an idempotency key, since a
-    retried task calls the model again. A batch that fails is retried row by row and a row that
+    retried task calls the model again. An exception returned in place of a response is that row's
+    error. A batch that fails is retried row by row and a row that
     still fails keeps its error, unless ``fail_on_error`` asks the job to stop.
     """
     info_type = T.StructType([T.StructField("result", T.StringType()),
@@ -229,7 +230,8 @@ def extract_with_client(df: DataFrame, client_factory: Callable[[], Callable[[li
                 reqs = list(zip(chunk["content_hash"], chunk[text_col]))
                 try:
                     results = list(call(reqs))
-                    errors = [None] * len(reqs)
+                    errors = [str(r) if isinstance(r, Exception) else None for r in results]
+                    results = [r if e is None else None for r, e in zip(results, errors)]
                 except Exception:
                     if fail_on_error:
                         raise
@@ -247,6 +249,24 @@ def extract_with_client(df: DataFrame, client_factory: Callable[[], Callable[[li
     return df.mapInPandas(run, out_schema)
 
 
+def client_responses(documents: DataFrame, client_factory: Callable[[], Callable[[list], list]],
+                     batch_rows: int = 32) -> DataFrame:
+    """``documents`` with ``info`` from a model client that is sent each distinct text once.
+
+    The answers are stored before they are joined back, so later steps never call the model again.
+    Documents without text get the error 'no text' and are not sent. See ``extract_with_client``
+    for the client.
+    """
+    keyed = documents.withColumn("_text_key", F.sha2("text", 256))
+    texts = (keyed.where("text is not null").groupBy("_text_key")
+             .agg(F.min("content_hash").alias("content_hash"), F.any_value("text").alias("text")))
+    answers = stored(extract_with_client(texts, client_factory, batch_rows=batch_rows)
+                     .select("_text_key", "info"), "model-responses")
+    no_text = F.struct(F.lit(None).cast("string").alias("result"), F.lit("no text").alias("error"))
+    return (keyed.join(answers, "_text_key", "left")
+            .withColumn("info", F.coalesce("info", no_text)).drop("_text_key"))
+
+
 def extract_key_information(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Append ``info`` from the rule-based extractor (JVM-side, no Python worker)."""
     return df.withColumn("info", rule_based_response(text_col))

@@ -23,7 +23,8 @@ from docspark.operators.detect import signature_type, with_type_fallback
 from docspark.operators.extract import extract_key_information
 from docspark.operators.parse import route_parser
 from docspark.operators.records import INVOICE_DDL, response_to_columns
-from docspark.tables import load
+from docspark.session import stored
+from docspark.tables import BINARY_FILE_SCHEMA, load, table_path
 
 INGEST_COLUMNS = ["path", "modificationTime", "length", "content", "event_timestamp",
                   "content_hash", "mime_type", "extension"]
@@ -42,8 +43,11 @@ def stage_file_ingest(files: DataFrame, suffixes: SuffixRegistry,
 
 
 def stage_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_file_ingest(load(spark, tables_dir, "landed_files"),
-                             SuffixRegistry.from_dataframe(load(spark, tables_dir, "suffix_types")))
+    """Reads the landed files, subfolders included, and writes the file_ingest table."""
+    files = (spark.read.schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+             .parquet(table_path(tables_dir, "landed_files")))
+    suffixes = SuffixRegistry.from_dataframe(load(spark, tables_dir, "suffix_types"))
+    return stored(stage_file_ingest(files, suffixes), "file_ingest")
 
 
 def provenance_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +93,6 @@ def stage_file_convert(ingest: DataFrame, registry: ConverterRegistry, converter
     return out.select(*cols, *(["error"] if keep_errors else []))
 
 
-def stage_file_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_file_convert(load(spark, tables_dir, "ingested_files"), _routes(spark, tables_dir))
-
-
 def convert_by_mime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion results with the per-row error of each failed converter."""
     out = stage_file_convert(load(spark, tables_dir, "ingested_files"),
@@ -223,10 +223,6 @@ def stage_info_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("content_hash", "path", "result", "error"))
 
 
-def extract_key_information_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_info_extract_job(spark, tables_dir)
-
-
 def stage_info_parse(info: DataFrame, ddl: str = INVOICE_DDL, keep_errors: bool = False
                      ) -> DataFrame:
     """Turn responses into typed columns (``content_hash``, ``path``, then the record's

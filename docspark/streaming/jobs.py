@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docspark.plans.stages import stage_text_extract
+from docspark.functions.mime import ConverterRegistry
+from docspark.plans.stages import stage_file_convert, stage_text_extract
 from docspark.session import scratch_path
-from docspark.sources.tables import run_to_completion
-from docspark.tables import FILE_INGEST_SCHEMA, PARSE_RESULTS_SCHEMA, stream_source_path
+from docspark.sources.tables import run_to_completion, table_stream_read, table_stream_sink
+from docspark.tables import FILE_INGEST_SCHEMA, PARSE_RESULTS_SCHEMA, load, stream_source_path
+
+
+def stage_file_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion stage run as a stream over the ingest table into the file_convert table."""
+    ingest = table_stream_read(spark, stream_source_path(tables_dir, "ingested_files"),
+                               FILE_INGEST_SCHEMA)
+    routes = ConverterRegistry.from_dataframe(load(spark, tables_dir, "converter_routes"))
+    base = scratch_path(spark, "file_convert")
+    table = "file_convert_" + base[-12:]
+    run_to_completion(table_stream_sink(stage_file_convert(ingest, routes), table,
+                                        f"{base}/table", f"{base}/checkpoint"))
+    return spark.table(table)
 
 
 def stage_text_extract_stream(spark: SparkSession, parsed: DataFrame, ingest: DataFrame,
