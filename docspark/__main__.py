@@ -3,7 +3,7 @@
     python -m docspark JOB TABLES_DIR [--out PATH] [--master local[*]] [--show N]
 
 ``JOB`` is a job name such as ``amount_due_by_buyer`` (any ``*_job`` function of
-``docspark.plans``); ``--list`` prints them.
+``docspark.plans`` or ``docspark.streaming.jobs``); ``--list`` prints them.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from docspark.plans import corpus, documents, invoices, responses, stages
+from docspark.plans import acceptance, corpus, documents, invoices, responses, stages
+from docspark.streaming import jobs as streams
 
-MODULES = (stages, corpus, documents, responses, invoices)
+MODULES = (stages, streams, corpus, documents, responses, acceptance, invoices)
 
 
 def jobs() -> dict:
