@@ -83,8 +83,8 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     Both are class-based bigram models: a word's class depends on the class before it, the word on
     its class. The background model counts all of ``docs``; the target model the documents in
     ``target_ids``; every word of the corpus is in their shared vocabulary. Both are smoothed
-    towards each other, so a word or pair without evidence adds nothing, and a document's own
-    occurrences of rare words are left out of the counts that score it.
+    towards each other, so a word or pair without evidence adds nothing, and a document's
+    own occurrences of its words are left out of the word counts that score it.
 
     Returns ``doc_id, n_words, loss_difference`` per input row; the lower, the closer to the target.
     Null texts and texts without words get 0. Null target ids are ignored, repeated ones count
@@ -112,28 +112,32 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     frequent = F.col("total") >= max(total.sum() * FREQUENT_SHARE, 1)
     common = words.where(frequent).orderBy("key").toArrow()
     common_keys = common["key"].to_numpy()
-    common_ratio = _log_ratio(common["target"].to_numpy(), common["total"].to_numpy(),
-                              class_share[common_keys % CLASSES])
-    model = spark.sparkContext.broadcast((pair_ratio, common_keys, common_ratio))
+    model = spark.sparkContext.broadcast((pair_ratio, common_keys, common["target"].to_numpy(),
+                                          common["total"].to_numpy(), class_share))
 
     def score():
         keys = WordKeys()
-        pair_ratio, known, ratio = model.value
+        pair_ratio, known, target, total, share = model.value
 
         def one(text):
             found = keys.of(text)
             if not len(found):
-                return 0, 0.0, []
+                return 0, 0.0, 0.0, []
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             is_known = known[at] == found if len(known) else np.zeros(len(found), bool)
-            return (len(found), float(pair_ratio[_pairs(found)].sum() + ratio[at[is_known]].sum()),
-                    found[~is_known])
+            at, times = np.unique(at[is_known], return_counts=True)
+            pairs = pair_ratio[_pairs(found)].sum()
+            gains = [float(pairs + times @ _log_ratio(target[at] - own, total[at] - times,
+                                                      share[known[at] % CLASSES])) for own in (0, times)]
+            return len(found), *gains, found[~is_known]
 
         return lambda texts: [one(t) for t in texts]
 
     scored = stored(map_texts(marked, [("n_words", pa.int64()), ("gain", pa.float64()),
-                                       ("rare", pa.list_(pa.int64()))],
-                              setup=score, keep=("doc_id", "is_target")), "word-scores")
+                                       ("target_gain", pa.float64()), ("rare", pa.list_(pa.int64()))],
+                              setup=score, keep=("doc_id", "is_target"))
+                    .withColumn("gain", F.when(F.col("is_target"), F.col("target_gain")).otherwise(F.col("gain")))
+                    .drop("target_gain"), "word-scores")
     class_shares = spark.createDataFrame(list(enumerate(class_share.tolist())), "class long, share double")
     rare_words = (words.where(~frequent).withColumn("class", F.col("key") % CLASSES)
                   .join(F.broadcast(class_shares), "class").select("key", "target", "total", "share"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from docspark.llm import language_model_scores
 from docspark.llm.curve_sharding import curve_shards, hilbert_index, write_shards
 from docspark.llm.language_model_scores import loss_differences
 from docspark.llm.source_mixing import mixed, mixing_plan, source_schedule, source_targets, words_taken
@@ -107,3 +108,13 @@ def test_losses_favour_texts_like_the_target(spark, make_docs, prose, odd_texts)
     assert max(unseen) < min(scores[i].loss_difference for i in range(61, 161))
     assert all(scores[160 + i].loss_difference == 0 for i in (1, 2, 3))
     assert loss_differences(docs.limit(0), targets).count() == 0
+
+
+def test_losses_do_not_depend_on_where_words_are_counted(spark, make_docs, prose, monkeypatch):
+    docs = make_docs([prose(i) for i in range(40)] + [prose(50) + " only" * 100])
+    targets = spark.createDataFrame([(i,) for i in range(1, 20)], "doc_id long")
+    scores = []
+    for share in (2.0 ** -20, 1e-3, 1.0):  # all words broadcast, some, none
+        monkeypatch.setattr(language_model_scores, "FREQUENT_SHARE", share)
+        scores.append([r.loss_difference for r in loss_differences(docs, targets).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
