@@ -26,7 +26,8 @@ _IDENTIFIER = re.compile(
     r"""[A-Za-z0-9@._-]{3,}""", re.ASCII | re.IGNORECASE)
 _IDENTIFIER_WORDS = ("key_id", "keyid", "client_id", "clientid", "user", "login", "account")
 _ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}"""
-                       r"""|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]{4,}""")
+                       r"""|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]{4,}""",
+                       re.IGNORECASE)
 _WEAK_ASSIGN = re.compile(r"""(?:password|passwd|pwd|pass|secret|token|api_?key|key)["']?\x20*[:=]"""
                           r"""\x20*["']?([A-Za-z0-9+/_.=!@#$%^&*-]{6,})""", re.ASCII | re.IGNORECASE)
 _OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
@@ -60,7 +61,7 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]],
     weak_ids = [m.span() for m in _IDENTIFIER.finditer(text)] if any(
         w in lowered for w in _IDENTIFIER_WORDS) else []
     endpoints = [m.span() for m in _ENDPOINT.finditer(text)] if "://" in text or any(
-        w in text for w in ("host", "endpoint", "server")) else []
+        w in lowered for w in ("host", "endpoint", "server")) else []
     identifiers = sorted(access + weak_ids)
     if not identifiers and not endpoints:
         return []
