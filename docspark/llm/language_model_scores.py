@@ -3,154 +3,193 @@ a background model does."""
 
 from __future__ import annotations
 
-import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField,
+                               StructType)
 
-from docspark.llm.common import documents, map_texts, stored
+from docspark.llm.common import documents, stored
 from docspark.tables import load
 
-CLASSES = 512
-# Words that make up at least this share of the corpus are broadcast; there can be no more than
-# the inverse of it. All other words are joined.
-FREQUENT_SHARE = 2.0 ** -20
-# Strength, in occurrences, of the assumption that both models agree.
+# Documents are counted and scored in blocks of about this many words.
+BLOCK_WORDS = 2 ** 21
+MIN_BUCKETS = 64
+# Strength, in occurrences, of the assumption that a word or pair is as its parts suggest.
 SMOOTHING = 5.0
-_CACHED_WORDS = 1_000_000
 
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
-class WordKeys(dict):
-    """64-bit keys of words: a hash whose low bits are the word's class, taken from its ending."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        key = xxhash.xxh3_64_intdigest(word) >> 1 & -CLASSES | zlib.crc32(word[-3:]) % CLASSES
-        self[word] = key
-        return key
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit integers, byte by byte: the upper bytes of small ones are all alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    def of(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
+def _unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
-def _pairs(keys: np.ndarray) -> np.ndarray:
-    """Class of each word with the class before it; the first word follows class 0."""
-    classes = keys % CLASSES
-    return np.concatenate([[0], classes[:-1]]).astype(np.int64) * CLASSES + classes
 
+def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """The words of ``docs`` in blocks of whole documents: per block its documents and their sizes,
+    64-bit hashes of its distinct words, and all its words as positions in those."""
+    schema = StructType([
+        StructField("block", LongType()), StructField("doc_ids", ArrayType(docs.schema["doc_id"].dataType)),
+        StructField("is_target", ArrayType(BooleanType())), StructField("sizes", ArrayType(LongType())),
+        StructField("n_words", LongType()), StructField("n_target", LongType()),
+        StructField("vocabulary", BinaryType()), StructField("words", BinaryType())])
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """``is_pair, key, target, total``: occurrences of all words and class pairs in ``docs``, whose
-    column ``is_target`` marks the target documents."""
-    def count(batches):
-        keys = WordKeys()
+    def cut(batches):
+        block = TaskContext.get().partitionId() << 32
+        ids, targets, found, size = [], [], [], 0
+        places = defaultdict()
+        places.default_factory = places.__len__
 
-        def tally(parts, targets, is_pair):
-            found, at = np.unique(np.concatenate(parts), return_inverse=True)
-            weights = np.repeat(np.array(targets, float), [len(p) for p in parts])
+        def row():
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, places), np.uint64, len(places))
+            sizes = [len(f) for f in found]
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), is_pair)), pa.array(found),
-                 pa.array(np.bincount(at, weights, len(found)).astype(np.int64)),
-                 pa.array(np.bincount(at, minlength=len(found)))],
-                names=["is_pair", "key", "target", "total"])
+                [pa.array([block]), pa.array([ids], pa.list_(id_type)), pa.array([targets]), pa.array([sizes]),
+                 pa.array([sum(sizes)]), pa.array([sum(s for s, t in zip(sizes, targets) if t)]),
+                 pa.array([_packed(hashes)]), pa.array([_packed(np.concatenate(found))])], names=schema.names)
 
         for batch in batches:
-            words = [keys.of(t) for t in batch.column(1).to_pylist()]
-            targets = batch.column(0).to_pylist()
-            if words:
-                yield tally(words, targets, False)
-                yield tally([_pairs(w) for w in words], targets, True)
-
-    return (docs.where("text is not null").select("is_target", F.col("text").cast("binary"))
-            .mapInArrow(count, "is_pair boolean, key long, target long, total long")
-            .groupBy("is_pair", "key").agg(F.sum("target").alias("target"), F.sum("total").alias("total")))
-
-
-def _log_ratio(target, total, share, xp=np):
-    """Log of target over background probability, where ``share`` is the target's part of the
-    context. Without evidence it is 0."""
-    return xp.log((target + SMOOTHING * share) / (total * share + SMOOTHING * share))
-
-
-def loss_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+            id_type = batch.column(0).type
+            for doc_id, is_target, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = (text or b"").lower().split()
+                ids.append(doc_id)
+                targets.append(is_target)
+                found.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
+                size += len(words) + 1
+                if size >= block_words:
+                    yield row()
+                    block += 1
+                    ids, targets, found, size = [], [], [], 0
+                    places.clear()
+        if ids:
+            yield row()
+
+    return docs.select("doc_id", "is_target", F.col("text").cast("binary")).mapInArrow(cut, schema)
+
+
+def _grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted keys of a block's distinct words and word pairs; for each word its place among them;
+    which words follow another in their document; and for each of those the place of the pair."""
+    hashes, words = _unpacked(vocabulary, np.uint64), _unpacked(words)
+    follows = np.ones(len(words), bool)
+    follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    second = np.flatnonzero(follows)
+    pairs, pair_of = np.unique(words[second - 1] * len(hashes) + words[second], return_inverse=True)
+    first_of, second_of = np.divmod(pairs, max(len(hashes), 1))
+    keys = np.concatenate([hashes, hashes[first_of] * _MIX + hashes[second_of]])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], place[words], second, place[len(hashes) + pair_of]
+
+
+def _corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """``block, bucket, target, total``: for the words and pairs of every block, in the order of
+    their keys, how often they occur in the target documents and in all documents.
+
+    Each block sends its own counts, so a word or pair arrives once per block, however common."""
+    def send(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                sizes = np.array(r["sizes"], np.int64)
+                keys, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
+                in_target = np.repeat(np.array(r["is_target"], bool), sizes)
+                total = np.bincount(word_at, minlength=len(keys)) + np.bincount(pair_at, minlength=len(keys))
+                target = (np.bincount(word_at[in_target], minlength=len(keys))
+                          + np.bincount(pair_at[in_target[second]], minlength=len(keys)))
+                bucket_of = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                used, starts = np.unique(bucket_of, return_index=True)
+                parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int64)), pa.array(np.full(len(used), r["block"], np.int64)),
+                     pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                     pa.array([_packed(target[p]) for p in parts], pa.binary()),
+                     pa.array([_packed(total[p]) for p in parts], pa.binary())],
+                    names=["bucket", "block", "keys", "target", "total"])
+
+    def add(table):
+        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+
+        def summed(name):
+            own = np.concatenate([_unpacked(c) for c in table[name].to_pylist()])
+            return [_packed(part) for part in np.split(np.bincount(at, own).astype(np.int64)[at], ends)]
+
+        return pa.table({"block": table["block"], "bucket": table["bucket"],
+                         "target": pa.array(summed("target"), pa.binary()),
+                         "total": pa.array(summed("total"), pa.binary())})
+
+    sent = (blocks.select("block", "is_target", "sizes", "vocabulary", "words")
+            .mapInArrow(send, "bucket long, block long, keys binary, target binary, total binary"))
+    return sent.groupBy("bucket").applyInArrow(add, "block long, bucket long, target binary, total binary")
+
+
+def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per-word loss of a target model less that of a background model, for each document.
 
-    Both are class-based bigram models: a word's class depends on the class before it, the word on
-    its class. The background model counts all of ``docs``; the target model the documents in
-    ``target_ids``; every word of the corpus is in their shared vocabulary. Both are smoothed
-    towards each other, so a word or pair without evidence adds nothing, and a document's
-    own occurrences of its words are left out of the word counts that score it.
+    Both are bigram models over all words of the corpus that back off to single words. The
+    background model counts all of ``docs``, the target model the documents in ``target_ids``, and
+    the document being scored is left out of both. With the target's part of the occurrences of a
+    word or pair as its share, a word's loss difference is the log of the share of the word before
+    it over the share of the pair. Shares are smoothed: a pair's towards what its two words suggest,
+    a word's towards that of all words, so what occurs nowhere else adds nothing of its own.
 
     Returns ``doc_id, n_words, loss_difference`` per input row; the lower, the closer to the target.
     Null texts and texts without words get 0. Null target ids are ignored, repeated ones count
-    once. Expects unique, non-null ids; other columns are not read.
+    once. Expects unique, non-null ids; other columns are not read. ``block_words`` bounds the
+    memory of a task and does not change the scores.
     """
-    spark = docs.sparkSession
     targets = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("_target", F.lit(False)).alias("is_target"))
-    counts = stored(_counts(marked), "word-counts")
-
-    pairs = counts.where("is_pair").select("key", "target", "total").toArrow()  # CLASSES ** 2 at most
-    target, total = np.zeros(CLASSES ** 2), np.zeros(CLASSES ** 2)
-    target[pairs["key"].to_numpy()] = pairs["target"].to_numpy()
-    total[pairs["key"].to_numpy()] = pairs["total"].to_numpy()
-    target, total = target.reshape(CLASSES, CLASSES), total.reshape(CLASSES, CLASSES)
-
-    def shares(axis):
-        """Target's part of each class as context (axis 1) or as the class of a word (axis 0)."""
-        return (target.sum(axis) + 1e-9) / (total.sum(axis) + 1e-9)
-
-    pair_ratio = _log_ratio(target, total, shares(1)[:, None]).astype(np.float32).ravel()
-    class_share = shares(0)
-    words = counts.where("not is_pair")
-    frequent = F.col("total") >= max(total.sum() * FREQUENT_SHARE, 1)
-    common = words.where(frequent).orderBy("key").toArrow()
-    common_keys = common["key"].to_numpy()
-    model = spark.sparkContext.broadcast((pair_ratio, common_keys, common["target"].to_numpy(),
-                                          common["total"].to_numpy(), class_share))
-
-    def score():
-        keys = WordKeys()
-        pair_ratio, known, target, total, share = model.value
-
-        def one(text):
-            found = keys.of(text)
-            if not len(found):
-                return 0, 0.0, 0.0, []
-            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            is_known = known[at] == found if len(known) else np.zeros(len(found), bool)
-            at, times = np.unique(at[is_known], return_counts=True)
-            pairs = pair_ratio[_pairs(found)].sum()
-            gains = [float(pairs + times @ _log_ratio(target[at] - own, total[at] - times,
-                                                      share[known[at] % CLASSES])) for own in (0, times)]
-            return len(found), *gains, found[~is_known]
-
-        return lambda texts: [one(t) for t in texts]
-
-    scored = stored(map_texts(marked, [("n_words", pa.int64()), ("gain", pa.float64()),
-                                       ("target_gain", pa.float64()), ("rare", pa.list_(pa.int64()))],
-                              setup=score, keep=("doc_id", "is_target"))
-                    .withColumn("gain", F.when(F.col("is_target"), F.col("target_gain")).otherwise(F.col("gain")))
-                    .drop("target_gain"), "word-scores")
-    class_shares = spark.createDataFrame(list(enumerate(class_share.tolist())), "class long, share double")
-    rare_words = (words.where(~frequent).withColumn("class", F.col("key") % CLASSES)
-                  .join(F.broadcast(class_shares), "class").select("key", "target", "total", "share"))
-    own = F.when(F.col("is_target"), F.col("times")).otherwise(0)
-    rare = (scored.select("doc_id", "is_target", F.explode("rare").alias("key"))
-            .groupBy("key", "doc_id", "is_target").agg(F.count(F.lit(1)).alias("times"))
-            .join(rare_words, "key")
-            .select("doc_id", (F.col("times") * _log_ratio(
-                F.col("target") - own, F.col("total") - F.col("times"), F.col("share"), F)).alias("gain"))
-            .groupBy("doc_id").agg(F.sum("gain").alias("rare_gain")))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_words", F.when(F.col("n_words") > 0, -(F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)))
-                                    / F.col("n_words")).otherwise(0.0).alias("loss_difference"))
+    blocks = stored(_blocks(marked, block_words), "word-blocks")
+    sums = blocks.agg(F.sum("n_words"), F.sum("n_target")).first()
+    all_words, target_words = sums[0] or 0, sums[1] or 0
+    counts = _corpus_counts(blocks, max(MIN_BUCKETS, all_words // block_words))
+
+    def score(block, counted):
+        r = block.to_pylist()[0]
+        sizes, is_target = np.array(r["sizes"], np.int64), np.array(r["is_target"], bool)
+        keys, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
+        counted = counted.sort_by("bucket")
+        target, total = (np.concatenate([np.empty(0, np.int64), *map(_unpacked, counted[c].to_pylist())])
+                         for c in ("target", "total"))
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+
+        def share(at, doc, expected):
+            """Smoothed shares of words or pairs without the occurrences in their own document."""
+            _, same, times = np.unique(doc * len(keys) + at, return_inverse=True, return_counts=True)
+            own = times[same]
+            return ((target[at] - own * is_target[doc] + SMOOTHING * expected)
+                    / (total[at] - own + SMOOTHING))
+
+        overall = ((target_words - sizes * is_target + 1e-9) / (all_words - sizes + 1e-9))[doc]
+        words = share(word_at, doc, overall)
+        gain = np.log(words / overall)
+        before = words[second - 1]
+        pairs = share(pair_at, doc[second], before * words[second] / overall[second])
+        gain[second] = np.log(pairs / before)
+        loss = -np.bincount(doc, gain, len(sizes)) / np.maximum(sizes, 1)
+        return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": sizes,
+                         "loss_difference": loss + 0.0})
+
+    schema = StructType([docs.schema["doc_id"], StructField("n_words", LongType()),
+                         StructField("loss_difference", DoubleType())])
+    return (blocks.select("block", "doc_ids", "is_target", "sizes", "vocabulary", "words").groupBy("block")
+            .cogroup(counts.groupBy("block")).applyInArrow(score, schema))
 
 
 def loss_difference_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
+import math
 import os
+import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -7,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docspark.llm import language_model_scores
 from docspark.llm.curve_sharding import curve_shards, hilbert_index, write_shards
 from docspark.llm.language_model_scores import loss_differences
 from docspark.llm.source_mixing import mixed, mixing_plan, source_schedule, source_targets, words_taken
@@ -110,11 +112,42 @@ def test_losses_favour_texts_like_the_target(spark, make_docs, prose, odd_texts)
     assert loss_differences(docs.limit(0), targets).count() == 0
 
 
-def test_losses_do_not_depend_on_where_words_are_counted(spark, make_docs, prose, monkeypatch):
-    docs = make_docs([prose(i) for i in range(40)] + [prose(50) + " only" * 100])
-    targets = spark.createDataFrame([(i,) for i in range(1, 20)], "doc_id long")
-    scores = []
-    for share in (2.0 ** -20, 1e-3, 1.0):  # all words broadcast, some, none
-        monkeypatch.setattr(language_model_scores, "FREQUENT_SHARE", share)
-        scores.append([r.loss_difference for r in loss_differences(docs, targets).orderBy("doc_id").collect()])
-    assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
+def plain_losses(texts, targets):
+    docs = {i: (t or "").encode().lower().split() for i, t in enumerate(texts, 1)}
+    grams = {i: Counter([(w,) for w in words] + list(zip(words, words[1:]))) for i, words in docs.items()}
+    found = {}
+    for i, words in docs.items():
+        total = sum((g for j, g in grams.items() if j != i), Counter())
+        target = sum((g for j, g in grams.items() if j != i and j in targets), Counter())
+        size = lambda c: sum(n for g, n in c.items() if len(g) == 1) + 1e-9
+        overall = size(target) / size(total)
+        share = lambda gram, expected: (target[gram] + 5 * expected) / (total[gram] + 5)
+        loss = 0
+        for k, word in enumerate(words):
+            own = share((word,), overall)
+            if k:
+                before = share((words[k - 1],), overall)
+                loss -= math.log(share((words[k - 1], word), before * own / overall) / before)
+            else:
+                loss -= math.log(own / overall)
+        found[i] = loss / max(len(words), 1)
+    return found
+
+
+def test_losses_match_plain_bigram_models(spark, make_docs, prose):
+    texts = [prose(i, 60) for i in range(30)] + [prose(50) + " only" * 100, prose(3, 60), None, "", "one"]
+    docs = make_docs(texts)
+    targets = spark.createDataFrame([(i,) for i in range(1, 16)], "doc_id long")
+    expected = plain_losses(texts, range(1, 16))
+    for options in ({}, {"block_words": 200}):  # a block per task and many
+        got = {r.doc_id: r.loss_difference for r in loss_differences(docs, targets, **options).collect()}
+        assert got == pytest.approx(expected)
+
+
+def test_losses_see_the_order_of_words(spark, make_docs):
+    rng = random.Random(1)
+    names = [(f"first{i}", f"second{i}") for i in range(8)]
+    texts = [" ".join(w for _ in range(40) for w in rng.choice(names)[::1 if i % 2 else -1]) for i in range(60)]
+    targets = spark.createDataFrame([(i,) for i in range(2, 41, 2)], "doc_id long")
+    scores = {r.doc_id: r.loss_difference for r in loss_differences(make_docs(texts), targets).collect()}
+    assert max(scores[i] for i in range(42, 61, 2)) < min(scores[i] for i in range(1, 61, 2))
