@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,16 @@ def map_texts(docs: DataFrame, fields: list[tuple[str, pa.DataType]],
     return docs.select(*keep, text.alias("_text")).mapInArrow(run, schema)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit integers, byte by byte: the upper bytes of small ones are all alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def with_positions(df: DataFrame, order: list[Column], size: str) -> DataFrame:
     """Adds ``position``, the row number from 0 under ``order``, and ``before``, the sum of
     ``size`` over all earlier rows.

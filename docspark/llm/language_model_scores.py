@@ -8,14 +8,13 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField,
                                StructType)
 
-from docspark.llm.common import documents, stored
+from docspark.llm.common import documents, packed, stored, unpacked
 from docspark.tables import load
 
 # Documents are counted and scored in blocks of about this many words.
@@ -27,16 +26,6 @@ SMOOTHING = 5.0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Compressed 64-bit integers, byte by byte: the upper bytes of small ones are all alike."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
-
-
 def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """The words of ``docs`` in blocks of whole documents: per block its documents and their sizes,
     64-bit hashes of its distinct words, and all its words as positions in those."""
@@ -58,7 +47,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([ids], pa.list_(id_type)), pa.array([targets]), pa.array([sizes]),
                  pa.array([sum(sizes)]), pa.array([sum(s for s, t in zip(sizes, targets) if t)]),
-                 pa.array([_packed(hashes)]), pa.array([_packed(np.concatenate(found))])], names=schema.names)
+                 pa.array([packed(hashes)]), pa.array([packed(np.concatenate(found))])], names=schema.names)
 
         for batch in batches:
             id_type = batch.column(0).type
@@ -82,7 +71,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
 def _grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted keys of a block's distinct words and word pairs; for each word its place among them;
     which words follow another in their document; and for each of those the place of the pair."""
-    hashes, words = _unpacked(vocabulary, np.uint64), _unpacked(words)
+    hashes, words = unpacked(vocabulary, np.uint64), unpacked(words)
     follows = np.ones(len(words), bool)
     follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
     second = np.flatnonzero(follows)
@@ -114,19 +103,19 @@ def _corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
                 parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used.astype(np.int64)), pa.array(np.full(len(used), r["block"], np.int64)),
-                     pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-                     pa.array([_packed(target[p]) for p in parts], pa.binary()),
-                     pa.array([_packed(total[p]) for p in parts], pa.binary())],
+                     pa.array([packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                     pa.array([packed(target[p]) for p in parts], pa.binary()),
+                     pa.array([packed(total[p]) for p in parts], pa.binary())],
                     names=["bucket", "block", "keys", "target", "total"])
 
     def add(table):
-        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
 
         def summed(name):
-            own = np.concatenate([_unpacked(c) for c in table[name].to_pylist()])
-            return [_packed(part) for part in np.split(np.bincount(at, own).astype(np.int64)[at], ends)]
+            own = np.concatenate([unpacked(c) for c in table[name].to_pylist()])
+            return [packed(part) for part in np.split(np.bincount(at, own).astype(np.int64)[at], ends)]
 
         return pa.table({"block": table["block"], "bucket": table["bucket"],
                          "target": pa.array(summed("target"), pa.binary()),
@@ -165,7 +154,7 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int =
         sizes, is_target = np.array(r["sizes"], np.int64), np.array(r["is_target"], bool)
         keys, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
         counted = counted.sort_by("bucket")
-        target, total = (np.concatenate([np.empty(0, np.int64), *map(_unpacked, counted[c].to_pylist())])
+        target, total = (np.concatenate([np.empty(0, np.int64), *map(unpacked, counted[c].to_pylist())])
                          for c in ("target", "total"))
         doc = np.repeat(np.arange(len(sizes)), sizes)
 

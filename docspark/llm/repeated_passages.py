@@ -1,102 +1,161 @@
-"""Passages that repeat across documents, found by content-defined chunking."""
+"""Passages that repeat across documents, found by hashes of all their windows."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docspark.llm.common import documents, map_texts, stored
+from docspark.llm.common import documents, packed, stored, unpacked
 
-MIN_CHUNK, MAX_CHUNK = 24, 1024
-CUT_BITS = 2  # one in four possible cuts is taken
-MIN_PASSAGE = 80  # bytes of adjacent repeated chunks
+MIN_PASSAGE = 80  # bytes
+# Windows are sent and compared in blocks of about this many.
+BLOCK_WINDOWS = 2 ** 20
+MIN_BUCKETS = 64
+_BLOCK_BYTES = 2 ** 23  # of text per bucket
 
-_GEAR = np.random.default_rng(41).integers(0, 2 ** 32, 256, np.uint32)
+_TABLE = np.random.default_rng(41).integers(0, 2 ** 64, 256, np.uint64)
+_BASE, _MIX = np.uint64(0xD1342543DE82EF95), np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2 ** 64))
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
-# Scripts without spaces use characters of three and more bytes; a cut may precede those too.
-_STARTS = _SPACES | (np.arange(256) >= 0xE0)
 
 
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """Rolling hash after each byte: the sum of the last 32 gear values, each doubled once per
-    byte since. Built from runs of 1, 2, 4, 8 and 16 bytes."""
-    total = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
-        longer = total.copy()
-        longer[shift:] += total[:-shift] << np.uint32(shift)
-        total = longer
-    return total
+def window_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for each window, from running sums over the bytes."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    low = starts.min()
+    block = data[low:ends.max()]
+    powers = np.cumprod(np.full(len(block), _BASE), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_TABLE[block] * powers, dtype=np.uint64)])
+    back = np.cumprod(np.full(len(block), _INVERSE), dtype=np.uint64)
+    found = (sums[ends - low] - sums[starts - low]) * back[starts - low]
+    found = (found ^ found >> np.uint64(32)) * _MIX
+    return found ^ found >> np.uint64(32)
 
 
-def chunk_ends(text: bytes) -> list[int]:
-    """End offsets of the chunks of a text.
+def windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the windows of whole words with at least ``size`` bytes: the shortest from
+    each word on, and the shortest up to each word.
 
-    A chunk ends before a space where the hash of the 32 bytes before it has its upper bits zero.
-    Cuts depend on nearby bytes only, so an insertion changes the chunks around it and no others.
+    Whether a window is one of these depends on its own bytes only, so texts that share a passage
+    share all windows in it, and these reach from its first word to its last. Characters of three
+    and more bytes count as words, since their scripts may have no spaces.
     """
     data = np.frombuffer(text, np.uint8)
-    ends = []
-    last = 0
-    for start in range(0, len(data), 1 << 20):
-        begin = max(start - 32, 0)
-        block = data[begin:start + (1 << 20) + 1]
-        hashes = gear_hash(block[:-1]) if len(block) > 1 else np.empty(0, np.uint32)
-        at = np.flatnonzero((hashes >> np.uint32(32 - CUT_BITS) == 0) & _STARTS[block[1:]]) + begin + 1
-        for cut in at[at > start].tolist():
-            while cut - last > MAX_CHUNK:
-                last = _character_start(text, last + MAX_CHUNK)
-                ends.append(last)
-            if cut - last >= MIN_CHUNK:
-                ends.append(cut)
-                last = cut
-    while len(text) - last > MAX_CHUNK:
-        last = _character_start(text, last + MAX_CHUNK)
-        ends.append(last)
-    if last < len(text):
-        ends.append(len(text))
-    return ends
-
-
-def _character_start(text: bytes, at: int) -> int:
-    while text[at] & 0xC0 == 0x80:
-        at -= 1
-    return at
-
-
-def _chunks(text: bytes) -> tuple:
-    ends = chunk_ends(text)
-    starts = [0, *ends[:-1]]
-    return ([{"digest": xxhash.xxh3_128_digest(text[a:b].strip()), "start": a, "end": b}
-             for a, b in zip(starts, ends)],)
+    space = np.concatenate([[True], _SPACES[data], [True]])
+    border = space | np.concatenate([[False], data >= 0xE0, [False]])
+    starts = np.flatnonzero(~space[1:-1] & (border[1:-1] | space[:-2]))
+    ends = np.flatnonzero(~space[1:-1] & border[2:]) + 1
+    after = np.searchsorted(ends, starts + size)
+    before = np.searchsorted(starts, ends - size, side="right") - 1
+    has_end, has_start = after < len(ends), before >= 0
+    up_to = np.flatnonzero(has_start)
+    up_to = up_to[after[before[up_to]] != up_to]  # the others are already there
+    return (np.concatenate([starts[has_end], starts[before[up_to]]]),
+            np.concatenate([ends[after[has_end]], ends[up_to]]))
+
+
+def _parts(owner: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[list[bytes]]]:
+    """Distinct values of the sorted ``owner``, and each column packed per value."""
+    used, starts = np.unique(owner, return_index=True)
+    cuts = starts[1:]
+    return used, [[packed(np.ascontiguousarray(p)) for p in np.split(c, cuts)] for c in columns]
+
+
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([unpacked(v) for v in table[name].to_pylist()])
 
 
 def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """Passages of documents that occur in a document with a smaller id.
 
-    Texts are cut into chunks of about 50 bytes whose borders follow the content. A chunk whose
-    digest also occurs in an earlier document is a repeat, and adjacent repeats of at least
-    ``min_passage`` bytes form a passage. Returns ``doc_id, start, end`` (byte offsets in the UTF-8
-    text) and ``first_ids``, the earliest documents that hold its chunks. The first copy of a
-    passage is not listed; repeats within one document are not looked for. Null and empty texts
-    have no passages. Expects unique, non-null ids; other columns are not read.
+    A passage is made of whole words and has at least ``min_passage`` bytes; all are found, from
+    their first word to their last. Passages that touch or overlap are joined. Returns ``doc_id,
+    start, end`` (byte offsets in the UTF-8 text) and ``first_ids``, the earliest documents that hold
+    its parts. The first copy of a passage is not listed; repeats within one document are not
+    looked for. Null and empty texts have no passages. Expects unique, non-null integer ids; other
+    columns are not read.
     """
-    chunk = pa.struct([("digest", pa.binary()), ("start", pa.int64()), ("end", pa.int64())])
-    chunks = stored(map_texts(docs, [("chunks", pa.list_(chunk))], lambda texts: [_chunks(t) for t in texts])
-                    .select("doc_id", F.inline("chunks")), "chunks")
-    first = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last"))
-             .where("first_id < last").drop("last"))
-    repeats = chunks.join(first, "digest").where("doc_id > first_id")
-    in_order = Window.partitionBy("doc_id").orderBy("start")  # at most one document's chunks
-    gap = F.when(F.col("start") == F.lag("end").over(in_order), 0).otherwise(1)
-    return (repeats.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order))
-            .groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.array_sort(F.collect_set("first_id")).alias("first_ids"))
-            .where(F.col("end") - F.col("start") >= min_passage).drop("run"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, size // _BLOCK_BYTES)
+
+    def send(batches):
+        rows, count = [], 0
+
+        def block():
+            keys, ids, starts, ends = (np.concatenate(c) for c in zip(*rows))
+            order = np.argsort(keys)
+            keys = keys[order]
+            bucket_of = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            known, local = np.unique(ids, return_inverse=True)
+            used, (local, starts, lengths) = _parts(bucket_of, [
+                c[order] for c in (local, starts, ends - starts)])
+            cuts = np.searchsorted(bucket_of, used[1:])
+            key_parts = [packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts)]
+            id_parts = []
+            for i, part in enumerate(local):  # only the ids that the bucket needs
+                own, at = np.unique(unpacked(part), return_inverse=True)
+                id_parts.append(packed(np.diff(known[own], prepend=0)))
+                local[i] = packed(at)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int64)), *(pa.array(c, pa.binary()) for c in (
+                    key_parts, id_parts, local, starts, lengths))],
+                names=["bucket", "keys", "ids", "doc", "start", "length"])
+
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                starts, ends = windows(text or b"", min_passage)
+                data = np.frombuffer(text or b"", np.uint8)
+                for at in range(0, len(starts), BLOCK_WINDOWS):
+                    s, e = starts[at:at + BLOCK_WINDOWS], ends[at:at + BLOCK_WINDOWS]
+                    rows.append((window_hashes(data, s, e), np.full(len(s), doc_id, np.int64), s, e))
+                    count += len(s)
+                    if count >= BLOCK_WINDOWS:
+                        yield block()
+                        rows, count = [], 0
+        if rows:
+            yield block()
+
+    def compare(table):
+        keys = np.concatenate([np.cumsum(unpacked(k, np.uint64), dtype=np.uint64)
+                               for k in table["keys"].to_pylist()])
+        ids = np.concatenate([np.cumsum(unpacked(i))[unpacked(d)] for i, d in zip(
+            table["ids"].to_pylist(), table["doc"].to_pylist())])
+        order = np.argsort(keys)
+        keys = keys[order]
+        runs = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        first = np.repeat(np.minimum.reduceat(ids[order], runs), np.diff([*runs, len(keys)]))
+        repeat = ids[order] > first
+        at, first = order[repeat], first[repeat]
+        group = (ids[at].astype(np.uint64) * _MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        by = np.lexsort((ids[at], group))
+        columns = [c[by] for c in (ids[at], _joined(table, "start")[at], _joined(table, "length")[at], first)]
+        used, parts = _parts(group[by], columns) if len(at) else (np.empty(0), [[]] * 4)
+        return pa.table([pa.array(used.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)],
+                        names=["docs", "doc", "start", "length", "first"])
+
+    def join(table):
+        ids, starts, lengths, first = (_joined(table, c) for c in ("doc", "start", "length", "first"))
+        order = np.lexsort((starts, ids))
+        ids, starts, first = ids[order], starts[order], first[order]
+        ends = starts + lengths[order]
+        rows = []
+        for a, b in zip(cuts := [0, *(np.flatnonzero(np.diff(ids)) + 1)], [*cuts[1:], len(ids)]):
+            reach = np.maximum.accumulate(ends[a:b])
+            new = [a, *(np.flatnonzero(starts[a + 1:b] > reach[:-1]) + a + 1), b]
+            rows += [(ids[i], starts[i], reach[j - 1 - a], np.unique(first[i:j])) for i, j in zip(new, new[1:])]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (
+            pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))], names=["doc_id", "start", "end", "first_ids"])
+
+    sent = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
+        send, "bucket long, keys binary, ids binary, doc binary, start binary, length binary")
+    repeats = sent.groupBy("bucket").applyInArrow(
+        compare, "docs long, doc binary, start binary, length binary, first binary")
+    return stored(repeats.groupBy("docs").applyInArrow(
+        join, "doc_id long, start long, end long, first_ids array<long>"), "passages")
 
 
 def without_repeated_passages(docs: DataFrame, **options) -> DataFrame:

@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 
 from docspark.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
-from docspark.llm.repeated_passages import chunk_ends, gear_hash, repeated_passages, without_repeated_passages
+from docspark.llm.repeated_passages import (repeated_passages, window_hashes, windows,
+                                            without_repeated_passages)
 
 
 def plain_groups(texts):
@@ -45,27 +46,35 @@ def test_one_document_of_each_group_stays(make_docs, prose):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_rolling_hash_matches_its_definition():
-    data = np.frombuffer(random.Random(1).randbytes(200), np.uint8)
-    gear = gear_hash(np.arange(256, dtype=np.uint8)[:1]).dtype
-    state, table = 0, {b: int(gear_hash(np.array([b], np.uint8))[0]) for b in set(data.tolist())}
-    expected = []
-    for byte in data.tolist():
-        state = (state * 2 + table[byte]) % 2 ** 32
-        expected.append(state)
-    assert gear == np.uint32 and gear_hash(data).tolist() == expected
+def test_window_hashes_depend_on_their_bytes_only():
+    data = np.frombuffer(random.Random(1).randbytes(200) * 2, np.uint8)
+    starts = np.arange(0, 300)
+    hashes = window_hashes(data, starts, starts + 90)
+    assert (hashes[:100] == hashes[200:]).all() and len(set(hashes.tolist())) == 200
+    assert hashes[7] == window_hashes(data[7:97], np.array([0]), np.array([90]))[0]
 
 
-def test_chunks_cover_texts_and_survive_insertions(prose, odd_texts):
+def test_windows_cover_texts_and_survive_insertions(prose, odd_texts):
     for text in odd_texts:
         data = (text or "").encode()
-        ends = chunk_ends(data)
-        assert ends == sorted(set(ends)) and (ends[-1] if ends else 0) == len(data)
-        assert all(b - a <= 1024 + 24 + 1000 for a, b in zip([0, *ends], ends))
-        "".join(data[a:b].decode() for a, b in zip([0, *ends], ends))  # no character is split
+        starts, ends = windows(data, 80)
+        assert (ends - starts >= 80).all() and (len(starts) > 0) == (len(data.strip()) >= 80)
+        if len(starts):
+            assert (starts.min(), ends.max()) == (len(data) - len(data.lstrip()), len(data.rstrip()))
+        [data[a:b].decode() for a, b in zip(starts[:500], ends)]  # no character is split
     data = prose(9, 3000).encode()
-    cut = lambda d: {d[a:b].strip() for a, b in zip([0, *chunk_ends(d)], chunk_ends(d))}
-    assert len(cut(data) - cut(b"inserted words " + data)) <= 3
+    cut = lambda d: {d[a:b] for a, b in zip(*windows(d, 80))}
+    assert cut(data) <= cut(b"inserted words " + data)
+
+
+def test_short_passages_are_found_whole(make_docs, prose):
+    rng = random.Random(3)
+    shared = [prose(500 + i, 51) for i in range(60)]
+    shared += [" ".join(rng.choice("abcdefgh") for _ in range(51)) for _ in range(60)]
+    texts = [f"{prose(700 + i, 30)} <{i} {shared[i % 120]} {i}> {prose(1000 + i, 30)}" for i in range(240)]
+    found = repeated_passages(make_docs(texts)).collect()
+    assert {r.doc_id: texts[r.doc_id - 1].encode()[r.start:r.end].decode() for r in found} == {
+        i: shared[i - 121] for i in range(121, 241)}
 
 
 def test_repeated_passages(make_docs, prose, odd_texts):
