@@ -150,6 +150,19 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
             .select(*docs.columns))
 
 
+def write_mixture(docs: DataFrame, path: str, **options) -> None:
+    """Writes the documents of ``mixed(docs)`` in the order of the schedule, with their ``slot``.
+
+    Each copy stands at the slot where it begins, so copies of a document lie apart and every
+    stretch of the files holds the sources close to their shares.
+    """
+    sizes, plan = mixing_plan(docs, **options)
+    copies = (plan.groupBy("row", "doc_id", "repeat").agg(F.min("slot").alias("slot"), F.sum("n_words").alias("taken"))
+              .join(sizes.select("row", "size"), "row").where("2 * taken >= size").select("doc_id", "slot"))
+    (docs.drop("slot").join(copies, "doc_id").repartitionByRange("slot", "doc_id")
+     .sortWithinPartitions("slot", "doc_id").write.parquet(path))
+
+
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mixture takes from every document."""
     return words_taken(documents(spark, tables_dir)).select(

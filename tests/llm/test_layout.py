@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from docspark.llm.curve_sharding import curve_shards, hilbert_index, write_shards
 from docspark.llm.language_model_scores import loss_differences
-from docspark.llm.source_mixing import mixed, mixing_plan, source_schedule, source_targets, words_taken
+from docspark.llm.source_mixing import (mixed, mixing_plan, source_schedule, source_targets, words_taken,
+                                        write_mixture)
 from docspark.llm.token_files import read_document, read_token_index, write_token_files
 
 
@@ -78,6 +79,16 @@ def test_mixture_reaches_targets(make_docs, prose, odd_texts):
     assert words_taken(docs.limit(0)).count() == 0
 
 
+def test_written_mixture_interleaves_sources(spark, make_docs, prose, tmp_path):
+    docs = make_docs([prose(i, 60) for i in range(200)], ["a" if i < 100 else "b" for i in range(200)])
+    write_mixture(docs, str(tmp_path / "mixture"), block_words=64)
+    rows = spark.read.parquet(str(tmp_path / "mixture")).orderBy("slot", "doc_id").collect()
+    assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in mixed(docs, block_words=64).collect())
+    share = sum(r.source == "a" for r in rows) / len(rows)
+    for start in range(0, len(rows) - 50, 50):
+        assert abs(sum(r.source == "a" for r in rows[start:start + 50]) / 50 - share) <= 0.1
+
+
 def test_token_files_round_trip(spark, make_docs, odd_texts, prose, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = odd_texts + [prose(i, 40) for i in range(80)] + ["a  b \n c <|endoftext|> don't 12é³ \x1c d"]
