@@ -38,13 +38,15 @@ def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column: its value, or the first six bytes of a string."""
-    column = F.col(name)
-    if isinstance(df.schema[name].dataType, NumericType):
-        return column.cast("double")
-    start = F.rpad(F.hex(F.substring(column.cast("string").cast("binary"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _with_ordinal(keys: DataFrame, name: str) -> DataFrame:
+    """Replaces a column by a number that sorts like it: its value, or for other than numbers how
+    many rows have smaller values."""
+    if isinstance(keys.schema[name].dataType, NumericType):
+        return keys.withColumn(name, F.col(name).cast("double"))
+    keys = keys.withColumn(name, F.col(name).cast("string"))
+    values = keys.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("_rows"))
+    ranks = with_positions(values, [F.col(name)], "_rows").select(name, F.col("before").cast("double").alias("_rank"))
+    return keys.join(ranks, name, "left").withColumn(name, F.col("_rank")).select(*keys.columns)
 
 
 def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
@@ -62,10 +64,13 @@ def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "source
     by side; repeated rows are each placed. An empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    narrow = stored(docs.select(
+    keys = docs.select(
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        *[_ordinal(docs, d).alias(f"_d{i}") for i, d in enumerate(dimensions)]), "shard-keys")
+        *[F.col(d).alias(f"_d{i}") for i, d in enumerate(dimensions)])
+    for i in range(len(dimensions)):
+        keys = _with_ordinal(keys, f"_d{i}")
+    narrow = stored(keys, "shard-keys")
     steps = [k / 2 ** bits for k in range(1, 2 ** bits)]
     cuts = narrow.agg(*[F.percentile_approx(f"_d{i}", steps, 10_000) for i in range(len(dimensions))],
                       F.count(F.lit(1)).alias("n")).first()

@@ -45,6 +45,14 @@ def test_shards(spark, make_docs, odd_texts, prose, tmp_path):
     assert curve_shards(docs.limit(0)).count() == 0
 
 
+def test_shards_tell_long_names_with_a_common_start_apart(make_docs):
+    names = [f"https://www.example.org/{i % 16:02}" for i in range(320)]
+    shards = {}
+    for r in curve_shards(make_docs(["same"] * 320, names), dimensions=("source",)).collect():
+        shards.setdefault(names[r.doc_id - 1], set()).add(r.shard)
+    assert len(shards) == 16 and all(len(s) == 1 for s in shards.values())
+
+
 def test_targets_are_capped_and_reshared():
     assert source_targets([100, 100, 100], [1, 2, 3]) == pytest.approx([50, 100, 150])
     assert source_targets([10, 1000], [3, 1]) == pytest.approx([30, 980])
