@@ -59,11 +59,12 @@ def eigenpairs_between(matrix: np.ndarray, low: float, high: float, count: int,
     The projector onto their space is the integral of the shifted matrix's inverse along a circle
     through both bounds. Quadrature applies it to a random block, a small eigenproblem in the
     space found (Rayleigh-Ritz) gives candidates, and the block is projected again until as many
-    lie in the interval as were counted and all fit the matrix to rounding.
+    of them lie in the interval and fit the matrix to rounding as were counted.
     """
     n = len(matrix)
     centre, radius = (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(NODES)
+    rounding = 4 * n * np.finfo(float).eps * np.linalg.norm(matrix, np.inf)
     around = radius * np.exp(0.5j * np.pi * (1 - nodes))
     block = np.random.default_rng(seed).normal(size=(n, min(n, 2 * count + 4)))
     for _ in range(ROUNDS):
@@ -74,27 +75,34 @@ def eigenpairs_between(matrix: np.ndarray, low: float, high: float, count: int,
         basis, _ = np.linalg.qr(projected)
         values, mixing = np.linalg.eigh(basis.T @ matrix @ basis)
         block = basis @ mixing
-        inside = (values > low) & (values <= high)
-        wrong = np.linalg.norm(matrix @ block[:, inside] - block[:, inside] * values[inside], axis=0)
-        if inside.sum() == count and wrong.max(initial=0.0) <= 4 * n * np.finfo(float).eps * high:
-            return values[inside], block[:, inside]
-    raise ArithmeticError(f"{count} eigenvalues lie between {low} and {high}, {inside.sum()} were found")
+        # Mixtures of vectors from outside may have values in the interval, but do not fit.
+        wrong = np.linalg.norm(matrix @ block - block * values, axis=0)
+        found = (values > low) & (values <= high) & (wrong <= rounding)
+        if found.sum() == count:
+            return values[found], block[:, found]
+    raise ArithmeticError(f"{count} eigenvalues lie between {low} and {high}, {found.sum()} were found")
 
 
 def leading_components(matrix: np.ndarray, wanted: int = COMPONENTS) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues of a covariance matrix, falling, and their unit vectors as columns.
 
-    At most ``wanted``, and only those above rounding error, which alone can be whitened.
+    At most ``wanted``, and only those well above rounding error, which alone can be whitened.
     """
     top = np.abs(matrix).sum(1).max(initial=0.0) * (1 + 1e-9)  # no eigenvalue is larger
-    floor = 8 * len(matrix) * np.finfo(float).eps * top
+    floor = 1000 * len(matrix) * np.finfo(float).eps * top
     wanted = min(wanted, eigenvalues_above(matrix, floor)) if top > 0 else 0
     values, vectors, found, high = [], [], 0, top
     while found < wanted:
-        low, above = _boundary(matrix, min(found + PER_INTERVAL, wanted), floor, high)
-        part = eigenpairs_between(matrix, low, high, above - found)
-        values.append(part[0])
-        vectors.append(part[1])
+        # A short interval keeps the eigenvalues beyond it far away by its own measure, which is
+        # what makes the projection sharp.
+        low = max(high / 2, floor)
+        above = eigenvalues_above(matrix, low)
+        if above > min(found + PER_INTERVAL, wanted):
+            low, above = _boundary(matrix, min(found + PER_INTERVAL, wanted), low, high)
+        if above > found:
+            part = eigenpairs_between(matrix, low, high, above - found)
+            values.append(part[0])
+            vectors.append(part[1])
         found, high = above, low
     if not found:
         return np.empty(0), np.empty((len(matrix), 0))

@@ -11,7 +11,7 @@ def symmetric(values, seed=1):
 
 @pytest.mark.parametrize("values", [
     np.arange(40.0, 0, -1), [100.0] * 3 + [5.0] * 30, [1e6, 1e3, 1, 1e-3, 0, 0], np.geomspace(1, 1e-6, 50),
-    [3.0], [2.0, 2.0 - 1e-12, 1.0], [0.0, 0.0]])
+    [1000.0, *np.linspace(50, 30, 200)], 60 + np.random.default_rng(2).normal(size=64) ** 2, [3.0], [2.0, 2.0 - 1e-12, 1.0], [0.0, 0.0]])
 def test_components_match_a_full_decomposition(values):
     matrix = symmetric(np.array(values))
     found, vectors = leading_components(matrix, 16)
