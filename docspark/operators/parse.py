@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docspark.functions.jsonvariant import parse_json_strict
 from docspark.functions.text import (concat_pages, document_envelope, lossy_utf8_decode,
                                      normalize_lines)
 
@@ -62,7 +63,7 @@ def formfeed_pdf_pages(content: Column | str) -> Column:
 
 def has_pdf_objects(content: Column) -> Column:
     """True for PDFs with numbered objects, as every ordinary PDF has."""
-    return F.regexp_like(F.decode(content, "ISO-8859-1"), F.lit(r"(?m)^\s*\d+ \d+ obj\b"))
+    return F.regexp_like(F.decode(content, "ISO-8859-1"), F.lit(r"(?m)^[ \t]*\d+ \d+ obj\b"))
 
 
 def default_pdf_pages(content: Column) -> Column:
@@ -114,15 +115,15 @@ def page_decoder_udf(decoder_factory: Callable[[], Callable[[bytes], list]]):
 PARSED_STRUCT = "struct<parsed: string, error: string>"
 
 
-def element_parser_udf(parser_factory: Callable[[], Callable[[bytes, str], object]]):
+def element_parser_udf(parser_factory: Callable[..., Callable[[bytes, str], object]], options: dict | None = None):
     """Column-level form of a supplied document parser: ``(content, mime_type) ->
-    struct<parsed, error>``. The parser, created once per task, returns the parsed document as
-    a dict (or JSON text); it is stored as JSON text."""
+    struct<parsed, error>``. ``parser_factory(**options)`` creates the parser once per task; it
+    returns the parsed document as a dict (or JSON text), which leaves the Python worker as JSON."""
     import json
 
     @F.pandas_udf(PARSED_STRUCT)
     def _parse(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        parse = parser_factory()
+        parse = parser_factory(**(options or {}))
         for contents, mimes in batches:
             parsed, errors = [], []
             for b, m in zip(contents, mimes):
@@ -153,16 +154,37 @@ def pypdf_decoder_factory():
     return decode
 
 
-def text_elements(text: Column | str) -> Column:
-    """Rule-based parser for text: blocks separated by blank lines become elements in reading
-    order; the first block is the ``title``, the rest ``text``. Lines are normalised first."""
+# Options of the default parser and their values, the default first. ``text`` splits texts at blank
+# lines, at every line, or not at all; ``pdf`` gives one element for all pages or one for each.
+PARSER_OPTIONS = {"text": ("blocks", "lines", "whole"), "pdf": ("whole", "pages")}
+
+
+def parser_options(options: dict | None) -> dict:
+    """``options`` completed with defaults; an unknown name or value is an error."""
+    chosen = {name: values[0] for name, values in PARSER_OPTIONS.items()} | (options or {})
+    for name, value in chosen.items():
+        if value not in PARSER_OPTIONS.get(name, ()):
+            raise ValueError(f"no parser option {name}={value!r}; known are {PARSER_OPTIONS}")
+    return chosen
+
+
+def document_variant(elements: Column) -> Column:
+    """The parsed document, a VARIANT with ``document.elements``; null without elements."""
+    document = F.struct(F.struct(elements.alias("elements")).alias("document"))
+    return F.when(elements.isNotNull(), F.to_variant_object(document))
+
+
+def text_elements(text: Column | str, split: str = "blocks") -> Column:
+    """Rule-based parser for text: its parts, normalised line by line and without blank ones, become
+    elements in reading order; the first is the ``title``, the rest are ``text``. Parts are blocks
+    between blank lines, ``lines``, or the ``whole`` text."""
     t = F.col(text) if isinstance(text, str) else text
-    raw_blocks = F.split(F.regexp_replace(t, r"\r\n|\r", "\n"), r"\n[ \t]*\n", -1)
-    blocks = F.filter(F.transform(raw_blocks, normalize_lines), lambda b: b != "")
-    elements = F.transform(blocks, lambda b, i: F.struct(
-        F.when(i == 0, F.lit("title")).otherwise(F.lit("text")).alias("type"),
-        b.alias("content")))
-    return F.to_json(F.struct(F.struct(elements.alias("elements")).alias("document")))
+    t = F.regexp_replace(t, r"\r\n|\r", "\n")
+    parts = F.array(t) if split == "whole" else F.split(t, r"\n[ \t]*\n" if split == "blocks" else "\n", -1)
+    parts = F.filter(F.transform(parts, normalize_lines), lambda b: b != "")
+    elements = F.transform(parts, lambda b, i: F.struct(
+        F.when(i == 0, F.lit("title")).otherwise(F.lit("text")).alias("type"), b.alias("content")))
+    return F.when(t.isNotNull(), elements)
 
 
 def svg_text(content: Column | str) -> Column:
@@ -180,25 +202,29 @@ def _xml_unescape(s: Column) -> Column:
     return s
 
 
-def parse_to_elements(content: Column | str, mime_type: Column | str) -> Column:
-    """Default document parser: text is split into blocks, an SVG's text elements are read, and
-    any other type gives null. The result is JSON text of a document envelope."""
+def parse_to_elements(content: Column | str, mime_type: Column | str, options: dict | None = None) -> Column:
+    """Default document parser: text is split into elements, an SVG's text elements are read, and
+    any other type gives null. The result is a VARIANT; see ``PARSER_OPTIONS``."""
     c = F.col(content) if isinstance(content, str) else content
     m = F.col(mime_type) if isinstance(mime_type, str) else mime_type
-    return (F.when(m.startswith("text/"), text_elements(lossy_utf8_decode(c)))
-            .when(m.startswith("image/svg"), text_elements(svg_text(c))))
+    text = F.when(m.startswith("text/"), lossy_utf8_decode(c)).when(m.startswith("image/svg"), svg_text(c))
+    return document_variant(text_elements(text, parser_options(options)["text"]))
 
 
 def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "mime_type",
-                 page_decoder_factory=None, parser_factory=None) -> DataFrame:
+                 page_decoder_factory=None, parser_factory=None, options: dict | None = None) -> DataFrame:
     """Route each row by its type: PDFs to the page-text decoder, other types to the element
     parser; a type neither handles is kept with a null ``parsed`` and an ``error``.
 
-    Adds ``parsed`` (JSON text) and ``error``. Routing is per row, and each route sees only its
+    Adds ``parsed`` (VARIANT) and ``error``. Routing is per row, and each route sees only its
     own rows' bytes: the others reach it as null, so a supplied decoder or parser (each run as
     an Arrow-batched UDF created once per task) never receives bytes it would not use. Without
     them the defaults apply: ``default_pdf_pages``, and the block parser for text and SVG.
+    ``options`` are those of ``PARSER_OPTIONS``, or the arguments of a supplied ``parser_factory``,
+    except that ``pdf`` always concerns the pages of PDFs.
     """
+    options = dict(options or {})
+    of_pdf = parser_options({k: options.pop(k) for k in ("pdf",) if k in options})["pdf"]
     content, m = F.col(content_col), F.col(mime_col)
     is_pdf = F.coalesce(m.startswith("application/pdf"), F.lit(False))
     empty = content.isNull() | (F.length(content) == 0)
@@ -206,16 +232,22 @@ def route_parser(df: DataFrame, content_col: str = "content", mime_col: str = "m
     pdf = (default_pdf_pages(pdf_bytes) if page_decoder_factory is None
            else page_decoder_udf(page_decoder_factory)(pdf_bytes))
     pdf_text, pdf_err = page_text(pdf["pages"], pdf["error"])
+    texts = F.array(pdf_text)
+    if of_pdf == "pages":
+        texts = F.filter(F.transform(pdf["pages"], normalize_lines), lambda t: t != "")
+    pdf_elements = F.transform(texts, lambda t: F.struct(F.lit("text").alias("type"), t.alias("content")))
     other_bytes = F.when(~is_pdf & ~empty, content)
     if parser_factory is None:
-        rich = parse_to_elements(other_bytes, m)
+        rich = parse_to_elements(other_bytes, m, options)
         rich_err = F.when(rich.isNull(), F.concat(F.lit("unsupported type: "),
                                                   F.coalesce(m, F.lit("unknown"))))
     else:
-        out = element_parser_udf(parser_factory)(other_bytes, F.coalesce(m, F.lit("")))
-        rich, rich_err = out["parsed"], out["error"]
-    parsed = (F.when(empty, F.lit(None).cast("string"))
-              .when(is_pdf, F.when(pdf_err.isNull(), document_envelope(pdf_text)))
+        out = element_parser_udf(parser_factory, options)(other_bytes, F.coalesce(m, F.lit("")))
+        rich = parse_json_strict(out["parsed"])
+        rich_err = F.coalesce(out["error"], F.when(out["parsed"].isNotNull() & rich.isNull(),
+                                                   F.lit("the parser's answer is not JSON")))
+    parsed = (F.when(empty, F.lit(None).cast("variant"))
+              .when(is_pdf, F.when(pdf_err.isNull(), document_variant(pdf_elements)))
               .otherwise(rich))
     error = (F.when(content.isNull(), F.lit("content not read")).when(empty, F.lit("empty content"))
              .when(is_pdf, pdf_err)
@@ -236,3 +268,12 @@ def join_parsed_provenance(parsed: DataFrame, ingest: DataFrame) -> DataFrame:
     The ingest side is projected to lineage first, so file bytes never enter the join."""
     lineage = ingest.select("content_hash", "path", "length", "modificationTime")
     return parsed.join(lineage, "content_hash")
+
+
+def conversion_lengths(ingest: DataFrame, converted: DataFrame) -> DataFrame:
+    """Byte counts of each document's original and conversion result, paired by content hash; null
+    where there is no conversion. Bytes are measured where they are read, so on streams too the join
+    and its state hold two numbers per document, however long the files are."""
+    original = ingest.select("content_hash", F.length("content").cast("bigint").alias("original_length"))
+    return original.join(converted.select("content_hash", F.length("content").cast("bigint")
+                                          .alias("converted_length")), "content_hash")

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from docspark.functions.hashing import content_hash
 from docspark.functions.jsonvariant import document_elements, elements_to_text, parse_json_strict
@@ -101,56 +102,64 @@ def convert_by_mime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.length("content").alias("converted_length"), "error")
 
 
+def _parsed_bytes(rows: DataFrame, prefer_converted: bool = True, **parsing) -> DataFrame:
+    """Parses ``converted`` where it is present, with its type detected again so that routing sees
+    what it is, else ``content``. ``parsing`` holds options of ``route_parser``."""
+    if prefer_converted:
+        rows = rows.withColumn("mime_type", F.when(F.col("converted").isNotNull(), signature_type("converted").mime_type)
+                               .otherwise(F.col("mime_type")))
+        rows = rows.withColumn("_bytes", F.coalesce("converted", "content"))
+    else:
+        rows = rows.withColumn("_bytes", F.col("content"))
+    return route_parser(rows, content_col="_bytes", **parsing).drop("_bytes")
+
+
 def stage_file_parse(ingest: DataFrame, converted: DataFrame, prefer_converted: bool = True,
-                     keep_errors: bool = False) -> DataFrame:
-    """Align original and converted bytes (inner join on hash) and parse each document.
+                     keep_errors: bool = False, **parsing) -> DataFrame:
+    """Align original and converted bytes (inner join on hash) and parse each document into the
+    VARIANT column ``parsed``.
 
-    With ``prefer_converted`` the converted bytes are parsed when present, with their type
-    detected again so routing sees what they are; otherwise the original bytes are parsed.
+    With ``prefer_converted`` the converted bytes are parsed when present; otherwise the original
+    bytes are parsed. ``parsing`` holds options of ``route_parser``.
     """
     joined = (ingest.select("content_hash", "mime_type", "content")
               .join(converted.select("content_hash", F.col("content").alias("converted")),
                     "content_hash"))
-    if prefer_converted:
-        joined = joined.select(
-            "content_hash",
-            F.when(F.col("converted").isNotNull(), signature_type("converted").mime_type)
-            .otherwise(F.col("mime_type")).alias("mime_type"),
-            F.coalesce("converted", "content").alias("content"))
-    parsed = route_parser(joined)
-    return parsed.select("content_hash", "parsed", *(["error"] if keep_errors else []))
-
-
-def parse_with_conversion(ingest: DataFrame, registry: ConverterRegistry, converters=None,
-                          keep_errors: bool = False) -> DataFrame:
-    """The parse stage when conversion runs in the same job: each row is converted and parsed
-    where it is, so original and converted bytes never need aligning by a join (which would
-    shuffle file bytes on both sides)."""
-    rows = ingest.select("content_hash", "mime_type", "content")
-    converted = convert_by_mime(rows.withColumn("original", F.col("content")), registry,
-                                converters).select(
-        "content_hash", "mime_type", F.col("original").alias("content"),
-        F.col("content").alias("converted"))
-    redetected = converted.select(
-        "content_hash",
-        F.when(F.col("converted").isNotNull(), signature_type("converted").mime_type)
-        .otherwise(F.col("mime_type")).alias("mime_type"),
-        F.coalesce("converted", "content").alias("content"))
-    parsed = route_parser(redetected)
-    return parsed.select("content_hash", "parsed", *(["error"] if keep_errors else []))
+    return _parsed_bytes(joined, prefer_converted, **parsing).select(
+        "content_hash", "parsed", *(["error"] if keep_errors else []))
+
+
+def processed_documents(ingest: DataFrame, registry: ConverterRegistry, converters=None, clock=None,
+                        **parsing) -> DataFrame:
+    """Conversion, parsing and flattening in one pass over ingested files.
+
+    Each row is converted and parsed where it is, so original and converted bytes never need
+    aligning by a join (which would shuffle file bytes on both sides), and no result is computed
+    twice. Returns the columns of all three stages: ``content_hash, modificationTime, length, path,
+    event_timestamp``, ``content`` (converted bytes or null), ``convert_error, parsed`` (VARIANT),
+    ``error`` (of parsing) and ``text``. ``parsing`` holds options of ``route_parser``.
+    """
+    rows = ingest.select("content_hash", "modificationTime", "length", "path", "mime_type", "content")
+    converted = (convert_by_mime(rows.withColumn("original", F.col("content")), registry, converters, keep_errors=True)
+                 .withColumnsRenamed({"content": "converted", "original": "content", "error": "convert_error"}))
+    return _parsed_bytes(converted, **parsing).select(
+        "content_hash", "modificationTime", "length", "path", processing_timestamp(clock).alias("event_timestamp"),
+        F.col("converted").alias("content"), "convert_error", "parsed", "error",
+        elements_to_text(document_elements(F.col("parsed"))).alias("text"))
 
 
 def stage_file_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ingested document converted where a route applies and parsed into elements, with
-    its parse error."""
-    return parse_with_conversion(load(spark, tables_dir, "ingested_files"),
-                                 _routes(spark, tables_dir), keep_errors=True)
+    """Writes the file_parse table: each ingested document converted where a route applies and parsed
+    into a VARIANT of its elements, with its parse error."""
+    documents = processed_documents(load(spark, tables_dir, "ingested_files"), _routes(spark, tables_dir))
+    return stored(documents.select("content_hash", "parsed", "error"), "file_parse")
 
 
-def parse_to_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default element parser over every ingested file, with per-row errors."""
+def parse_to_elements_job(spark: SparkSession, tables_dir: str, **parsing) -> DataFrame:
+    """Elements of every ingested file, with per-row errors; ``parsing`` holds options of
+    ``route_parser``."""
     ingest = load(spark, tables_dir, "ingested_files")
-    return route_parser(ingest.select("content_hash", "mime_type", "content")).select(
+    return route_parser(ingest.select("content_hash", "mime_type", "content"), **parsing).select(
         "content_hash", "mime_type", "parsed", "error")
 
 
@@ -184,12 +193,13 @@ def parse_failures_by_type_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stage_text_extract(parsed: DataFrame, ingest: DataFrame) -> DataFrame:
-    """Flatten parsed documents to text and attach lineage (inner join on hash; the ingest side
-    is cut to lineage columns first, so file bytes never enter the join or its state)."""
+    """Flatten parsed documents (VARIANT, or JSON text of another parser) and attach lineage (inner
+    join on hash; the ingest side is cut to lineage columns first, so file bytes never enter the
+    join or its state)."""
     lineage = ingest.select("content_hash", "modificationTime", "length", "path")
-    text = parsed.select("content_hash",
-                         elements_to_text(document_elements(parse_json_strict(
-                             F.col("parsed").cast("string")))).alias("text"))
+    is_variant = isinstance(parsed.schema["parsed"].dataType, VariantType)
+    document = F.col("parsed") if is_variant else parse_json_strict("parsed")
+    text = parsed.select("content_hash", elements_to_text(document_elements(document)).alias("text"))
     return text.join(lineage, "content_hash").select(
         "content_hash", "modificationTime", "length", "path", "text")
 
@@ -238,7 +248,7 @@ def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry) -> DataFrame
     """
     parsed = route_parser(with_type_fallback(with_content_hash(files), suffixes)).select(
         "content_hash", F.struct("path", "modificationTime", "length", "mime_type").alias("file"),
-        elements_to_text(document_elements(parse_json_strict("parsed"))).alias("text"), "error")
+        elements_to_text(document_elements(F.col("parsed"))).alias("text"), "error")
     # Copies have equal text and errors; a type taken from the name follows the smallest path.
     return (parsed.groupBy("content_hash")
             .agg(F.min("file").alias("file"), F.min_by("text", "file").alias("text"),

@@ -1,26 +1,23 @@
 """All six stages run incrementally from a folder of files to typed invoice fields.
 
 Each step is a checkpointed ``availableNow`` query that appends to Parquet stage tables and reads
-its inputs from the tables before it, so a second run handles only new files. Conversion,
-parsing and flattening run together over the ingest stream, so the stages need no stream-stream
-joins and keep no join state; the join-aligned form remains available.
+its inputs from the tables before it, so a second run handles only new files. All tables are written
+by Spark's own file sink, which records the files of every finished batch: a batch that runs again
+after a crash adds nothing, and a half-written one is never read. Conversion, parsing and flattening
+run together over the ingest stream into one table that holds the columns of all three, so the
+stages need no stream-stream joins and keep no join state; the join-aligned form remains available.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pyspark import StorageLevel
-
-from docspark.functions.jsonvariant import document_elements, elements_to_text, parse_json_strict
 from docspark.functions.mime import ConverterRegistry, SuffixRegistry
-from docspark.functions.timestamps import processing_timestamp
-from docspark.operators.convert import convert_by_mime
-from docspark.operators.detect import signature_type
-from docspark.operators.parse import route_parser
-from docspark.plans.stages import (stage_file_convert, stage_file_parse, stage_info_extract,
-                                   stage_info_parse, stage_text_extract)
+from docspark.operators.records import INVOICE_DDL
+from docspark.plans.stages import (processed_documents, stage_file_convert, stage_file_parse,
+                                   stage_info_extract, stage_info_parse, stage_text_extract)
 from docspark.sources.tables import run_to_completion, table_stream_read
 from docspark.streaming.ingest import file_ingest_stream
 from docspark.tables import FILE_CONVERT_SCHEMA, FILE_INGEST_SCHEMA, TEXT_EXTRACT_SCHEMA
@@ -36,116 +33,48 @@ def _append(df: DataFrame, location: str, checkpoint: str) -> None:
     run_to_completion(q)
 
 
-def _schema_of(spark: SparkSession, location: str):
-    return spark.read.parquet(location).schema
-
-
 def run_files_to_fields(spark: SparkSession, root: str, base: str, suffixes: SuffixRegistry,
                         registry: ConverterRegistry, converters=None, extractor=None,
-                        joins: bool = False) -> dict:
+                        joins: bool = False, **parsing) -> dict:
     """Run the six stages once over whatever is new below ``root``; stage tables and
-    checkpoints live under ``base``. Returns the stage table locations.
+    checkpoints live under ``base``. Returns the stage table locations. ``parsing`` holds options of
+    ``route_parser``.
 
-    By default conversion, parsing and flattening run in one query over the ingest stream (see
-    ``_convert_parse_text``), so no join keeps state. ``joins=True`` runs them as three queries
+    By default conversion, parsing and flattening run in one query (see ``processed_documents``),
+    and their three stages share one location. ``joins=True`` runs them as three queries
     aligned by stream-stream joins on the content hash, as separately scheduled stages would;
     without a watermark that join state keeps every ingested row, file bytes included.
     """
-    loc = {s: f"{base}/tables/{s}" for s in STAGES}
-    if not joins:
-        return _run_without_joins(spark, root, base, loc, suffixes, registry, converters,
-                                  extractor)
-
-    def ck(name: str) -> str:
-        return f"{base}/checkpoints/{name}"
+    shared = {s: "documents" for s in ("file_convert", "file_parse", "text_extract")} if not joins else {}
+    loc = {s: f"{base}/tables/{shared.get(s, s)}" for s in STAGES}
 
-    _append(file_ingest_stream(spark, root, suffixes), loc["file_ingest"], ck("file_ingest"))
+    def append(name: str, rows: DataFrame) -> None:
+        _append(rows, loc[name], f"{base}/checkpoints/{shared.get(name, name)}")
 
     def ingest() -> DataFrame:
         return table_stream_read(spark, loc["file_ingest"], FILE_INGEST_SCHEMA)
 
-    _append(stage_file_convert(ingest(), registry, converters), loc["file_convert"],
-            ck("file_convert"))
-
-    converted = table_stream_read(spark, loc["file_convert"], FILE_CONVERT_SCHEMA)
-    _append(stage_file_parse(ingest(), converted, keep_errors=True), loc["file_parse"],
-            ck("file_parse"))
-
-    parsed = table_stream_read(spark, loc["file_parse"], "content_hash string, parsed string, "
-                               "error string")
-    lineage = ingest().select("content_hash", "modificationTime", "length", "path")
-    _append(stage_text_extract(parsed, lineage), loc["text_extract"], ck("text_extract"))
-
-    texts = table_stream_read(spark, loc["text_extract"], TEXT_EXTRACT_SCHEMA)
-    _append(stage_info_extract(texts, extractor), loc["info_extract"], ck("info_extract"))
-
-    info = table_stream_read(spark, loc["info_extract"], _schema_of(spark, loc["info_extract"]))
-    _append(stage_info_parse(info), loc["info_parse"], ck("info_parse"))
-    return loc
-
-
-def _convert_parse_text(registry: ConverterRegistry, converters, locations: dict):
-    """``foreachBatch`` writer for the middle stages: each micro-batch of new ingested files is
-    converted once, parsed (converted bytes where present, detected again) and flattened, and
-    the file_convert, file_parse and text_extract tables are appended from it. Original and
-    converted bytes come from the same row, so nothing has to be aligned by a join."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("content_hash", "mime_type", "content", "modificationTime", "length",
-                            "path")
-        converted = (convert_by_mime(rows.withColumn("original", F.col("content")), registry,
-                                     converters, keep_errors=True)
-                     .withColumnRenamed("content", "converted")
-                     .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            converted.select("content_hash", processing_timestamp().alias("event_timestamp"),
-                             F.col("converted").alias("content")) \
-                .write.mode("append").parquet(locations["file_convert"])
-            to_parse = converted.select(
-                "content_hash", "modificationTime", "length", "path",
-                F.when(F.col("converted").isNotNull(), signature_type("converted").mime_type)
-                .otherwise(F.col("mime_type")).alias("mime_type"),
-                F.coalesce("converted", "original").alias("content"))
-            parsed = route_parser(to_parse).drop("content").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                parsed.select("content_hash", "parsed", "error") \
-                    .write.mode("append").parquet(locations["file_parse"])
-                parsed.select("content_hash", "modificationTime", "length", "path",
-                              elements_to_text(document_elements(parse_json_strict("parsed")))
-                              .alias("text")) \
-                    .write.mode("append").parquet(locations["text_extract"])
-            finally:
-                parsed.unpersist()
-        finally:
-            converted.unpersist()
-    return write
-
-
-def _run_without_joins(spark, root, base, loc, suffixes, registry, converters, extractor):
-    def ck(name: str) -> str:
-        return f"{base}/checkpoints/{name}"
-
-    _append(file_ingest_stream(spark, root, suffixes), loc["file_ingest"], ck("file_ingest"))
-    ingest = table_stream_read(spark, loc["file_ingest"], FILE_INGEST_SCHEMA)
-    q = (ingest.writeStream.option("checkpointLocation", ck("convert_parse_text"))
-         .foreachBatch(_convert_parse_text(registry, converters, loc))
-         .trigger(availableNow=True).start())
-    run_to_completion(q)
-    # The first run may find no files, and then no batch has made the table.
-    spark.createDataFrame([], TEXT_EXTRACT_SCHEMA).write.mode("ignore").parquet(loc["text_extract"])
-    # A replayed micro-batch appends its rows again; the next stages keep one row per document
-    # with key-only deduplication state.
-    texts = table_stream_read(spark, loc["text_extract"], TEXT_EXTRACT_SCHEMA) \
-        .dropDuplicates(["content_hash"])
-    extracted = stage_info_extract(texts, extractor)
-    _append(extracted, loc["info_extract"], ck("info_extract"))
-    info = table_stream_read(spark, loc["info_extract"], extracted.schema)
-    _append(stage_info_parse(info), loc["info_parse"], ck("info_parse"))
+    append("file_ingest", file_ingest_stream(spark, root, suffixes))
+    if joins:
+        append("file_convert", stage_file_convert(ingest(), registry, converters))
+        converted = table_stream_read(spark, loc["file_convert"], FILE_CONVERT_SCHEMA)
+        append("file_parse", stage_file_parse(ingest(), converted, keep_errors=True, **parsing))
+        parsed = table_stream_read(spark, loc["file_parse"], "content_hash string, parsed variant, error string")
+        append("text_extract", stage_text_extract(parsed, ingest()))
+    else:
+        append("file_convert", processed_documents(ingest(), registry, converters, **parsing))
+
+    extracted = stage_info_extract(table_stream_read(spark, loc["text_extract"], TEXT_EXTRACT_SCHEMA), extractor)
+    append("info_extract", extracted)
+    append("info_parse", stage_info_parse(table_stream_read(spark, loc["info_extract"], extracted.schema)))
     return loc
 
 
 def fields_summary(spark: SparkSession, info_parse_location: str) -> DataFrame:
-    """Flat view of the typed fields: one row per document."""
-    df = spark.read.parquet(info_parse_location)
+    """Flat view of the typed fields: one row per document, none before the first file."""
+    record = StructType.fromDDL(f"record {INVOICE_DDL}")["record"].dataType
+    schema = StructType.fromDDL("content_hash string, path string")
+    df = spark.read.schema(StructType(schema.fields + record.fields)).parquet(info_parse_location)
     return df.select("content_hash", "path",
                      F.col("invoice.invoiceNumber").alias("invoice_number"),
                      F.col("invoice.invoiceDate").alias("invoice_date"),

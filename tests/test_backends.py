@@ -91,7 +91,7 @@ def test_route_parser_keeps_unsupported_rows(spark):
     got = [(r.parsed is not None, r.error) for r in route_parser(df).collect()]
     assert got == [(True, None), (False, "unsupported type: image/png"), (True, None), (True, None),
                    (False, "empty content")]
-    texts = route_parser(df).select(F.get_json_object("parsed", "$.document.elements[*].content")).collect()
+    texts = route_parser(df).select(F.to_json("parsed")).collect()
     assert "A & B" in texts[3][0] and "page one" in texts[2][0]
 
 
@@ -152,8 +152,8 @@ def test_route_parser_with_supplied_backends(spark):
             ("text/plain", bytearray(b"hello")), ("image/png", bytearray(b"\x89PNG")),
             ("text/plain", bytearray(b""))]
     df = spark.createDataFrame(rows, "mime_type string, content binary")
-    got = [(r.parsed, r.error) for r in route_parser(df, page_decoder_factory=decoder_factory,
-                                                      parser_factory=parser_factory).collect()]
+    got = [(r.parsed and r.parsed.toJson(), r.error) for r in route_parser(
+        df, page_decoder_factory=decoder_factory, parser_factory=parser_factory).collect()]
     assert _json.loads(got[0][0]) == {"document": {"elements": [{"content": "p1\np2", "type": "text"}]}}
     assert got[1] == (None, "ValueError: EOF marker not found")
     assert _json.loads(got[2][0])["document"]["elements"][0]["content"] == "hello"
@@ -162,6 +162,35 @@ def test_route_parser_with_supplied_backends(spark):
 
 
 
+def _contents(parsed):
+    return parsed and [e["content"] for e in parsed.toPython()["document"]["elements"]]
+
+
+def test_parser_options_change_the_elements(spark):
+    rows = [("text/plain", bytearray(b"Title\n\none \n two\n\n\n")), ("application/pdf", bytearray(b"%PDF-1.7\n%x\n a\nb\f \fc"))]
+    df = spark.createDataFrame(rows, "mime_type string, content binary").coalesce(1)
+
+    def elements(**parsing):
+        return [_contents(r.parsed) for r in route_parser(df, **parsing).collect()]
+
+    assert elements() == [["Title", "one\ntwo"], ["a\nb\nc"]]
+    assert elements(options={"text": "lines", "pdf": "pages"}) == [["Title", "one", "two"], ["a\nb", "c"]]
+    assert elements(options={"text": "whole"}) == [["Title\none\ntwo"], ["a\nb\nc"]]
+    with pytest.raises(ValueError):
+        route_parser(df, options={"text": "words"})
+
+    def parser_factory(upper=False):
+        def parse(b, mime):
+            text = b.decode().split()[0]
+            return {"document": {"elements": [{"content": text.upper() if upper else text}]}}
+        return parse
+
+    assert elements(parser_factory=parser_factory)[0] == ["Title"]
+    assert elements(parser_factory=parser_factory, options={"upper": True, "pdf": "pages"}) == [["TITLE"], ["a\nb", "c"]]
+    broken = route_parser(df, parser_factory=lambda: lambda b, m: '{"document":').first()
+    assert (broken.parsed, broken.error) == (None, "the parser's answer is not JSON")
+
+
 def test_pypdf_adapter(spark):
     pytest.importorskip("pypdf")
     from docspark.operators.parse import pypdf_decoder_factory

@@ -4,10 +4,12 @@ import hashlib
 import os
 import tempfile
 
-from docspark.functions.mime import ConverterRegistry, SuffixEntry, SuffixRegistry
+import pytest
+
+from docspark.functions.mime import ConverterRegistry, Route, SuffixEntry, SuffixRegistry
 from docspark.sources.tables import run_to_completion, table_stream_sink
 from docspark.streaming.ingest import file_ingest_stream
-from docspark.streaming.pipeline import run_files_to_fields
+from docspark.streaming.pipeline import fields_summary, run_files_to_fields
 
 SUFFIXES = SuffixRegistry([SuffixEntry("txt", "text/plain", None, None),
                            SuffixEntry("pdf", "application/pdf", None, None)])
@@ -98,8 +100,48 @@ def test_all_stages_start_on_an_empty_folder(spark):
     base = tempfile.mkdtemp(prefix="empty-start-")
     root = os.path.join(base, "landing")
     os.makedirs(root)
-    run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
+    tables = run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
+    assert fields_summary(spark, tables["info_parse"]).count() == 0
     _write(root, "a/1.txt", b"Invoice 17", 1_700_000_000)
     tables = run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
     for stage in ("text_extract", "info_parse"):
         assert spark.read.parquet(tables[stage]).count() == 1
+
+
+@pytest.mark.parametrize("joins", [False, True])
+def test_a_repeated_batch_adds_no_rows(spark, joins):
+    base = tempfile.mkdtemp(prefix="replay-")
+    root, calls = os.path.join(base, "landing"), os.path.join(base, "calls")
+    os.makedirs(calls)
+
+    def convert(mime, content):
+        """Never answers twice alike, as a service may."""
+        tempfile.mkstemp(dir=calls)
+        return content + str(len(os.listdir(calls))).encode()
+
+    def run():
+        routes = ConverterRegistry([Route(1, "text/", "numbered")])
+        return run_files_to_fields(spark, root, base, SUFFIXES, routes, {"numbered": convert}, joins=joins)
+
+    for i in range(3):
+        _write(root, f"a/{i}.txt", b"Invoice Number: %d " % i, 1_700_000_000 + i)
+    run()
+    _write(root, "b/late.txt", b"Invoice Number: 9 ", 1_700_000_100)
+    tables = run()
+    before = {s: sorted(map(repr, spark.read.parquet(t).collect())) for s, t in tables.items()}
+    # As after a crash between writing a batch and recording it as done.
+    repeated = 0
+    for checkpoint in os.listdir(os.path.join(base, "checkpoints")):
+        commits = os.path.join(base, "checkpoints", checkpoint, "commits")
+        last = max((int(n) for n in os.listdir(commits) if n.isdigit()))
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, name)):
+                os.remove(os.path.join(commits, name))
+                repeated += 1
+    assert repeated
+    run()
+    for stage, table in tables.items():
+        rows = spark.read.parquet(table)
+        assert sorted(map(repr, rows.collect())) == before[stage], stage
+        assert rows.count() == rows.select("content_hash").distinct().count() == 4
+    assert fields_summary(spark, tables["info_parse"]).where("invoice_number is not null").count() == 4
