@@ -17,7 +17,7 @@ from docspark.functions.paths import is_hidden_name, landing_folder, path_extens
 from docspark.functions.timestamps import utc_day, utc_timestamp
 from docspark.functions.text import (bad_utf8_sequences, is_valid_utf8, lossy_utf8_decode,
                                      normalize_lines)
-from docspark.operators.dedup import dedup_by_content
+from docspark.operators.dedup import dedup_by_content, distinct_in_place
 from docspark.operators.detect import SignatureModel, detect_with_model, name_type, signature_type
 from docspark.tables import load
 
@@ -65,9 +65,9 @@ def mime_from_filename_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lossy_decoded_contents(files: DataFrame) -> DataFrame:
-    """Each distinct content decoded as UTF-8 with invalid bytes replaced."""
-    distinct = dedup_by_content(files.select("path", "modificationTime", "length", "content"))
-    return distinct.select("content_hash", lossy_utf8_decode("content").alias("text"))
+    """Each distinct content of a table decoded as UTF-8 with invalid bytes replaced, where it is
+    read."""
+    return distinct_in_place(files).select("content_hash", lossy_utf8_decode("content").alias("text"))
 
 
 def lossy_utf8_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,9 +250,7 @@ def approx_distinct_contents_job(spark: SparkSession, tables_dir: str) -> DataFr
 def detect_file_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every distinct content with a supplied model (here the leading-byte model),
     loaded once per task; rows the model rejects keep their error."""
-    distinct = dedup_by_content(_landed(spark, tables_dir).select(
-        "path", "modificationTime", "length", "content"))
-    typed = detect_with_model(distinct, SignatureModel)
+    typed = detect_with_model(distinct_in_place(_landed(spark, tables_dir)), SignatureModel)
     return typed.select("content_hash", "mime_type", "extension", "detect_error")
 
 

@@ -19,7 +19,7 @@ from docspark.functions.mime import ConverterRegistry, SuffixRegistry
 from docspark.functions.structs import provenance_projection
 from docspark.functions.timestamps import processing_timestamp
 from docspark.operators.convert import convert_by_mime
-from docspark.operators.dedup import dedup_by_content, with_content_hash
+from docspark.operators.dedup import distinct_in_place
 from docspark.operators.detect import signature_type, with_type_fallback
 from docspark.operators.extract import extract_key_information
 from docspark.operators.parse import route_parser
@@ -32,14 +32,13 @@ INGEST_COLUMNS = ["path", "modificationTime", "length", "content", "event_timest
 
 
 def stage_file_ingest(files: DataFrame, suffixes: SuffixRegistry,
-                      clock: dt.datetime | str | None = None) -> DataFrame:
+                      clock: dt.datetime | str | None = None, **places) -> DataFrame:
     """One row per distinct content with lineage, hash, processing time and type (batch).
 
-    Deduplicates first -- combining map-side by hash -- and detects the type once per distinct
-    content afterwards; the name-based fallback applies to empty content.
+    Copies are left out first, and the type is detected where a content is read; the name-based
+    fallback applies to empty content. ``files`` and ``places`` are as in ``distinct_in_place``.
     """
-    distinct = dedup_by_content(files.select("path", "modificationTime", "length", "content"))
-    typed = with_type_fallback(distinct, suffixes)
+    typed = with_type_fallback(distinct_in_place(files, **places), suffixes)
     return typed.withColumn("event_timestamp", processing_timestamp(clock)).select(*INGEST_COLUMNS)
 
 
@@ -240,21 +239,15 @@ def stage_info_parse(info: DataFrame, ddl: str = INVOICE_DDL, keep_errors: bool
     return response_to_columns(info, ddl, keep_errors=keep_errors)
 
 
-def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry) -> DataFrame:
-    """Files to deduplicated text with lineage in one query, with no stage tables and no joins.
+def files_to_text_fused(files: DataFrame, suffixes: SuffixRegistry, **places) -> DataFrame:
+    """Files to deduplicated text with lineage in one query, with no stage tables.
 
-    Each file is typed, parsed and flattened where it is read; the deduplicating shuffle carries
-    hash, lineage and text, never file bytes.
+    Each distinct content is typed, parsed and flattened once, where it is read, and neither bytes nor
+    texts are shuffled. ``files`` and ``places`` are as in ``distinct_in_place``.
     """
-    parsed = route_parser(with_type_fallback(with_content_hash(files), suffixes)).select(
-        "content_hash", F.struct("path", "modificationTime", "length", "mime_type").alias("file"),
-        elements_to_text(document_elements(F.col("parsed"))).alias("text"), "error")
-    # Copies have equal text and errors; a type taken from the name follows the smallest path.
-    return (parsed.groupBy("content_hash")
-            .agg(F.min("file").alias("file"), F.min_by("text", "file").alias("text"),
-                 F.min_by("error", "file").alias("error"))
-            .select("content_hash", "file.modificationTime", "file.length", "file.path", "text",
-                    "file.mime_type", "error"))
+    return route_parser(with_type_fallback(distinct_in_place(files, **places), suffixes)).select(
+        "content_hash", "modificationTime", "length", "path",
+        elements_to_text(document_elements(F.col("parsed"))).alias("text"), "mime_type", "error")
 
 
 def files_to_text_fused_job(spark: SparkSession, tables_dir: str) -> DataFrame:
