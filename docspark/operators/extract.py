@@ -1,5 +1,5 @@
-"""Key-information extraction: running an extractor over document text, classifying its
-responses, and finding the field structure of free-form responses."""
+"""Key-information extraction: running an extractor over document text and classifying its
+responses."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docspark.functions.jsonvariant import is_json_object_text, parse_json_strict
+from docspark.functions.jsonvariant import is_json_object_text
+from docspark.functions.text import normalize_lines
 from docspark.functions.timestamps import utc_day
 from docspark.session import stored
 
@@ -46,70 +47,10 @@ def extraction_failure_report(responses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("documents")))
 
 
-def _children(nodes: DataFrame) -> DataFrame:
-    """Children of object and array nodes with their paths ('.key' and '[]' steps), by Spark's
-    ``variant_explode`` (scalars have none)."""
-    spark = nodes.sparkSession
-    exploded = nodes.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).alias("e"))
-    path = F.when(F.col("e.key").isNull(), F.concat(F.col("path"), F.lit("[]"))) \
-        .otherwise(F.concat_ws(".", F.col("path"), F.col("e.key")))
-    return exploded.select("rid", "n", path.alias("path"), F.col("e.value").alias("value"))
-
-
-def response_field_paths(responses: DataFrame) -> DataFrame:
-    """Every field path of every usable response with ``occurrences`` (rows containing it) and
-    a Spark ``type`` able to hold its values.
-
-    Rows with equal text are counted once with their multiplicity. Each level of nesting is one
-    distributed explode of the objects and arrays of the level above, stored in the shared folder,
-    until none is left; all levels are then counted in a single job.
-    """
-    results = responses.select(F.col("info.result").cast("string").alias("result")) \
-        .where(is_json_object_text("result"))
-    texts = results.groupBy("result").agg(F.count(F.lit(1)).alias("n"))
-    root = texts.select(F.sha2("result", 256).alias("rid"), "n", F.lit(None).cast("string")
-                        .alias("path"), parse_json_strict("result").alias("value"))
-    nodes, parents = None, root
-    while nodes is None or not parents.isEmpty():
-        level = stored(_children(parents), "response-fields")
-        nodes = level if nodes is None else nodes.unionByName(level)
-        parents = level.where(F.schema_of_variant("value").rlike("^(OBJECT|ARRAY)<"))
-    occurrences = (nodes.groupBy("path", "rid").agg(F.max("n").alias("n"))
-                   .groupBy("path").agg(F.sum("n").alias("occurrences")))
-    types = nodes.groupBy("path").agg(F.schema_of_variant_agg("value").alias("_t"))
-    spark_type = F.regexp_replace(F.regexp_replace("_t", r"\bOBJECT<", "STRUCT<"),
-                                  r"\bVOID\b", "STRING")
-    return occurrences.join(types, "path").select(
-        F.col("path").alias("field_path"), "occurrences", spark_type.alias("type"))
-
-
-def inferred_record_ddl(responses: DataFrame) -> str:
-    """A struct type able to hold every usable response, inferred in one distributed
-    aggregation (``schema_of_variant_agg``) and returned as DDL for ``response_to_columns``.
-
-    Variant object types become structs and null-only fields strings; the single schema string
-    is the only thing brought to the driver. Inferred decimals fit only the values seen, so they
-    are widened to ``decimal(38, s)``.
-    """
-    results = responses.select(F.col("info.result").cast("string").alias("result")) \
-        .where(is_json_object_text("result"))
-    row = results.agg(F.schema_of_variant_agg(parse_json_strict("result")).alias("s")).first()
-    if row is None or row["s"] is None:
-        return "struct<>"
-    import re
-    ddl = re.sub(r"\bOBJECT<", "STRUCT<", row["s"])
-    ddl = re.sub(r"\bVOID\b", "STRING", ddl)
-    return re.sub(r"\bDECIMAL\((\d+),\s*(\d+)\)", lambda m: f"DECIMAL(38,{m[2]})", ddl)
-
-
-def schema_drift(paths: DataFrame, declared: tuple) -> DataFrame:
-    """Field paths the declared record does not know, with their occurrences."""
-    return paths.where(~F.col("field_path").isin(list(declared))) \
-        .select("field_path", "occurrences")
-
-
-# Rule-based extraction spec: record field -> regular expression with one capture group,
-# applied to document text. A trained model can replace it through ``extract_with_client``.
+# Rule-based extraction spec: record field -> regular expression with one capture group, applied to
+# the line index of a document (see ``line_index``) with single spaces between words. A trained model
+# can replace it through ``extract_with_client``. No pattern can run over the same text more than a
+# few times, so long documents take time in proportion to their length.
 INVOICE_PATTERNS = {
     "invoice.invoiceNumber": r"(?im)^\s*invoice\s*(?:number|no\.?|#)\s*:?\s*(\S+)",
     "invoice.invoiceDate": r"(?im)^\s*invoice\s+date\s*:?\s*(\d{4}-\d{2}-\d{2})",
@@ -124,8 +65,8 @@ INVOICE_PATTERNS = {
     "shipTo.name": r"(?im)^\s*ship\s+to\s*:?\s*\n\s*([^\n]+)",
     "shipTo.attention": r"(?im)^\s*attn\.?\s*:?\s*(.+?)\s*$",
     "totals.subtotal": r"(?im)^\s*subtotal\s*:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
-    "totals.tax": r"(?im)^\s*(?:sales\s+)?tax[^\n:]*:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
-    "totals.shipping": r"(?im)^\s*(?:shipping|freight)[^\n:]*:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
+    "totals.tax": r"(?im)^\s*(?:sales\s+)?tax[^\n:]{0,60}:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
+    "totals.shipping": r"(?im)^\s*(?:shipping|freight)[^\n:]{0,60}:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
     "totals.total": r"(?im)^\s*(?:invoice\s+)?total\s*:?\s*[A-Z]{0,3}\s*\$?\s*(-?[\d,]+\.\d{2})",
 }
 _NUMERIC = {"invoice.amountDue.value", "totals.subtotal", "totals.tax", "totals.shipping",
@@ -149,18 +90,23 @@ def _nest(flat: dict) -> Column:
 
 # A line-item row of the invoice table (line number, part, description, ordered, shipped, unit
 # price, amount), optionally followed by a line of comma-separated serial numbers.
-LINE_ITEM_PATTERN = (r"(?m)^[ \t]*(\d+)[ \t]+(\S+)[ \t]+(.+?)[ \t]+(-?\d+)[ \t]+(-?\d+)[ \t]+"
-                     r"(-?[\d,]+\.\d{2})[ \t]+(-?[\d,]+\.\d{2})[ \t]*"
-                     r"(?:\n[ \t]*S/N:[ \t]*([^\n]*))?")
-# Address blocks: the lines between a party's name and the next section.
+LINE_ITEM_PATTERN = (r"(?m)^(\d++)[ \t]++(\S++)[ \t]++(.+?)[ \t]++(-?\d++)[ \t]++(-?\d++)[ \t]++"
+                     r"(-?[\d,]++\.\d{2})[ \t]++(-?[\d,]++\.\d{2})[ \t]*+"
+                     r"(?:\nS/N:[ \t]*+([^\n]*))?")
+# Address blocks: the lines between a party's name and the next section, after the first header.
 ADDRESS_PATTERNS = {
-    "seller": r"(?s)\A[ \t\n]*[^\n]+\n(.*?)\n[^\n]*(?i:invoice)[^\n]*\n",
-    "buyer": r"(?is)bill[ \t]+to[ \t]*:?[ \t]*\n[ \t\n]*[^\n]+\n(.*?)\n[ \t\n]*ship[ \t]+to",
-    "shipTo": (r"(?is)ship[ \t]+to[ \t]*:?[ \t]*\n[ \t\n]*[^\n]+\n(?:[ \t]*attn[^\n]*\n)?(.*?)"
-               r"\n[ \t\n]*line[ \t]+part"),
+    "seller": r"(?s)\A[^\n]+\n(.*?)\n[^\n]*(?i:invoice)[^\n]*\n",
+    "buyer": r"(?is)\A(?>.*?bill[ \t]+to[ \t]*:?\n)[^\n]+\n(.*?)\nship[ \t]+to",
+    "shipTo": r"(?is)\A(?>.*?ship[ \t]+to[ \t]*:?\n)[^\n]+\n(?:attn[^\n]*\n)?(.*?)\nline[ \t]+part",
 }
 
 
+def line_index(text: Column | str) -> Column:
+    """A text's lines without blank ones and without white space at their edges: what the extraction
+    patterns look through, so that each label is tried once per line that says something."""
+    return normalize_lines(text)
+
+
 def _money(c: Column) -> Column:
     return F.regexp_replace(c, ",", "").try_cast("decimal(18,2)")
 
@@ -189,21 +135,27 @@ def rule_based_response(text: Column | str, patterns: dict | None = None) -> Col
     stand-in for a model: it finds labelled fields and the line-item table, not free-form
     ones). Amounts lose their thousands separators and become JSON numbers; an empty text is an
     error."""
-    t = F.col(text) if isinstance(text, str) else text
     patterns = INVOICE_PATTERNS if patterns is None else patterns
-    flat = {}
-    for path, pat in patterns.items():
-        v = F.nullif(F.regexp_extract(t, pat, 1), F.lit(""))
-        flat[path] = _money(v) if path in _NUMERIC else v
-    flat["totals.currency"] = flat.get("invoice.amountDue.currency")
-    for party, pat in ADDRESS_PATTERNS.items():
-        flat[f"{party}.address"] = F.when(F.regexp_like(t, F.lit(pat)),
-                                          _lines(F.regexp_extract(t, pat, 1)))
-    flat["lineItems"] = _line_items(t)
-    result = F.to_json(_nest(flat))
-    ok = t.isNotNull() & (F.length(F.trim(t)) > 0)
-    return F.struct(F.when(ok, result).alias("result"),
-                    F.when(~ok | t.isNull(), F.lit("no text to extract from")).alias("error"))
+
+    def read(lines: Column) -> Column:
+        t, spaced = lines["t"], lines["spaced"]
+        flat = {}
+        for path, pat in patterns.items():
+            v = F.nullif(F.regexp_extract(spaced, pat, 1), F.lit(""))
+            flat[path] = _money(v) if path in _NUMERIC else v
+        flat["totals.currency"] = flat.get("invoice.amountDue.currency")
+        for party, pat in ADDRESS_PATTERNS.items():
+            flat[f"{party}.address"] = F.when(F.regexp_like(t, F.lit(pat)),
+                                              _lines(F.regexp_extract(t, pat, 1)))
+        flat["lineItems"] = _line_items(t)
+        ok = t.isNotNull() & (F.length(t) > 0)
+        return F.struct(F.when(ok, F.to_json(_nest(flat))).alias("result"),
+                        F.when(~ok | t.isNull(), F.lit("no text to extract from")).alias("error"))
+
+    # Arrays of one element, so that each form of the text is computed once for all patterns.
+    indexed = F.transform(F.array(line_index(text)), lambda t: F.struct(
+        t.alias("t"), F.regexp_replace(t, r"[ \t]+", " ").alias("spaced")))
+    return F.element_at(F.transform(indexed, read), 1)
 
 
 def extract_with_client(df: DataFrame, client_factory: Callable[[], Callable[[list], list]],

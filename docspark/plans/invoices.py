@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docspark.functions.text import UNICODE_SPACE
+from docspark.operators.fields import inferred_columns
 from docspark.operators.records import (document_records, invoice_records, line_items,
                                        response_to_columns)
 from docspark.tables import load
@@ -353,9 +354,7 @@ def response_to_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inferred_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses parsed with a schema inferred from the responses themselves, so fields the
     declared record does not know (notes, confidence) become columns too."""
-    from docspark.operators.extract import inferred_record_ddl
-    responses = _responses(spark, tables_dir)
-    return response_to_columns(responses, ddl=inferred_record_ddl(responses))
+    return inferred_columns(_responses(spark, tables_dir))
 
 
 def seller_buyer_network(responses: DataFrame) -> DataFrame:

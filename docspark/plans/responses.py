@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from docspark.functions.structs import flatten_struct
 from docspark.functions.text import line_count, term_hits, word_count
-from docspark.operators.extract import (extraction_error_capture, extraction_failure_report,
-                                        response_field_paths, schema_drift)
+from docspark.operators.extract import (extraction_error_capture, extraction_failure_report)
+from docspark.operators.fields import response_field_paths, schema_drift
 from docspark.operators.graph import connected_components
 from docspark.operators.records import DECLARED_PATHS, document_records
 from docspark.tables import load
@@ -44,7 +44,7 @@ def infer_response_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def schema_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response fields the declared invoice record does not know, with how often they occur."""
-    return schema_drift(response_field_paths(_responses(spark, tables_dir)), DECLARED_PATHS)
+    return schema_drift(_responses(spark, tables_dir), DECLARED_PATHS)
 
 
 def text_term_search(responses: DataFrame, terms=SEARCH_TERMS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Pluggable backends run as Spark jobs: loaded once per task, isolated per row."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +132,19 @@ def test_rule_based_extractor(spark):
     assert rows[1].r.result is None and rows[1].r.error
 
 
+@pytest.mark.parametrize("filler", ["\n", " \n", "x ", "bill to:\nA\n", "ship to:\n", "tax 11 ", "1 a b 2 3 ", "terms ", "9"])
+def test_extraction_time_follows_the_length(spark, filler):
+    # made-up text for the test: an invoice number behind 100,000 characters or more of filler
+    text = "Seller\n" + filler * 100_000 + "\nInvoice Number: INV-7\n"
+    df = spark.createDataFrame([(text,)], "text string").cache()
+    df.count()
+    spark.createDataFrame([("warm",)], "text string").select(rule_based_response("text")).collect()
+    start = time.perf_counter()
+    result = df.select(rule_based_response("text").result).first()[0]
+    assert time.perf_counter() - start < 5
+    assert '"invoiceNumber":"INV-7"' in result
+
+
 def test_route_parser_with_supplied_backends(spark):
     import json as _json
 
@@ -206,19 +221,46 @@ def test_resvg_adapter():
     assert png.startswith(b"\x89PNG")
 
 
+def _responses(spark, *texts):
+    # made-up responses for the tests
+    rows = [(f"h{i}", f"p/{i}", {"result": t, "error": None}) for i, t in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, "content_hash string, path string, info struct<result: string, error: string>")
+
+
 def test_inferred_schema_parse(spark):
-    from docspark.operators.extract import inferred_record_ddl
-    from docspark.operators.records import response_to_columns
-    # made-up responses for the test, one with an extra field and one unusable
-    rows = [("h1", "p/1", {"result": '{"invoice": {"invoiceNumber": "A-1", "total": 10.5}, "notes": "x"}', "error": None}),
-            ("h2", "p/2", {"result": '{"invoice": {"invoiceNumber": "A-2", "total": 7}}', "error": None}),
-            ("h3", "p/3", {"result": "not json", "error": None})]
-    df = spark.createDataFrame(rows, "content_hash string, path string, "
-                                     "info struct<result: string, error: string>")
-    ddl = inferred_record_ddl(df)
-    out = response_to_columns(df, ddl=ddl)
+    from docspark.operators.fields import inferred_columns
+    out = inferred_columns(_responses(
+        spark, '{"invoice": {"invoiceNumber": "A-1", "total": 10.5}, "notes": "x"}',
+        '{"invoice": {"invoiceNumber": "A-2", "total": 7}}', "not json"))
     assert out.columns == ["content_hash", "path", "invoice", "notes"]
     got = {r.content_hash: (r.invoice.invoiceNumber if r.invoice else None, r.notes,
                             None if r.invoice is None else float(r.invoice.total))
            for r in out.collect()}
     assert got == {"h1": ("A-1", "x", 10.5), "h2": ("A-2", None, 7.0), "h3": (None, None, None)}
+
+
+@pytest.mark.parametrize("texts,columns,values", [
+    (['{"Notes": 1, "notes": "a"}'], ["Notes", "notes_2"], [(1, "a")]),
+    (['{"Notes": 1}', '{"notes": "a"}'], ["Notes", "notes_2"], [(1, None), (None, "a")]),
+    (['{"path": true, "": 2, "a.b\'\\"c": [1, 2.5]}'], ["field", "a.b'\"c", "path_2"], [(2, [1, 2.5], True)]),
+    (['{"VOID": {"VOID": 2}, "OBJECT": null}'], ["OBJECT", "VOID"], [(None, (2,))]),
+    (["[]", None], [], [(), ()]),
+    (['{"a": [{"b": 1}, {"b": 12345678901234567890}], "c": 1e3, "d": [], "e": [1, "x"], "f": [[true]]}'],
+     ["a", "c", "d", "e", "f"], [([(1,), (12345678901234567890,)], 1000.0, [], ["1", "x"], [[True]])])])
+def test_inferred_columns_of_odd_responses(spark, tmp_path, texts, columns, values):
+    from docspark.operators.fields import inferred_columns
+    out = inferred_columns(_responses(spark, *texts))
+    assert out.columns == ["content_hash", "path", *columns]
+    out.write.parquet(str(tmp_path / "columns"))
+    assert [tuple(r)[2:] for r in spark.read.parquet(str(tmp_path / "columns")).orderBy("content_hash").collect()] == values
+
+
+def test_types_of_field_paths(spark):
+    from docspark.operators.fields import inferred_columns, response_field_paths
+    responses = _responses(spark, '{"VOID": {"VOID": 2}, "x": {"A": 1, "a": 2}}', '{"x": {"A": 2.25}, "y": "\\ud800"}', "{")
+    rows = {r.field_path: (r.occurrences, r.type) for r in response_field_paths(responses).collect()}
+    assert rows == {"VOID": (1, "STRUCT<`VOID`: BIGINT>"), "VOID.VOID": (1, "BIGINT"), "x": (2, "VARIANT"),
+                    "x.A": (2, "DECIMAL(38,2)"), "x.a": (1, "BIGINT"), "y": (1, "STRING")}
+    assert {r.type for r in response_field_paths(responses, max_fields=2).collect()} == {"VARIANT"}
+    few = inferred_columns(responses, max_fields=2)
+    assert few.columns == ["content_hash", "path", "VOID", "x"] and few.where("x is not null").count() == 2

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docspark.functions.jsonvariant import is_json_object_text, json_valid
-from docspark.operators.extract import response_field_paths, rule_based_response
+from docspark.operators.extract import rule_based_response
+from docspark.operators.fields import response_field_paths
 from docspark.operators.graph import components
 from docspark.operators.parse import formfeed_pdf_pages, svg_text
 
