@@ -14,7 +14,7 @@ from docspark.llm.common import documents, map_texts
 from docspark.tables import load
 
 BUCKETS = 1024
-# Documents the model is fitted on, the first of each kind in hash order.
+# Documents the model is fitted on unless told otherwise, the first of each kind in hash order.
 POSITIVES, UNLABELLED = 4000, 8000
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 ACCEPT = 0.3  # smallest score of an accepted document
@@ -103,45 +103,58 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> PositiveUnlabelledModel:
+def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, positives: int = POSITIVES,
+          unlabelled: int = UNLABELLED) -> PositiveUnlabelledModel:
     """Fits the model on documents labelled good and on unlabelled ones.
 
     Held-out labels are never read. The share of good documents is estimated from all other
-    labels unless given. The samples hold at most ``POSITIVES`` and ``UNLABELLED`` documents.
+    labels unless given. The samples hold at most ``positives`` and ``unlabelled`` documents, about
+    4 KB each in the task that fits the model; only the weights come back.
     """
     known = labels.where("quality is not null").where(~held_out())
     if prior is None:
         share = known.agg(F.avg("quality")).first()[0]
         prior = DEFAULT_PRIOR if share in (None, 0.0, 1.0) else share
     by_hash = [F.xxhash64("doc_id", F.lit(3)), F.col("doc_id")]
-    chosen = (known.where("quality = 1").select("doc_id").orderBy(*by_hash).limit(POSITIVES)
+    chosen = (known.where("quality = 1").select("doc_id").orderBy(*by_hash).limit(positives)
               .withColumn("good", F.lit(True))
               .unionByName(docs.where(~held_out()).select("doc_id").orderBy(*by_hash)
-                           .limit(UNLABELLED).withColumn("good", F.lit(False))))
+                           .limit(unlabelled).withColumn("good", F.lit(False))))
     sample = map_texts(docs.join(F.broadcast(chosen), "doc_id"), [("features", pa.binary())],
                        lambda texts: [(features(t).astype(np.float16).tobytes(),) for t in texts], keep=("doc_id", "good"))
-    rows = sample.orderBy("doc_id", "good").limit(POSITIVES + UNLABELLED).toArrow()
-    vectors = np.empty((len(rows), BUCKETS + 3), np.float16)  # at most 25 MB
-    for i, value in enumerate(rows["features"]):
-        vectors[i] = np.frombuffer(value.as_buffer(), np.float16)
-    good = np.array(rows["good"].to_pylist(), bool)
-    del rows
-    if not good.any() or good.all():
+    rows = sample.orderBy("doc_id", "good").limit(positives + unlabelled).withColumn("one", F.lit(0))
+
+    schema = pa.schema([("mean", pa.binary()), ("scale", pa.binary()), ("weights", pa.binary()), ("bias", pa.float64())])
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("good", "ascending"), ("features", "ascending")])
+        good = np.array(table["good"].to_pylist(), bool)
+        vectors = np.empty((len(good), BUCKETS + 3), np.float16)
+        for i, value in enumerate(table["features"]):
+            vectors[i] = np.frombuffer(value.as_buffer(), np.float16)
+        if not good.any() or good.all():
+            return schema.empty_table()
+        model = PositiveUnlabelledModel.fit(vectors[good], vectors[~good], prior)
+        return pa.table([[getattr(model, n).astype(np.float32).tobytes()] for n in schema.names[:3]] + [[model.bias]],
+                        schema=schema)
+
+    row = rows.groupBy("one").applyInArrow(fit, "mean binary, scale binary, weights binary, bias double").first()
+    if row is None:
         flat = np.zeros(BUCKETS + 2)
         return PositiveUnlabelledModel(flat, flat + 1, flat, float(np.log(prior / (1 - prior))))
-    return PositiveUnlabelledModel.fit(vectors[good], vectors[~good], prior)
+    return PositiveUnlabelledModel(*(np.frombuffer(row[n], np.float32) for n in ("mean", "scale", "weights")),
+                                   row["bias"])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT,
-                   prior: float | None = None) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT, **training) -> DataFrame:
     """Quality score of every whole text: ``doc_id, held_out, score, predicted``.
 
     ``score`` runs from 0 to 1 and is higher for texts that are likelier good; ``predicted`` is 1
     from ``accept`` up. Only the text enters a score. Null and empty texts are scored as texts
     without features; repeated rows are scored each; null labels are ignored. Without labels every
-    document gets the prior. Other columns are not read.
+    document gets the prior. Other columns are not read. ``training`` holds options of ``train``.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, prior))
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, **training))
 
     def score(texts):
         if not texts:

@@ -63,7 +63,7 @@ def test_agrees_with_labels(spark, sf001, operator, good, score):
 def test_risk_needs_no_bad_examples():
     rng = np.random.default_rng(0)
     good, bad = rng.normal(1, 1, (900, 4)), rng.normal(-1, 1, (300, 4))
-    length = np.full((1200, 1), 1e6)
+    length = np.ones((1200, 1))  # long enough for the other features to count in full
     rows = np.hstack([np.vstack([good, bad]), length]).astype(np.float32)
     model = PositiveUnlabelledModel.fit(rows[:450], rows[450:], 0.6)
     # The best possible rule gets 97.7 % of these overlapping classes right.
