@@ -11,7 +11,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField,
+from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, LongType, StructField,
                                StructType)
 
 from docspark.llm.common import documents, packed, stored, unpacked
@@ -31,13 +31,12 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     64-bit hashes of its distinct words, and all its words as positions in those."""
     schema = StructType([
         StructField("block", LongType()), StructField("doc_ids", ArrayType(docs.schema["doc_id"].dataType)),
-        StructField("is_target", ArrayType(BooleanType())), StructField("sizes", ArrayType(LongType())),
-        StructField("n_words", LongType()), StructField("n_target", LongType()),
+        StructField("sizes", ArrayType(LongType())), StructField("n_words", LongType()),
         StructField("vocabulary", BinaryType()), StructField("words", BinaryType())])
 
     def cut(batches):
         block = TaskContext.get().partitionId() << 32
-        ids, targets, found, size = [], [], [], 0
+        ids, found, size = [], [], 0
         places = defaultdict()
         places.default_factory = places.__len__
 
@@ -45,27 +44,38 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, places), np.uint64, len(places))
             sizes = [len(f) for f in found]
             return pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([ids], pa.list_(id_type)), pa.array([targets]), pa.array([sizes]),
-                 pa.array([sum(sizes)]), pa.array([sum(s for s, t in zip(sizes, targets) if t)]),
+                [pa.array([block]), pa.array([ids], pa.list_(id_type)), pa.array([sizes]), pa.array([sum(sizes)]),
                  pa.array([packed(hashes)]), pa.array([packed(np.concatenate(found))])], names=schema.names)
 
         for batch in batches:
             id_type = batch.column(0).type
-            for doc_id, is_target, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (text or b"").lower().split()
                 ids.append(doc_id)
-                targets.append(is_target)
                 found.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
                 size += len(words) + 1
                 if size >= block_words:
                     yield row()
                     block += 1
-                    ids, targets, found, size = [], [], [], 0
+                    ids, found, size = [], [], 0
                     places.clear()
         if ids:
             yield row()
 
-    return docs.select("doc_id", "is_target", F.col("text").cast("binary")).mapInArrow(cut, schema)
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, schema)
+
+
+def _with_targets(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Adds ``is_target`` per document of each block, and their words as ``n_target``. Only ids are
+    joined with ids, never texts."""
+    targets = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
+    flags = (blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("at", "d"))
+             .select("block", "at", F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").alias("size"))
+             .join(targets, "doc_id", "left").withColumn("_target", F.coalesce("_target", F.lit(False)))
+             .groupBy("block").agg(F.sum(F.when(F.col("_target"), F.col("size")).otherwise(0)).alias("n_target"),
+                                   F.array_sort(F.collect_list(F.struct("at", "_target"))).alias("f"))
+             .select("block", "n_target", F.col("f._target").alias("is_target")))
+    return blocks.join(stored(flags, "target-flags"), "block")
 
 
 def _grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -127,24 +137,22 @@ def _corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
 
 
 def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per-word loss of a target model less that of a background model, for each document.
+    """Mean loss per word under a target and a background model, for each document.
 
     Both are bigram models over all words of the corpus that back off to single words. The
     background model counts all of ``docs``, the target model the documents in ``target_ids``, and
-    the document being scored is left out of both. With the target's part of the occurrences of a
-    word or pair as its share, a word's loss difference is the log of the share of the word before
-    it over the share of the pair. Shares are smoothed: a pair's towards what its two words suggest,
-    a word's towards that of all words, so what occurs nowhere else adds nothing of its own.
+    the document being scored is left out of both. The target's probability of a word is that of the
+    background times the share of the pair over the share of the word before it, where a share is the
+    target's part of all occurrences. Shares are smoothed: a pair's towards what its two words suggest,
+    a word's towards that of all words, so what occurs nowhere else sets the models apart by nothing.
 
-    Returns ``doc_id, n_words, loss_difference`` per input row; the lower, the closer to the target.
+    Returns ``doc_id, n_words, loss_difference`` (target less background; the lower, the closer to the
+    target), ``target_loss`` and ``background_loss`` per input row.
     Null texts and texts without words get 0. Null target ids are ignored, repeated ones count
     once. Expects unique, non-null ids; other columns are not read. ``block_words`` bounds the
     memory of a task and does not change the scores.
     """
-    targets = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("_target", F.lit(False)).alias("is_target"))
-    blocks = stored(_blocks(marked, block_words), "word-blocks")
+    blocks = _with_targets(stored(_blocks(docs, block_words), "word-blocks"), target_ids)
     sums = blocks.agg(F.sum("n_words"), F.sum("n_target")).first()
     all_words, target_words = sums[0] or 0, sums[1] or 0
     counts = _corpus_counts(blocks, max(MIN_BUCKETS, all_words // block_words))
@@ -158,25 +166,33 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int =
                          for c in ("target", "total"))
         doc = np.repeat(np.arange(len(sizes)), sizes)
 
-        def share(at, doc, expected):
-            """Smoothed shares of words or pairs without the occurrences in their own document."""
+        def elsewhere(at, doc):
+            """Occurrences of words or pairs in other documents: in the target, and in all."""
             _, same, times = np.unique(doc * len(keys) + at, return_inverse=True, return_counts=True)
             own = times[same]
-            return ((target[at] - own * is_target[doc] + SMOOTHING * expected)
-                    / (total[at] - own + SMOOTHING))
+            return target[at] - own * is_target[doc], total[at] - own
+
+        def smoothed(part, whole, expected):
+            return (part + SMOOTHING * expected) / (whole + SMOOTHING)
 
-        overall = ((target_words - sizes * is_target + 1e-9) / (all_words - sizes + 1e-9))[doc]
-        words = share(word_at, doc, overall)
+        others = (all_words - sizes)[doc]
+        overall = (target_words - sizes * is_target + 1e-9)[doc] / (others + 1e-9)
+        in_target, in_all = elsewhere(word_at, doc)
+        words = smoothed(in_target, in_all, overall)
         gain = np.log(words / overall)
-        before = words[second - 1]
-        pairs = share(pair_at, doc[second], before * words[second] / overall[second])
-        gain[second] = np.log(pairs / before)
-        loss = -np.bincount(doc, gain, len(sizes)) / np.maximum(sizes, 1)
+        # A word that no other document has is taken to be as rare as one in all of them.
+        chance = smoothed(in_all, others, 1 / (others + 1))
+        before, pairs = words[second - 1], elsewhere(pair_at, doc[second])
+        gain[second] = np.log(smoothed(*pairs, before * words[second] / overall[second]) / before)
+        chance[second] = smoothed(pairs[1], in_all[second - 1], chance[second])
+        difference, background = (-np.bincount(doc, v, len(sizes)) / np.maximum(sizes, 1) + 0.0
+                                  for v in (gain, np.log(chance)))
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": sizes,
-                         "loss_difference": loss + 0.0})
+                         "loss_difference": difference, "target_loss": background + difference,
+                         "background_loss": background})
 
     schema = StructType([docs.schema["doc_id"], StructField("n_words", LongType()),
-                         StructField("loss_difference", DoubleType())])
+                         *(StructField(n, DoubleType()) for n in ("loss_difference", "target_loss", "background_loss"))])
     return (blocks.select("block", "doc_ids", "is_target", "sizes", "vocabulary", "words").groupBy("block")
             .cogroup(counts.groupBy("block")).applyInArrow(score, schema))
 

@@ -159,8 +159,17 @@ def test_losses_match_plain_bigram_models(spark, make_docs, prose):
     targets = spark.createDataFrame([(i,) for i in range(1, 16)], "doc_id long")
     expected = plain_losses(texts, range(1, 16))
     for options in ({}, {"block_words": 200}):  # a block per task and many
-        got = {r.doc_id: r.loss_difference for r in loss_differences(docs, targets, **options).collect()}
-        assert got == pytest.approx(expected)
+        rows = {r.doc_id: r for r in loss_differences(docs, targets, **options).collect()}
+        assert {i: r.loss_difference for i, r in rows.items()} == pytest.approx(expected)
+        assert all(r.target_loss == pytest.approx(r.background_loss + r.loss_difference) for r in rows.values())
+    words = [(t or "").encode().lower().split() for t in texts]
+    others = words[:30] + words[31:]
+    singles, pairs = Counter(w for d in others for w in d), Counter(p for d in others for p in zip(d, d[1:]))
+    n, loss = sum(singles.values()), 0
+    for before, word in zip([None, *words[30]], words[30]):
+        chance = (singles[word] + 5 / (n + 1)) / (n + 5)
+        loss -= math.log(chance if before is None else (pairs[before, word] + 5 * chance) / (singles[before] + 5))
+    assert rows[31].background_loss == pytest.approx(loss / len(words[30]))
 
 
 def test_losses_see_the_order_of_words(spark, make_docs):
