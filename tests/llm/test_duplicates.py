@@ -1,10 +1,11 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 
 from docspark.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
-from docspark.llm.repeated_passages import (repeated_passages, window_hashes, windows,
+from docspark.llm.repeated_passages import (chunks, repeated_passages, window_hashes, windows,
                                             without_repeated_passages)
 
 
@@ -77,6 +78,64 @@ def test_short_passages_are_found_whole(make_docs, prose):
         i: shared[i - 121] for i in range(121, 241)}
 
 
+def plain_passages(texts, size):
+    """Searches every window of whole words in all earlier texts."""
+    found = {}
+    for i, text in enumerate(texts):
+        words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+        spans = []
+        for a, (start, _) in enumerate(words):
+            end = next((e for _, e in words[a:] if e - start >= size), None)
+            if end and any(f" {text[start:end]} " in f" {t} " for t in texts[:i]):
+                spans.append((start, end))
+        for end in (e for _, e in words):
+            start = max((s for s, _ in words if end - s >= size), default=None)
+            if start is not None and any(f" {text[start:end]} " in f" {t} " for t in texts[:i]):
+                spans.append((start, end))
+        merged = []
+        for start, end in sorted(spans):
+            if merged and start <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], end)
+            else:
+                merged.append([start, end])
+        if merged:
+            found[i + 1] = merged
+    return found
+
+
+def test_passages_match_a_plain_search(make_docs, prose):
+    rng = random.Random(8)
+    texts = [prose(i, 60) for i in range(30)]
+    for i in range(30, 70):  # pieces of earlier texts, some just too short, one of them in many texts
+        parts = [texts[0][:150].rsplit(" ", 1)[0]] if i % 3 == 0 else []
+        for _ in range(3):
+            words = rng.choice(texts).split(" ")
+            at = rng.randrange(max(len(words) - 8, 1))
+            parts += [prose(1000 + rng.randrange(10 ** 6), 8), " ".join(words[at:at + rng.randint(8, 40)])]
+        texts.append(" ".join(parts + parts[-1:] * (i % 5 == 0)))
+    got = {}
+    for r in repeated_passages(make_docs(texts), min_passage=100).orderBy("doc_id", "start").collect():
+        got.setdefault(r.doc_id, []).append([r.start, r.end])
+        assert max(r.first_ids) < r.doc_id
+    assert got == plain_passages(texts, 100)
+
+
+def test_chunks_survive_insertions(prose):
+    data = prose(9, 3000).encode()
+    cut = lambda d: {d[a:b] for a, b in zip(*chunks(d))}
+    lengths = [len(c) for c in cut(data)]
+    assert min(lengths) >= 20 and max(lengths) <= 52 and len(lengths) > len(data) / 40
+    assert len(cut(data) - cut(data[:5000] + b"new" + data[5000:])) <= 8
+    for start in range(0, 5000, 37):  # every 100 bytes hold a chunk that is found in any company
+        part = data[start:start + 100]
+        assert cut(b"before " * 20 + part + b" after" * 20) & cut(data[max(start - 300, 0):start + 400])
+
+
+def test_passages_of_documents_without_an_id(spark, prose):
+    docs = spark.createDataFrame([(1, prose(1)), (None, prose(1)), (3, prose(1))], "doc_id long, text string")
+    assert [r.doc_id for r in repeated_passages(docs).collect()] == [3]
+
+
 def test_repeated_passages(make_docs, prose, odd_texts):
     shared = [prose(100 + i, 80) for i in range(20)]
     texts = [f"{prose(200 + i, 90)} {shared[i % 20]} {prose(300 + i, 90)}" for i in range(40)]
