@@ -1,7 +1,10 @@
 """Corpus preparation from raw documents to token files, in stages that each write a table.
 
 Every stage takes ``(spark, docs, tables_dir)`` and works on all documents that the stage before it
-kept. All but the last return the columns of ``docs``.
+kept. All but the last return the columns of ``docs``, extra ones included, and an empty table gives an
+empty one. Document ids are unique; a null text counts as empty. Such texts are scored like any other
+by the classifier, are near duplicates of nothing, hold no benchmark item and no words for the mixture,
+which leaves them out. Null labels, benchmark texts and sources are allowed.
 """
 
 from __future__ import annotations

@@ -51,6 +51,14 @@ def map_texts(docs: DataFrame, fields: list[tuple[str, pa.DataType]],
     return docs.select(*keep, text.alias("_text")).mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many ``_`` behind it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def packed(values: np.ndarray) -> bytes:
     """Compressed 64-bit integers, byte by byte: the upper bytes of small ones are all alike."""
     return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
-from docspark.llm.common import documents, stored, with_positions
+from docspark.llm.common import documents, free_name, stored, with_positions
 
 SHARDS = 8
 BITS = 6  # 64 levels per dimension
@@ -97,12 +97,18 @@ def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "source
             .select("doc_id", "size", "text_crc32", "curve", "shard", "slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Writes ``docs`` with all their columns to one folder per shard, in slot order."""
-    own = docs.drop("shard", "slot", "curve")
-    (own.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .drop("slot").write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> str:
+    """Writes ``docs`` with all their columns to one folder per shard, in slot order.
+
+    Returns the name of the column that tells the shard: ``shard``, with a ``_`` for each of ``docs``
+    that has the name already.
+    """
+    shard = free_name(docs, "shard")
+    slot = free_name(docs, "slot")
+    (docs.join(placed.select("doc_id", F.col("shard").alias(shard), F.col("slot").alias(slot)), "doc_id")
+     .repartitionByRange(shard, slot).sortWithinPartitions(shard, slot)
+     .drop(slot).write.partitionBy(shard).parquet(path))
+    return shard
 
 
 def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

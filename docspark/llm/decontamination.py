@@ -14,8 +14,9 @@ from docspark.llm.common import documents, map_texts
 from docspark.tables import load
 
 WINDOW_WORDS = 13
-# Text bytes of test items broadcast at once; a larger benchmark is matched in several blocks.
-BLOCK_BYTES = 16 << 20
+# Text bytes of test items broadcast at once; a larger benchmark is matched in several blocks. Their
+# windows take about a hundred times as much memory on the driver and in every worker.
+BLOCK_BYTES = 1 << 20
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _NORMALISE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127

@@ -156,8 +156,12 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, trees: int = TREES,
     null labels are ignored. Without usable labels the threshold is 0.6.
     """
     stats = stored(rule_statistics(docs), "rule-statistics")
-    sample = (stats.where(~F.col("base_failed")).orderBy(F.xxhash64("doc_id", F.lit(seed)), *COUNTS)
-              .limit(trees * subsample).select(*COUNTS).toPandas())
+    passed, wanted = stats.where(~F.col("base_failed")), trees * subsample
+    # Hashes are spread evenly, so those below this bound hold the first ones and few others.
+    share = min(1.3 * wanted / max(passed.count(), 1), 1.0)
+    by_hash = F.xxhash64("doc_id", F.lit(seed))
+    sample = (passed.where(by_hash <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63).orderBy(by_hash, *COUNTS)
+              .limit(wanted).select(*COUNTS).toArrow().to_pandas())
     if sample.empty:
         return stats.withColumn("anomaly", F.lit(1.0)).withColumn("kept", F.lit(False))
     forest = docs.sparkSession.sparkContext.broadcast(

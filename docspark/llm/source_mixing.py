@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from docspark.llm.common import documents, map_texts, stored, with_positions
+from docspark.llm.common import documents, free_name, map_texts, stored, with_positions
 
 BLOCK_WORDS = 2048
 WEIGHTS = (1, 2, 3)  # by source in name order, repeating
@@ -128,13 +128,14 @@ def mixing_plan(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id, source, size, source_size, target`` and ``taken``, the words the mixture takes
-    from each document, repeats counted. Options and odd rows are as in ``mixing_plan``."""
+    """``doc_id, source, size, source_size, target``, ``taken``, the words the mixture takes from each
+    document, repeats counted, and ``first_slot``, where in the schedule they begin (null if it takes
+    none). Options and odd rows are as in ``mixing_plan``."""
     sizes, plan = mixing_plan(docs, **options)
-    taken = plan.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = plan.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return (sizes.join(taken, "row", "left")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
@@ -150,20 +151,23 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
             .select(*docs.columns))
 
 
-def write_mixture(docs: DataFrame, path: str, **options) -> None:
-    """Writes the documents of ``mixed(docs)`` in the order of the schedule, with their ``slot``.
+def write_mixture(docs: DataFrame, path: str, **options) -> str:
+    """Writes the documents of ``mixed(docs)`` in the order of the schedule, with all their columns.
 
     Each copy stands at the slot where it begins, so copies of a document lie apart and every
-    stretch of the files holds the sources close to their shares.
+    stretch of the files holds the sources close to their shares. Returns the name of the column that
+    tells the slot: ``slot``, with a ``_`` for each of ``docs`` that has the name already.
     """
+    name = free_name(docs, "slot")
     sizes, plan = mixing_plan(docs, **options)
-    copies = (plan.groupBy("row", "doc_id", "repeat").agg(F.min("slot").alias("slot"), F.sum("n_words").alias("taken"))
-              .join(sizes.select("row", "size"), "row").where("2 * taken >= size").select("doc_id", "slot"))
-    (docs.drop("slot").join(copies, "doc_id").repartitionByRange("slot", "doc_id")
-     .sortWithinPartitions("slot", "doc_id").write.parquet(path))
+    copies = (plan.groupBy("row", "doc_id", "repeat").agg(F.min("slot").alias(name), F.sum("n_words").alias("taken"))
+              .join(sizes.select("row", "size"), "row").where("2 * taken >= size").select("doc_id", name))
+    (docs.join(copies, "doc_id").repartitionByRange(name, "doc_id")
+     .sortWithinPartitions(name, "doc_id").write.parquet(path))
+    return name
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mixture takes from every document."""
     return words_taken(documents(spark, tables_dir)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_slot")

@@ -24,12 +24,12 @@ from docspark.session import scratch_path
 END_ID = 0
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 110 << 10
-# The dictionary is trained on this many documents, the first in hash order, each cut to
-# SAMPLE_BYTES of ids; every document is encoded and compressed whole.
+# The dictionary is trained on this many documents, the first in hash order, and of each on
+# SAMPLE_BYTES of ids from a place chosen by hash; every document is encoded and compressed whole.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 64 << 10
-# Encoded text pieces remembered by each Python worker, about 200 bytes each.
-CACHE_PIECES = 1_000_000
+# Memory for encoded text pieces in each Python worker, and what a piece takes besides its text.
+CACHE_BYTES, PIECE_BYTES = 200 << 20, 150
 
 # Byte-level tokenizers start a new piece at a space before a visible character.
 _PIECE = re.compile(r" (?=\S)")
@@ -54,6 +54,7 @@ class Encoder:
         self.model = self.tokenizer.model
         self.alphabet = _byte_alphabet()
         self.cache: dict[str, bytes] = {}  # ids of each piece, keyed without its leading space
+        self.cached_bytes = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in
@@ -70,11 +71,13 @@ class Encoder:
         for start in range(0, len(other), 10_000):
             part = other[start:start + 10_000]
             self.cache.update(zip(part, self._whole([" " + p for p in part])))
+        self.cached_bytes += sum(PIECE_BYTES + len(p) + len(self.cache[p]) for p in pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids per text, with the end id."""
-        if len(self.cache) > CACHE_PIECES:
+        if self.cached_bytes > CACHE_BYTES:
             self.cache.clear()
+            self.cached_bytes = 0
         pieces, new = [], set()
         for text in texts:
             parts = text.split(" ")
@@ -110,11 +113,15 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
               .distinct())
     sample = docs.join(F.broadcast(chosen), "doc_id")  # at most SAMPLE_DOCUMENTS ids
 
-    def starts_of_ids():
+    def part(ids: bytes) -> bytes:
+        start = 4 * (zlib.crc32(ids) % (max(len(ids) - SAMPLE_BYTES, 0) // 4 + 1))
+        return ids[start:start + SAMPLE_BYTES]
+
+    def parts_of_ids():
         encoder = _encoder(tokenizer_file)
-        return lambda texts: [(ids[:SAMPLE_BYTES],) for ids in encoder.encode(texts)]
+        return lambda texts: [(part(ids),) for ids in encoder.encode(texts)]
 
-    encoded = map_texts(sample, [("ids", pa.binary())], setup=starts_of_ids, as_bytes=False)
+    encoded = map_texts(sample, [("ids", pa.binary())], setup=parts_of_ids, as_bytes=False)
     samples = [bytes(r[0]) for r in encoded.orderBy("doc_id", "ids").limit(SAMPLE_DOCUMENTS)
                .select("ids").collect()]
     try:

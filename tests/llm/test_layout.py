@@ -14,7 +14,7 @@ from docspark.llm.curve_sharding import curve_shards, hilbert_index, write_shard
 from docspark.llm.language_model_scores import loss_differences
 from docspark.llm.source_mixing import (mixed, mixing_plan, source_schedule, source_targets, words_taken,
                                         write_mixture)
-from docspark.llm.token_files import read_document, read_token_index, write_token_files
+from docspark.llm.token_files import Encoder, read_document, read_token_index, write_token_files
 
 
 @pytest.mark.parametrize("dimensions,bits", [(2, 3), (3, 2), (4, 1)])
@@ -37,11 +37,12 @@ def test_shards(spark, make_docs, odd_texts, prose, tmp_path):
     for r in rows:
         data = (texts[r.doc_id - 1] or "").encode()
         assert (r.size, r.text_crc32) == (len(data) + 1, zlib.crc32(data))
-    write_shards(docs, placed, str(tmp_path / "shards"))
+    column = write_shards(docs, placed, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert written.count() == len(texts)
+    assert column == "shard_" and written.columns == [*docs.columns, column]
+    assert written.count() == len(texts) and written.select(column).distinct().count() == 8
     # A value of one dimension lies in fewer shards than with rows dealt at random.
-    assert written.where("source = 's3'").select("shard").distinct().count() < 8
+    assert written.where("source = 's3'").select(column).distinct().count() < 8
     assert curve_shards(docs.limit(0)).count() == 0
 
 
@@ -80,7 +81,8 @@ def test_mixture_reaches_targets(make_docs, prose, odd_texts):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
         assert all(0 <= r.taken <= 3 * r.size for r in own)
     again = words_taken(docs.repartition(5), block_words=64).collect()
-    assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in again}
+    assert {(r.doc_id, r.taken, r.first_slot) for r in rows} == {(r.doc_id, r.taken, r.first_slot) for r in again}
+    assert all((r.first_slot is None) == (r.taken == 0) for r in rows)
     _, plan = mixing_plan(docs, block_words=64)
     assert plan.groupBy("slot").agg(F.sum("n_words").alias("n")).where("n > 64").count() == 0
     assert mixed(docs).columns == docs.columns
@@ -118,6 +120,16 @@ def test_token_files_round_trip(spark, make_docs, odd_texts, prose, tmp_path):
     assert read_token_index(spark, empty).count() == 0
 
 
+def test_encoding_does_not_depend_on_the_cache(odd_texts, prose, monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [t or "" for t in odd_texts] + [prose(i) for i in range(20)]
+    whole = Encoder(file).encode(texts)
+    monkeypatch.setattr("docspark.llm.token_files.CACHE_BYTES", 2000)
+    small = Encoder(file)
+    assert [small.encode([t])[0] for t in texts] == whole
+    assert small.cached_bytes < 1_000_000
+
+
 def test_losses_favour_texts_like_the_target(spark, make_docs, prose, odd_texts):
     like = [prose(i).replace("ka", "zu") for i in range(60)]
     texts = like + [prose(i) for i in range(100, 200)] + odd_texts
