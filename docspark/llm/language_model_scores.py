@@ -18,7 +18,7 @@ from docspark.llm.common import documents, packed, stored, unpacked
 from docspark.tables import load
 
 # Documents are counted and scored in blocks of about this many words.
-BLOCK_WORDS = 2 ** 21
+BLOCK_WORDS = 3 * 2 ** 19
 MIN_BUCKETS = 64
 # Strength, in occurrences, of the assumption that a word or pair is as its parts suggest.
 SMOOTHING = 5.0
