@@ -1,20 +1,29 @@
 """Running aggregates maintained by streams: per-day file arrivals and amount due per buyer.
 
-Both write each micro-batch's changed groups, tagged with the batch id, to a results folder
-(``foreachBatch``). Reading a group's row from its latest batch gives the current value; a
-batch replayed after a failure writes the same rows again under the same id, which that read
-tolerates, so results are exactly-once in effect.
+Both write what each micro-batch changed, tagged with the batch id, to a results folder
+(``foreachBatch``): arrivals the new value of a group, of which the latest counts, and amounts due
+the difference, which adds up. A batch replayed after a failure writes the same rows again under
+the same id, which reading tolerates, so results are exactly-once in effect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docspark.functions.jsonvariant import parse_json_strict
 from docspark.functions.timestamps import utc_day
-from docspark.operators.records import response_to_record
+from docspark.operators.records import prune_record, response_to_record
+from docspark.plans.invoices import MONEY, amount_due_from_records
+
+# Record fields that decide which document stands for an invoice, and what its buyer owes.
+RECORD_FIELDS = ["seller.name", "invoice.invoiceNumber", "invoice.amountDue", "buyer.name"]
+CHOICES_SCHEMA = (
+    "content_hash string, record struct<seller: struct<name: string>, invoice: struct<invoiceNumber: string, "
+    "amountDue: struct<currency: string, value: decimal(18,2)>>, buyer: struct<name: string>>, batch_id bigint"
+)
+CHANGES_SCHEMA = f"buyer_name string, currency string, invoices bigint, amount_due {MONEY}, batch_id bigint"
 
 
 def daily_arrivals(files: DataFrame) -> DataFrame:
@@ -58,36 +67,69 @@ def document_choice(responses: DataFrame) -> DataFrame:
     return cand.groupBy("content_hash").agg(F.min("result").alias("result"))
 
 
-def run_document_choice(responses: DataFrame, choices_path: str, totals_path: str,
-                        checkpoint: str, totals) -> StreamingQuery:
-    """Keep per-document choices up to date and refresh the totals after every batch.
+def _same_invoice() -> Column:
+    return (F.col("record.seller.name").eqNullSafe(F.col("_seller"))
+            & (F.col("record.invoice.invoiceNumber") == F.col("_number")))
+
+
+def changed_amounts(choices: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` changed in the amounts due per buyer and currency.
 
-    Each micro-batch parses only the documents whose choice changed and appends them, with their
-    typed record, to the choices table. The refresh then picks each document's current choice
-    (the smallest result seen) from stored records -- no JSON is parsed again -- and
-    ``totals(records) -> DataFrame`` recomputes the report. A replayed batch appends the same
-    rows again, which the smallest-result choice absorbs.
+    ``choices`` holds a document's chosen record once for each batch that touched it. Only invoices
+    that a document of this batch belongs to, or belonged to, can have changed, so only their
+    documents are grouped: once as they were before the batch, once as they are after it.
     """
+    seen = choices.where(F.col("batch_id") <= batch_id)
+    arrived = seen.where(F.col("batch_id") == batch_id).select("content_hash").distinct()
+    touched = (seen.join(arrived, "content_hash", "left_semi")
+               .select(F.col("record.seller.name").alias("_seller"),
+                       F.col("record.invoice.invoiceNumber").alias("_number")).distinct())
+    members = seen.join(touched, _same_invoice(), "left_semi").select("content_hash").distinct()
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("batch_id"))
+    versions = (seen.join(members, "content_hash", "left_semi").groupBy("content_hash")
+                .agg(F.max_by("record", earlier).alias("before"), F.max_by("record", "batch_id").alias("after")))
+
+    def due(version: str, sign: int) -> DataFrame:
+        records = versions.select("content_hash", F.col(version).alias("record"))
+        return (amount_due_from_records(records.join(touched, _same_invoice(), "left_semi"))
+                .select("buyer_name", "currency", (F.col("invoices") * sign).alias("invoices"),
+                        (F.col("amount_due") * sign).alias("amount_due")))
+
+    return _summed(due("after", 1).unionByName(due("before", -1))).where("invoices <> 0 or amount_due <> 0")
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("buyer_name", "currency").agg(
+        F.sum("invoices").alias("invoices"), F.sum("amount_due").cast(MONEY).alias("amount_due"))
+
+
+def run_amounts_due(responses: DataFrame, choices_path: str, changes_path: str,
+                    checkpoint: str) -> StreamingQuery:
+    """Keep the amounts due per buyer current while responses arrive.
+
+    Each micro-batch parses only the documents whose choice it touched, appends the few record
+    fields that the report needs to the choices table, and appends the resulting change of each
+    buyer's amount to the changes table, which ``amounts_due`` adds up. A later response that changes
+    a document's record, its invoice or its buyer takes the old amount back. A replayed batch finds
+    the same earlier choices and appends the same rows again, which reading ignores.
+    """
+    spark = responses.sparkSession
+    for path, schema in ((choices_path, CHOICES_SCHEMA), (changes_path, CHANGES_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.select("content_hash", "result", response_to_record("result").alias("record"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(choices_path))
-        current = (spark.read.parquet(choices_path).groupBy("content_hash")
-                   .agg(F.min(F.struct("result", "record")).alias("_c"))
-                   .select("content_hash", "_c.result", "_c.record"))
-        # One partition per batch: readers open only the newest, so reading stays the size of
-        # one report however many batches have run.
-        totals(current).write.mode("append").parquet(f"{totals_path}/batch_id={batch_id}")
+        session, number = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("batch_id")
+        record = prune_record(response_to_record("result"), RECORD_FIELDS)
+        batch.select("content_hash", record.alias("record"), number).write.mode("append").parquet(choices_path)
+        choices = session.read.schema(CHOICES_SCHEMA).parquet(choices_path)
+        changed_amounts(choices, batch_id).select("*", number).write.mode("append").parquet(changes_path)
 
     return (document_choice(responses).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
 
 
-def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The totals written by the most recent batch (only that partition is read; a replayed
-    batch appended the same rows again, so exact duplicates are dropped)."""
-    df = spark.read.parquet(totals_path)
-    last = df.select(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id").distinct()
+def amounts_due(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Invoices and amount due per buyer and currency after all batches so far."""
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).distinct()
+    return _summed(changes).where("invoices > 0")
