@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docspark.functions.text import UNICODE_SPACE
@@ -203,23 +203,29 @@ def part_price_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return part_price_stats(_responses(spark, tables_dir))
 
 
-def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
+def exact_median(values: DataFrame, key: str, value: str, block: int = 10_000) -> DataFrame:
+    """Exact middle values of ``value`` per ``key``: ``n, _lo, _hi``, the last two equal for an odd count.
 
-    Works on counts of distinct values, so a key holding a third of all rows is reduced
-    map-side to one row per distinct value before its window runs.
+    Equal values are counted first, within each task too. Counts are then summed over ranges of
+    ``block`` units of value, and only the ranges that hold a middle value are ordered inside. No
+    window so sees more than the ranges of a key or the values of a range, however many prices a
+    key has.
     """
     counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_end", F.sum("_c").over(w))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(key))))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    start = F.col("_end") - F.col("_c") + 1
-    return (ranked.groupBy(key)
-            .agg(F.first("_n").alias("n"),
-                 F.min(F.when((start <= lo) & (lo <= F.col("_end")), F.col(value))).alias("_lo"),
-                 F.min(F.when((start <= hi) & (hi <= F.col("_end")), F.col(value))).alias("_hi")))
+    ranges = counts.groupBy(key, F.floor(F.col(value) / block).alias("_range")).agg(F.sum("_c").alias("_size"))
+    by_range = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (ranges.withColumn("_before", F.sum("_size").over(by_range) - F.col("_size"))
+              .withColumn("n", F.sum("_size").over(Window.partitionBy(key)))
+              .withColumn("_first", F.floor((F.col("n") + 1) / 2)).withColumn("_second", F.ceil((F.col("n") + 1) / 2))
+              .where("_before < _second and _before + _size >= _first").drop("_size"))
+    inside = (Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (counts.withColumn("_range", F.floor(F.col(value) / block)).join(ranges, [key, "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(inside)))
+
+    def at(rank: str) -> Column:
+        return F.min(F.when(F.col("_end") >= F.col(rank), F.col(value)))
+
+    return ranked.groupBy(key).agg(F.first("n").alias("n"), at("_first").alias("_lo"), at("_second").alias("_hi"))
 
 
 def unit_price_outliers(responses: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:

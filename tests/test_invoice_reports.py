@@ -215,3 +215,19 @@ def test_seller_buyer_network(spark, case):
         last = d if last is None or (d is not None and d > last) else last
         net[key] = (n + 1, amount, first, last)
     assert _set(invoices.seller_buyer_network_job(spark, tables)) == {k + v for k, v in net.items()}
+
+
+def test_median_over_many_ranges_of_values(spark):
+    import random
+    import statistics
+    from pyspark.sql import functions as F
+    from docspark.plans.invoices import exact_median
+    rng = random.Random(3)
+    prices = {"one": [5], "two": [1, 900], "ties": [7, 7, 7, 8], "below zero": [-3, -40, 12],
+              "spread": [rng.randrange(-500, 5000) for _ in range(400)]}
+    prices["hot"] = [rng.choice([1, 2, 350, 351]) for _ in range(3000)]
+    rows = spark.createDataFrame([(k, v) for k, vs in prices.items() for v in vs],
+                                 "part string, price bigint").withColumn("price", F.col("price").cast("decimal(18,2)"))
+    for block in (1, 10, 10_000):
+        found = {r.part: (r.n, float(r._lo), float(r._hi)) for r in exact_median(rows, "part", "price", block).collect()}
+        assert found == {k: (len(v), statistics.median_low(v), statistics.median_high(v)) for k, v in prices.items()}
