@@ -20,6 +20,8 @@ from docspark.tables import load
 # Documents are counted and scored in blocks of about this many words.
 BLOCK_WORDS = 3 * 2 ** 19
 MIN_BUCKETS = 64
+# Scores are worked out for documents of about this many words at a time.
+PART_WORDS = 2 ** 17
 # Strength, in occurrences, of the assumption that a word or pair is as its parts suggest.
 SMOOTHING = 5.0
 
@@ -81,16 +83,16 @@ def _with_targets(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
 def _grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted keys of a block's distinct words and word pairs; for each word its place among them;
     which words follow another in their document; and for each of those the place of the pair."""
-    hashes, words = unpacked(vocabulary, np.uint64), unpacked(words)
+    hashes, words = unpacked(vocabulary, np.uint64), unpacked(words).astype(np.int32)
     follows = np.ones(len(words), bool)
     follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
-    second = np.flatnonzero(follows)
-    pairs, pair_of = np.unique(words[second - 1] * len(hashes) + words[second], return_inverse=True)
+    second = np.flatnonzero(follows).astype(np.int32)
+    pairs, pair_of = np.unique(words[second - 1] * np.int64(len(hashes)) + words[second], return_inverse=True)
     first_of, second_of = np.divmod(pairs, max(len(hashes), 1))
     keys = np.concatenate([hashes, hashes[first_of] * _MIX + hashes[second_of]])
     order = np.argsort(keys)
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.arange(len(keys))
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.arange(len(keys), dtype=np.int32)
     return keys[order], place[words], second, place[len(hashes) + pair_of]
 
 
@@ -101,7 +103,7 @@ def _corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
     Each block sends its own counts, so a word or pair arrives once per block, however common."""
     def send(batches):
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 sizes = np.array(r["sizes"], np.int64)
                 keys, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
                 in_target = np.repeat(np.array(r["is_target"], bool), sizes)
@@ -157,24 +159,19 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int =
     all_words, target_words = sums[0] or 0, sums[1] or 0
     counts = _corpus_counts(blocks, max(MIN_BUCKETS, all_words // block_words))
 
-    def score(block, counted):
-        r = block.to_pylist()[0]
-        sizes, is_target = np.array(r["sizes"], np.int64), np.array(r["is_target"], bool)
-        keys, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
-        counted = counted.sort_by("bucket")
-        target, total = (np.concatenate([np.empty(0, np.int64), *map(unpacked, counted[c].to_pylist())])
-                         for c in ("target", "total"))
+    def smoothed(part, whole, expected):
+        return (part + SMOOTHING * expected) / (whole + SMOOTHING)
+
+    def losses(sizes, is_target, word_at, second, pair_at, target, total):
+        """Loss difference and background loss of some documents with all their words."""
         doc = np.repeat(np.arange(len(sizes)), sizes)
 
         def elsewhere(at, doc):
             """Occurrences of words or pairs in other documents: in the target, and in all."""
-            _, same, times = np.unique(doc * len(keys) + at, return_inverse=True, return_counts=True)
+            _, same, times = np.unique(doc * len(total) + at, return_inverse=True, return_counts=True)
             own = times[same]
             return target[at] - own * is_target[doc], total[at] - own
 
-        def smoothed(part, whole, expected):
-            return (part + SMOOTHING * expected) / (whole + SMOOTHING)
-
         others = (all_words - sizes)[doc]
         overall = (target_words - sizes * is_target + 1e-9)[doc] / (others + 1e-9)
         in_target, in_all = elsewhere(word_at, doc)
@@ -185,8 +182,24 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame, block_words: int =
         before, pairs = words[second - 1], elsewhere(pair_at, doc[second])
         gain[second] = np.log(smoothed(*pairs, before * words[second] / overall[second]) / before)
         chance[second] = smoothed(pairs[1], in_all[second - 1], chance[second])
-        difference, background = (-np.bincount(doc, v, len(sizes)) / np.maximum(sizes, 1) + 0.0
-                                  for v in (gain, np.log(chance)))
+        return [-np.bincount(doc, v, len(sizes)) / np.maximum(sizes, 1) + 0.0 for v in (gain, np.log(chance))]
+
+    def score(block, counted):
+        r = block.select(["is_target", "sizes", "vocabulary", "words"]).to_pylist()[0]
+        sizes, is_target = np.array(r["sizes"], np.int64), np.array(r["is_target"], bool)
+        _, word_at, second, pair_at = _grams(r["vocabulary"], r["words"], sizes)
+        counted = counted.sort_by("bucket")
+        target, total = (np.concatenate([np.empty(0, np.int64), *map(unpacked, counted[c].to_pylist())])
+                         for c in ("target", "total"))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = [0, *np.flatnonzero(np.diff(starts[:-1] // PART_WORDS)) + 1, len(sizes)]
+        found = []
+        for first, last in zip(cuts, cuts[1:]):
+            begin, end = starts[first], starts[last]
+            following = slice(*np.searchsorted(second, [begin, end]))
+            found.append(losses(sizes[first:last], is_target[first:last], word_at[begin:end],
+                                second[following] - begin, pair_at[following], target, total))
+        difference, background = map(np.concatenate, zip(*found))
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": sizes,
                          "loss_difference": difference, "target_loss": background + difference,
                          "background_loss": background})

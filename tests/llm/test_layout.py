@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docspark.llm.curve_sharding import curve_shards, hilbert_index, write_shards
+from docspark.llm import language_model_scores
 from docspark.llm.language_model_scores import loss_differences
 from docspark.llm.source_mixing import (mixed, mixing_plan, source_schedule, source_targets, words_taken,
                                         write_mixture)
@@ -165,7 +166,9 @@ def plain_losses(texts, targets):
     return found
 
 
-def test_losses_match_plain_bigram_models(spark, make_docs, prose):
+@pytest.mark.parametrize("part_words", [language_model_scores.PART_WORDS, 100])
+def test_losses_match_plain_bigram_models(spark, make_docs, prose, monkeypatch, part_words):
+    monkeypatch.setattr(language_model_scores, "PART_WORDS", part_words)
     texts = [prose(i, 60) for i in range(30)] + [prose(50) + " only" * 100, prose(3, 60), None, "", "one"]
     docs = make_docs(texts)
     targets = spark.createDataFrame([(i,) for i in range(1, 16)], "doc_id long")
