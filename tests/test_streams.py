@@ -51,6 +51,34 @@ def test_ingest_stream_dedups_across_restart(spark):
     assert types[hashlib.sha256(b"gamma").hexdigest()] == "text/plain"
 
 
+def test_ingest_stream_reads_new_files_from_a_list_made_in_tasks(spark, tmp_path):
+    from docspark.sources.files import add_new_files
+    root, listed = str(tmp_path / "landing"), str(tmp_path / "file_list")
+    for i in range(5):
+        _write(root, f"a/{i}/deep/file {i} é.txt", b"text %d" % i, 315532800 + i)
+    _write(root, "top.txt", b"text 0", 1_700_000_000)
+    _write(root, "a/_hidden.txt", b"hidden", 1_700_000_000)
+    _write(root, "a/empty.txt", b"", 1_700_000_000)
+
+    def run():
+        stream = file_ingest_stream(spark, root, SUFFIXES, max_files_per_trigger=2, file_list=listed)
+        q = (stream.writeStream.format("parquet").option("path", str(tmp_path / "table"))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+        run_to_completion(q)
+        assert all(p.numInputRows <= 2 for p in q.recentProgress)
+        rows = spark.read.parquet(str(tmp_path / "table")).collect()
+        return sorted(bytes(r.content) for r in rows), len(q.recentProgress)
+
+    assert run()[0] == [b"text %d" % i for i in range(5)]
+    _write(root, "a/1/deep/file 1 é.txt", b"rewritten", 1_700_000_000)
+    _write(root, "b/new.txt", b"new", 315532800)
+    add_new_files(spark, root, listed)
+    expected = sorted([b"new", *(b"text %d" % i for i in range(5))])
+    assert run()[0] == expected
+    assert run()[0] == expected
+    assert spark.read.parquet(listed).count() == 7
+
+
 def test_files_too_long_to_read_keep_their_rows(spark):
     from docspark.operators.dedup import dedup_by_content
     from docspark.sources.files import binary_file_scan, oversize_files
