@@ -54,7 +54,7 @@ def run_files_to_fields(spark: SparkSession, root: str, base: str, suffixes: Suf
     def ingest() -> DataFrame:
         return table_stream_read(spark, loc["file_ingest"], FILE_INGEST_SCHEMA)
 
-    append("file_ingest", file_ingest_stream(spark, root, suffixes))
+    append("file_ingest", file_ingest_stream(spark, root, suffixes, file_list=f"{base}/tables/file_list"))
     if joins:
         append("file_convert", stage_file_convert(ingest(), registry, converters))
         converted = table_stream_read(spark, loc["file_convert"], FILE_CONVERT_SCHEMA)

@@ -136,6 +136,15 @@ def test_all_stages_start_on_an_empty_folder(spark):
         assert spark.read.parquet(tables[stage]).count() == 1
 
 
+def test_all_stages_list_their_folder_in_tasks(spark, tmp_path):
+    root, base = str(tmp_path / "landing"), str(tmp_path / "run")
+    for wave in (1, 2):
+        _write(root, f"a/{wave}.txt", b"Invoice %d" % wave, 1_700_000_000)
+        tables = run_files_to_fields(spark, root, base, SUFFIXES, ConverterRegistry([]))
+        assert spark.read.parquet(f"{base}/tables/file_list").count() == wave
+        assert spark.read.parquet(tables["info_parse"]).count() == wave
+
+
 @pytest.mark.parametrize("joins", [False, True])
 def test_a_repeated_batch_adds_no_rows(spark, joins):
     base = tempfile.mkdtemp(prefix="replay-")
