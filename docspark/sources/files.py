@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from docspark.session import local_path
+from docspark.session import local_path, stored
 from docspark.tables import BINARY_FILE_SCHEMA
 
 # A file stream skips files older than ``maxFileAge`` relative to the newest file it has seen;
@@ -38,6 +38,9 @@ MAX_FILE_BYTES = 2_147_483_647
 # File bytes and listed files that one task hands over at a time.
 BATCH_BYTES = 16 << 20
 BATCH_FILES = 10_000
+# Bytes and files that one task of a scan reads.
+TASK_BYTES = 64 << 20
+TASK_FILES = 5_000
 FILE_LIST_SCHEMA = "path string, modificationTime timestamp, length long"
 
 
@@ -137,16 +140,23 @@ def _with_contents(listed: DataFrame, tasks: int, max_length: int | None) -> Dat
 def binary_file_scan(spark: SparkSession, root: str, sub_path: str = "",
                      max_length: int | None = MAX_FILE_BYTES) -> DataFrame:
     """Every file below ``root/sub_path`` at any depth as ``path, modificationTime, length,
-    content``. The schema is declared, so listing never samples files; Spark's file source
-    skips names starting with '.' or '_' (see ``skipped_file_report``).
+    content``. Names starting with '.' or '_' are skipped (see ``skipped_file_report``).
+
+    The files are those present at the call: their list is stored in the shared folder.
 
     Reading a file longer than ``max_length`` would fail the whole scan. Such a file keeps its
     row, with null ``content``; ``oversize_files`` lists them.
     """
-    df = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-          .option("recursiveFileLookup", "true")
-          .load(scoped_root(root, sub_path)))
-    return _without_long_contents(df, max_length)
+    folder = mounted_folder(scoped_root(root, sub_path))
+    if folder is None:
+        df = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true")
+              .load(scoped_root(root, sub_path)))
+        return _without_long_contents(df, max_length)
+    listed = stored(list_files(spark, folder), "file-list")
+    files, size = listed.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, files // TASK_FILES + 1, size // TASK_BYTES + 1)
+    return _with_contents(listed, tasks, max_length)
 
 
 def _without_long_contents(files: DataFrame, max_length: int | None) -> DataFrame:

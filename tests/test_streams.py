@@ -145,6 +145,17 @@ def test_all_stages_list_their_folder_in_tasks(spark, tmp_path):
         assert spark.read.parquet(tables["info_parse"]).count() == wave
 
 
+def test_scan_of_a_sub_path_reads_bytes_only_if_used(spark, tmp_path):
+    from docspark.sources.files import binary_file_scan
+    root = str(tmp_path / "landing")
+    for name in ("resent/a/1.txt", "resent/2.txt", "resent2/3.txt", "4.txt"):
+        _write(root, name, b"x", 1_700_000_000)
+    files = binary_file_scan(spark, root, "resent").select("path", "length")
+    assert sorted(r.path.removeprefix(f"file:{root}/") for r in files.collect()) == ["resent/2.txt", "resent/a/1.txt"]
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" not in plan and "file_bytes" not in plan
+
+
 @pytest.mark.parametrize("joins", [False, True])
 def test_a_repeated_batch_adds_no_rows(spark, joins):
     base = tempfile.mkdtemp(prefix="replay-")
