@@ -145,6 +145,19 @@ def test_all_stages_list_their_folder_in_tasks(spark, tmp_path):
         assert spark.read.parquet(tables["info_parse"]).count() == wave
 
 
+def test_scan_lists_a_folder_in_tasks(spark, tmp_path):
+    from docspark.sources.files import binary_file_scan
+    root = str(tmp_path / "landing")
+    for i, name in enumerate(["top.txt", "a/b/c/d/e/Ünï code.txt", "a/%41 [x].txt", "_k=v/part.txt", "_no/x.txt",
+                              "a/.hidden", "a/_no.txt", "a/empty.txt"]):
+        _write(root, name, b"" if "empty" in name else b"%d" % i, 1_700_000_000.123 + i)
+    files = binary_file_scan(spark, root)
+    own = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    assert sorted(map(repr, files.collect())) == sorted(map(repr, own.collect()))
+    assert files.count() == 4
+    assert "binaryFile" not in files._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scan_of_a_sub_path_reads_bytes_only_if_used(spark, tmp_path):
     from docspark.sources.files import binary_file_scan
     root = str(tmp_path / "landing")
